@@ -7,8 +7,17 @@ their outputs and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spanline.functions.profile import parse_profile
+from spanline.functions.profile import profile_label as label_text
+from spanline.operators.temporal import snapshot
+from spanline.plans import checks, orders, timelines
+from spanline.plans import statuses as status_stages
+from spanline.plans import trips as trip_stages
 from spanline.plans.daily import DailyRun
 from spanline.plans.rules import Rules
 from spanline.sources.tables import CrewTables
@@ -78,3 +87,182 @@ def quota_seniority_on_day(spark: SparkSession, base_dir: str, rules: Rules = DE
 def short_call_requests_for_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Yellow-slip and if-needed requests touching tomorrow, with the requester's category."""
     return daily(spark, base_dir, rules).requests_for_day
+
+
+def _tables(spark: SparkSession, base_dir: str) -> CrewTables:
+    return CrewTables(spark, base_dir)
+
+
+def usable_statuses(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Clean statuses as half-open UTC and local periods with normalised codes."""
+    t = _tables(spark, base_dir)
+    return status_stages.usable_statuses(t.crew_status, t.status_code, rules.as_of, rules.role)
+
+
+def status_snapshot_as_of(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Crew statuses as they were known at the as-of instant, unchanged."""
+    return snapshot(_tables(spark, base_dir).crew_status, rules.as_of)
+
+
+def status_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crew status history without exact repeated rows."""
+    return checks.status_dedup(_tables(spark, base_dir).crew_status)
+
+
+def status_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed between consecutive versions of each status."""
+    return checks.status_version_changes(_tables(spark, base_dir).crew_status)
+
+
+def classify_rest_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rest flag of every status code."""
+    return checks.classify_rest_codes(_tables(spark, base_dir).status_code)
+
+
+def category_on_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Base, fleet and seat in force tomorrow per pilot (latest version, ties kept)."""
+    return status_stages.categories_on_day(_tables(spark, base_dir).pilot_category, rules.target_day, rules.as_of)
+
+
+def category_tie_check(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Pilots with several tied first-ranked categories tomorrow."""
+    return checks.category_tie_check(_tables(spark, base_dir).pilot_category, rules.target_day, rules.as_of)
+
+
+def seniority_on_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Seniority numbers in force tomorrow, overlapping ranges kept."""
+    return checks.seniority_on_day(_tables(spark, base_dir).seniority, rules.target_day)
+
+
+def seniority_overlap_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of a pilot's seniority rows whose ranges overlap."""
+    return checks.seniority_overlap_check(_tables(spark, base_dir).seniority)
+
+
+def status_coalesce(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Maximal merged periods per pilot and code."""
+    return timelines.status_coalesce(usable_statuses(spark, base_dir, rules), rules.split_days)
+
+
+def status_gaps(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Free time between a pilot's statuses of any code."""
+    return timelines.status_gaps(usable_statuses(spark, base_dir, rules), rules.split_days)
+
+
+def maximal_periods(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A pilot's status periods not inside another of the pilot's periods."""
+    return timelines.maximal_periods(usable_statuses(spark, base_dir, rules), rules.split_days)
+
+
+def status_overlap_pair_counts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per pilot, statuses and the number of overlapping status pairs."""
+    return timelines.status_overlap_pair_counts(usable_statuses(spark, base_dir, rules), rules.split_days)
+
+
+def requests_overlapping_reserve(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Short-call requests with the reserve statuses they overlap in local time."""
+    return timelines.requests_overlapping_reserve(_tables(spark, base_dir).sc_request,
+                                                  usable_statuses(spark, base_dir, rules), rules.join_days)
+
+
+def shifts_within_reserve(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Awarded shifts with the awardee's reserve statuses that contain them."""
+    return timelines.shifts_within_reserve(_tables(spark, base_dir).open_shift,
+                                           usable_statuses(spark, base_dir, rules), rules.join_days)
+
+
+def trip_envelopes(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Span of each live trip from first scheduled report to last actual release."""
+    t = _tables(spark, base_dir)
+    return trip_stages.trip_envelopes(t.trip, t.trip_duty, rules.as_of)
+
+
+def layover_rest_periods(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rest periods that layovers between duties give each pilot."""
+    t = _tables(spark, base_dir)
+    return trip_stages.layover_rest_periods(t.trip, t.trip_duty, t.trip_leg, rules.as_of)
+
+
+def sc_summary_in_bid_period(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per pilot, short-call count, latest start and latest end in tomorrow's bid period."""
+    t = _tables(spark, base_dir)
+    clean = status_stages.clean_statuses(t.crew_status, t.status_code, rules.as_of, rules.role)
+    return timelines.sc_summary_in_bid_period(clean, t.bid_period, rules.target_day)
+
+
+def local_time_check(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Statuses whose stored local times disagree with their UTC times in the base zone."""
+    return checks.local_time_check(spark, usable_statuses(spark, base_dir, rules),
+                                   _tables(spark, base_dir).pilot_category, rules.as_of)
+
+
+def pilots_without_employee(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Pilots with usable statuses but no employee row."""
+    return checks.pilots_without_employee(usable_statuses(spark, base_dir, rules), _tables(spark, base_dir).employee)
+
+
+def hourly_reserve_headcount(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                             month_start: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    """Reserve pilots per base for every hour of a month."""
+    cats = status_stages.categories_on_day(_tables(spark, base_dir).pilot_category, rules.target_day, rules.as_of)
+    return timelines.hourly_reserve_headcount(usable_statuses(spark, base_dir, rules), cats, month_start,
+                                              rules.split_days)
+
+
+def late_status_rerun_dates(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2026, 2, 1),
+                            last: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Past run dates whose snapshot missed status versions recorded later."""
+    return checks.late_status_rerun_dates(spark, _tables(spark, base_dir).crew_status, first, last)
+
+
+def approx_distinct_pilots_per_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Approximate distinct pilots with a usable status on each day."""
+    return timelines.approx_distinct_pilots_per_day(usable_statuses(spark, base_dir, rules), rules.split_days)
+
+
+def approx_status_duration_quantiles(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Approximate duration percentiles per status code."""
+    return timelines.approx_status_duration_quantiles(usable_statuses(spark, base_dir, rules))
+
+
+def status_trip_conflicts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Non-reserve statuses overlapping a trip the same pilot flies."""
+    t = _tables(spark, base_dir)
+    env = trip_stages.trip_envelopes(t.trip, t.trip_duty, rules.as_of)
+    return checks.status_trip_conflicts(usable_statuses(spark, base_dir, rules), env, t.trip_leg, rules.as_of,
+                                        rules.join_days)
+
+
+def array_symmetric_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order, part keys on exactly one of its odd- and even-numbered lines."""
+    return orders.odd_even_parts(_tables(spark, base_dir).lineitem)
+
+
+def array_largest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order, the largest part key of that symmetric difference."""
+    return orders.largest_of_difference(_tables(spark, base_dir).lineitem)
+
+
+def array_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, the part keys of all orders flattened into one array."""
+    t = _tables(spark, base_dir)
+    return orders.customer_parts(t.orders, t.lineitem)
+
+
+def array_keyed_lookup(spark: SparkSession, base_dir: str, key: int = 3) -> DataFrame:
+    """Per order, the return flag of the first line with number ``key``, else 'not found'."""
+    return orders.return_flag_lookup(_tables(spark, base_dir).lineitem, key)
+
+
+def profile_json_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed fields of each employee's profile document."""
+    emp = _tables(spark, base_dir).employee
+    return emp.select("empl_id", parse_profile("prfl_json").alias("p")).select("empl_id", "p.*")
+
+
+def profile_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A one-line label from each employee's profile document."""
+    p = profile_json_parse(spark, base_dir)
+    return p.select("empl_id", F.when(F.col("is_valid"), label_text(
+        F.col("first_name"), F.col("last_name"), F.col("likes_chinese_food"),
+        F.col("number_of_displays"))).alias("label"))

@@ -20,7 +20,7 @@ from spanline.sources.tables import CrewTables
 
 
 class DailyRun:
-    def __init__(self, spark: SparkSession, tables: CrewTables, rules: Rules, materialize: bool = False):
+    def __init__(self, spark: SparkSession, tables: CrewTables, rules: Rules, materialize: bool = True):
         self.spark = spark
         self.t = tables
         self.rules = rules

@@ -37,9 +37,15 @@ def usable_statuses(crew_status: DataFrame, status_code: DataFrame, as_of: dt.da
     Times drop fractional seconds; ends stored at minute 59 gain a minute. Rows whose
     period is empty after that are dropped. Repeated rows are kept.
     """
+    return clean_statuses(crew_status, status_code, as_of, role).select(*USABLE_COLUMNS)
+
+
+def clean_statuses(crew_status: DataFrame, status_code: DataFrame, as_of: dt.datetime,
+                   role: str = "P") -> DataFrame:
+    """:func:`usable_statuses` plus the status row's bid-period code."""
     rows = with_codes(active_pilot_rows(crew_status, as_of, role), status_code)
     out = rows.select(
-        "empl_atvy_stt_id", "empl_id", "atvy_stt_cd", "crtn_gdttm",
+        "empl_atvy_stt_id", "empl_id", "crew_bid_perd_cd", "atvy_stt_cd", "crtn_gdttm",
         to_second("atvy_stt_beg_gdttm").alias("begin_ts"),
         end_exclusive(to_second("atvy_stt_end_gdttm")).alias("end_ts"),
         to_second("atvy_stt_beg_ldttm").alias("begin_ldttm"),
