@@ -18,9 +18,13 @@ from spanline.operators.temporal import snapshot
 from spanline.plans import checks, orders, timelines
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
+from spanline.plans import current_state, publishing
 from spanline.plans.daily import DailyRun
 from spanline.plans.rules import Rules
+from spanline.session import scratch_dir
+from spanline.sources import publish
 from spanline.sources.tables import CrewTables
+from spanline.streaming import demand_counts, status_timeline
 
 DEFAULT_RULES = Rules(updated_at=Rules().as_of)
 
@@ -266,3 +270,168 @@ def profile_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("empl_id", F.when(F.col("is_valid"), label_text(
         F.col("first_name"), F.col("last_name"), F.col("likes_chinese_food"),
         F.col("number_of_displays"))).alias("label"))
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write: side tables, current state, streams, histories, feeds, reports.
+# Each writes below a new folder under the session's checkpoint root and returns
+# what it wrote, read back.
+# ---------------------------------------------------------------------------
+
+DEFAULT_LOAD_DATES = (dt.date(2026, 4, 14), dt.date(2026, 4, 15))
+DEFAULT_BACKFILL_DATES = (dt.date(2026, 4, 13), dt.date(2026, 4, 14), dt.date(2026, 4, 15))
+
+
+def status_quarantine(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Status rows no stage can use, with the reason, written to a side table."""
+    t = _tables(spark, base_dir)
+    bad = checks.status_quarantine(t.crew_status, t.status_code, rules.as_of)
+    return publish.write_side_table(spark, bad, scratch_dir(spark, "status_quarantine"))
+
+
+def trip_quarantine(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Duty and leg rows that cannot form a valid duty period, written to a side table."""
+    t = _tables(spark, base_dir)
+    bad = checks.trip_quarantine(t.trip, t.trip_duty, t.trip_leg, rules.as_of)
+    return publish.write_side_table(spark, bad, scratch_dir(spark, "trip_quarantine"))
+
+
+def status_current_upsert(spark: SparkSession, base_dir: str, batches: int = 2) -> DataFrame:
+    """Upsert all status versions, in ``batches`` hash-split batches, into a current table."""
+    root = scratch_dir(spark, "status_current")
+    versions = _tables(spark, base_dir).crew_status
+    part = F.pmod(F.xxhash64(*current_state.STATUS_COLUMNS), F.lit(batches))
+    for i in range(batches):
+        current_state.upsert_versions(spark, root, versions.where(part == i), i)
+    return current_state.current_table(spark, root)
+
+
+def _deliver(df: DataFrame, folder: str, part_col, part: int, files: int, append: bool) -> None:
+    df.where(part_col == part).repartition(files).write.mode("append" if append else "overwrite").parquet(folder)
+
+
+def status_stream_timeline(spark: SparkSession, base_dir: str, deliveries: int = 2) -> DataFrame:
+    """Stream the status versions in several deliveries, restarting the stream after
+    each, and return the maintained merged timeline."""
+    t = _tables(spark, base_dir)
+    root = scratch_dir(spark, "status_timeline")
+    landing = f"{root}/landing"
+    part = F.pmod(F.xxhash64(*current_state.STATUS_COLUMNS), F.lit(deliveries))
+    for i in range(deliveries):
+        _deliver(t.crew_status, landing, part, i, 2, append=i > 0)
+        status_timeline.run_status_timeline(spark, landing, t.status_code, f"{root}/state")
+    return status_timeline.read_timeline(spark, f"{root}/state")
+
+
+def open_demand_stream_counts(spark: SparkSession, base_dir: str, deliveries: int = 2) -> DataFrame:
+    """Stream posted shifts in several deliveries (restarting in between) and return the
+    counts per base, start date and state."""
+    t = _tables(spark, base_dir)
+    root = scratch_dir(spark, "demand_counts")
+    landing = f"{root}/landing"
+    part = F.pmod(F.xxhash64("plt_sc_opn_tm_dbms_id"), F.lit(deliveries))
+    for i in range(deliveries):
+        _deliver(t.open_shift, landing, part, i, 2, append=i > 0)
+        demand_counts.run_demand_counts(spark, landing, f"{root}/state")
+    return demand_counts.read_counts(spark, f"{root}/state")
+
+
+def _results_over(spark: SparkSession, base_dir: str, rules: Rules, run_dates, key: str) -> DataFrame:
+    out = None
+    for day in run_dates:
+        res = publishing.day_result(DailyRun(spark, _tables(spark, base_dir), rules.for_date(day)), key)
+        out = res if out is None else out.unionByName(res)
+    return out
+
+
+def _history_load(spark: SparkSession, base_dir: str, output: publishing.Output, rules: Rules,
+                  run_dates) -> DataFrame:
+    out_dir = scratch_dir(spark, output.history)
+    rows = _results_over(spark, base_dir, rules, run_dates, output.key)
+    return publishing.load_history(spark, out_dir, output, rows, list(run_dates))
+
+
+def open_demand_history_load(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                             run_dates=DEFAULT_LOAD_DATES) -> DataFrame:
+    """Open demand of the listed run dates loaded into its history table by run date."""
+    return _history_load(spark, base_dir, publishing.OPEN_DEMAND, rules, run_dates)
+
+
+def availability_history_load(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                              run_dates=DEFAULT_LOAD_DATES) -> DataFrame:
+    """Availability of the listed run dates loaded into its history table by run date."""
+    return _history_load(spark, base_dir, publishing.AVAILABILITY, rules, run_dates)
+
+
+def preferences_history_load(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                             run_dates=DEFAULT_LOAD_DATES) -> DataFrame:
+    """Shift preferences of the listed run dates loaded into their history table by run date."""
+    return _history_load(spark, base_dir, publishing.PREFERENCES, rules, run_dates)
+
+
+def _feed(spark: SparkSession, base_dir: str, output: publishing.Output, rules: Rules) -> DataFrame:
+    rows = publishing.day_result(daily(spark, base_dir, rules), output.key)
+    keep = output is publishing.OPEN_DEMAND
+    return publishing.write_feed(spark, scratch_dir(spark, "feeds"), output, rows, rules.target_day, keep)
+
+
+def _report(spark: SparkSession, base_dir: str, output: publishing.Output, rules: Rules) -> DataFrame:
+    rows = publishing.day_result(daily(spark, base_dir, rules), output.key)
+    keep = output is publishing.OPEN_DEMAND
+    return publishing.write_report(spark, scratch_dir(spark, "reports"), output, rows, rules.target_day, keep,
+                                   rules.stamp)
+
+
+def open_demand_csv_feed(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Open demand as a headed CSV feed under the target day's folder."""
+    return _feed(spark, base_dir, publishing.OPEN_DEMAND, rules)
+
+
+def availability_csv_feed(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Availability as a headed CSV feed (renamed flag, recoded seats, internal columns dropped)."""
+    return _feed(spark, base_dir, publishing.AVAILABILITY, rules)
+
+
+def preferences_csv_feed(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Shift preferences as a headed CSV feed with recoded seats."""
+    return _feed(spark, base_dir, publishing.PREFERENCES, rules)
+
+
+def open_demand_json_report(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Open demand as a JSON report document; returns its records."""
+    return _report(spark, base_dir, publishing.OPEN_DEMAND, rules)
+
+
+def availability_json_report(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Availability as a JSON report document with 22 display labels; returns its records."""
+    return _report(spark, base_dir, publishing.AVAILABILITY, rules)
+
+
+def preferences_json_report(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Shift preferences as a JSON report document; returns its records."""
+    return _report(spark, base_dir, publishing.PREFERENCES, rules)
+
+
+def daily_short_call_run(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The daily run for one date: histories, feeds and reports; returns the loaded availability."""
+    loaded = publishing.run_daily(spark, base_dir, scratch_dir(spark, "daily_run"), rules)
+    return loaded[publishing.AVAILABILITY.key]
+
+
+def daily_backfill(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                   run_dates=DEFAULT_BACKFILL_DATES) -> DataFrame:
+    """All stages for each run date of a range; returns availability stacked by run date."""
+    out = publishing.backfill(spark, base_dir, scratch_dir(spark, "backfill"), run_dates, rules)
+    return out[publishing.AVAILABILITY.key]
+
+
+def backfill_restart(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                     run_dates=DEFAULT_BACKFILL_DATES) -> DataFrame:
+    """A backfill stopped after its first date and resumed; returns the final stacked
+    availability, which equals an uninterrupted run."""
+    out_dir = scratch_dir(spark, "backfill")
+    try:
+        publishing.backfill(spark, base_dir, out_dir, run_dates, rules, stop_after=1)
+    except publishing.BackfillStopped:
+        pass
+    return publishing.backfill(spark, base_dir, out_dir, run_dates, rules)[publishing.AVAILABILITY.key]
