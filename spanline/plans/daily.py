@@ -1,10 +1,10 @@
 """Wiring of the daily stages for one run date.
 
-Each stage is built lazily once and shared, so one Catalyst plan covers every output
-that reads it. With ``materialize=True`` the stages read by several outputs are
-checkpointed into the shared checkpoint folder: that cuts their lineage (a lost
-executor does not force a recomputation from the raw tables) and keeps the plans of
-the publishing jobs small.
+Each stage is built lazily once and shared. With ``materialize=True`` the stages read
+by several later stages are written once as Parquet tables in a new folder below the
+shared checkpoint root and read back: that cuts their lineage (a lost executor does
+not force a recomputation from the raw tables), computes each stage exactly once, and
+gives the planner real sizes for its join choices downstream.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanline.plans import availability as avail_mod
 from spanline.plans import demand, rest, schedule, statuses, trips
 from spanline.plans.rules import Rules
+from spanline.session import scratch_dir
 from spanline.sources.tables import CrewTables
 
 
@@ -25,15 +26,22 @@ class DailyRun:
         self.t = tables
         self.rules = rules
         self.materialize = materialize
+        self._folder: str | None = None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        if self._folder is None:
+            self._folder = scratch_dir(self.spark, f"daily/{self.rules.run_date.isoformat()}")
+        path = f"{self._folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @functools.cached_property
     def status_periods(self) -> DataFrame:
         t = self.t
         return self._keep(statuses.status_periods(t.crew_status, t.status_code, t.pilot_category,
-                                                  t.bid_period, self.rules))
+                                                  t.bid_period, self.rules), "status_periods")
 
     @functools.cached_property
     def duty_periods(self) -> DataFrame:
@@ -44,11 +52,11 @@ class DailyRun:
     def full_schedule(self) -> DataFrame:
         t = self.t
         return self._keep(schedule.full_schedule(self.status_periods, self.duty_periods, t.trip, t.trip_duty,
-                                                 t.trip_leg, self.rules))
+                                                 t.trip_leg, self.rules), "full_schedule")
 
     @functools.cached_property
     def protected_periods(self) -> DataFrame:
-        return self._keep(schedule.protected_periods(self.full_schedule, self.rules))
+        return self._keep(schedule.protected_periods(self.full_schedule, self.rules), "protected_periods")
 
     @functools.cached_property
     def blank_days(self) -> DataFrame:
@@ -63,7 +71,7 @@ class DailyRun:
         t = self.t
         return self._keep(avail_mod.reserve_availability(self.spark, self.protected_periods,
                                                          self.prospective_rest, t.bid_period, t.employee,
-                                                         self.rules))
+                                                         self.rules), "reserve_availability")
 
     @functools.cached_property
     def quota_seniority(self) -> DataFrame:
@@ -72,7 +80,8 @@ class DailyRun:
 
     @functools.cached_property
     def availability_quota(self) -> DataFrame:
-        return self._keep(avail_mod.availability_quota(self.reserve_availability, self.quota_seniority))
+        return self._keep(avail_mod.availability_quota(self.reserve_availability, self.quota_seniority),
+                          "availability_quota")
 
     @functools.cached_property
     def requests_for_day(self) -> DataFrame:
