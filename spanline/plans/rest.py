@@ -27,8 +27,43 @@ def rest_pieces(status_periods: DataFrame, blank_days: DataFrame, full_schedule:
             .unionByName(layovers.select(*PIECE_COLUMNS)).distinct())
 
 
+def linked_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
+    """Chain rest pieces in begin order, in linear time.
+
+    A piece recorded at or after its own begin was not known in advance and is left
+    out. Walking a pilot's remaining pieces by begin, a piece continues the current
+    chain when it overlaps or touches the chain so far and it and its predecessor were
+    each recorded before the other began; otherwise it starts a new chain. A chain is
+    one rest from its first begin to its latest end, tagged with its latest creation
+    time. One window pass per pilot (a sort, never a pairing of pieces), then the same
+    reduction as the pairwise method: latest time per period, contained periods
+    dropped, merged per creation time.
+    """
+    known = pieces.where(F.col("crtn_gdttm") < F.col("begin_ts"))
+    w = Window.partitionBy("empl_id").orderBy("begin_ts", "end_ts", "crtn_gdttm")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    linked = ((F.col("begin_ts") <= F.max("end_ts").over(before))
+              & (F.col("crtn_gdttm") < F.lag("begin_ts").over(w))
+              & (F.lag("crtn_gdttm").over(w) < F.col("begin_ts")))
+    flagged = known.withColumn("_new", F.when(F.coalesce(linked, F.lit(False)), 0).otherwise(1))
+    chains = (flagged.withColumn("_chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("empl_id", "_chain")
+              .agg(F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"),
+                   F.max("crtn_gdttm").alias("crtn_gdttm")))
+    return _reduce_chains(chains.drop("_chain"), rules)
+
+
+def _reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
+    per_period = chained.groupBy("empl_id", "begin_ts", "end_ts").agg(F.max("crtn_gdttm").alias("crtn_gdttm"))
+    maximal = drop_contained(per_period, ["empl_id"], split_days=rules.split_days)
+    kept = per_period.join(maximal, ["empl_id", "begin_ts", "end_ts"], "left_semi")
+    return coalesce_periods(kept, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+
+
 def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
-    """Join adjoining rest pieces into one rest only where each piece was recorded
+    """Exact pairwise chaining (small data and validation; quadratic within a block).
+
+    Join adjoining rest pieces into one rest only where each piece was recorded
     before the other began.
 
     Pieces are grouped into blocks (merged islands per pilot); each piece lies in
@@ -51,17 +86,18 @@ def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
     tagged = pairs.select("empl_id", latest.alias("crtn_gdttm"), F.col("y_begin").alias("begin_ts"),
                           F.col("y_end").alias("end_ts"))
     chained = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
-    per_period = chained.groupBy("empl_id", "begin_ts", "end_ts").agg(F.max("crtn_gdttm").alias("crtn_gdttm"))
-    maximal = drop_contained(per_period, ["empl_id"], split_days=rules.split_days)
-    kept = per_period.join(maximal, ["empl_id", "begin_ts", "end_ts"], "left_semi")
-    return coalesce_periods(kept, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+    return _reduce_chains(chained, rules)
 
 
 def prospective_rest(status_periods: DataFrame, blank_days: DataFrame, full_schedule: DataFrame,
                      rules: Rules) -> DataFrame:
     """Rest known in advance per pilot, its hours, and the window over which a rest of
     30 h or more satisfies the 30-in-168 rule: ``[begin + 30 h, end + 138 h)``."""
-    chains = known_rest_chains(rest_pieces(status_periods, blank_days, full_schedule, rules), rules)
+    pieces = rest_pieces(status_periods, blank_days, full_schedule, rules)
+    if rules.rest_chaining == "pairwise":
+        chains = known_rest_chains(pieces, rules)
+    else:
+        chains = linked_rest_chains(pieces, rules)
     secs = seconds_between("begin_ts", "end_ts")
     long_enough = secs >= rules.rest_min_seconds
     return chains.select(
