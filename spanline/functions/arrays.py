@@ -26,6 +26,10 @@ def keyed_lookup(keys: Column, values: Column, key: Column) -> Column:
 
 
 def sorted_values(values: Column) -> Column:
-    """Ascending values with nulls kept (last): wrapping each value in a struct keeps
-    nulls through ``collect_list``."""
+    """Ascending values with nulls kept, last. Values arrive wrapped in structs
+    ``(missing, v)`` so that ``collect_list`` keeps nulls and the sort puts them last."""
     return F.transform(F.array_sort(values), lambda s: s["v"])
+
+
+def wrap_value(c: Column) -> Column:
+    return F.struct(c.isNull().alias("missing"), c.alias("v"))

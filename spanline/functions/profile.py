@@ -37,3 +37,32 @@ def profile_label(first: Column, last: Column, likes: Column, displays: Column)
     taste = F.when(likes, F.lit(" likes Chinese food")).otherwise(F.lit(" doesn't like Chinese food"))
     return F.concat(first, F.lit(" "), last, taste, F.lit(" and uses "),
                     (displays.cast("long") + 1).cast("string"), F.lit(" displays for coding."))
+
+
+# Reference SQL (DuckDB) of the profile fields and label.
+PROFILE_JSON_PARSE_SQL = """
+WITH valid AS (
+  SELECT empl_id, CAST(prfl_json AS JSON) AS j FROM employee
+  WHERE json_valid(prfl_json) AND json_type(CASE WHEN json_valid(prfl_json) THEN prfl_json END) = 'OBJECT'
+), parsed AS (
+  SELECT empl_id,
+    CASE WHEN json_type(j, '$.firstName') = 'VARCHAR' THEN json_extract_string(j, '$.firstName') END AS first_name,
+    CASE WHEN json_type(j, '$.lastName') = 'VARCHAR' THEN json_extract_string(j, '$.lastName') END AS last_name,
+    CASE WHEN json_type(j, '$.likesChineseFood') = 'BOOLEAN'
+         THEN CAST(json_extract(j, '$.likesChineseFood') AS BOOLEAN) END AS likes_chinese_food,
+    CASE WHEN json_type(j, '$.numberOfDisplays') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(j, '$.numberOfDisplays') AS INTEGER) END AS number_of_displays,
+    true AS is_valid
+  FROM valid
+)
+SELECT * FROM parsed
+UNION ALL
+SELECT empl_id, NULL, NULL, NULL, NULL, false FROM employee WHERE empl_id NOT IN (SELECT empl_id FROM valid)
+"""
+
+PROFILE_LABEL_SQL = f"""
+SELECT empl_id, first_name || ' ' || last_name
+  || CASE WHEN likes_chinese_food THEN ' likes Chinese food' ELSE ' doesn''t like Chinese food' END
+  || ' and uses ' || CAST(CAST(number_of_displays AS BIGINT) + 1 AS VARCHAR) || ' displays for coding.' AS label
+FROM ({PROFILE_JSON_PARSE_SQL})
+"""

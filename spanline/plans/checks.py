@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanline.functions.codes import RESERVE_CODE, base_zones, category_parts, is_rest_code, norm_code
+from spanline.functions.codes import (
+    BASE_ZONES, RESERVE_CODE, REST_PATTERNS, base_zones, category_parts, is_rest_code, norm_code,
+)
 from spanline.functions.periods import (
     add_days, add_hours, add_minutes, from_local, intersect_begin, intersect_end, to_local, to_second,
 )
 from spanline.operators.intervals import overlap_join
 from spanline.operators.temporal import snapshot
-from spanline.plans.statuses import categories_on_day
+from spanline.plans.statuses import (
+    CATEGORY_ON_DAY_CTE, CLEAN_STATUSES_CTE, TARGET_DAY_SQL, categories_on_day, valid_at_sql,
+)
 
 STATUS_COLUMNS = ["empl_atvy_stt_id", "empl_id", "empl_role_cd", "crew_bid_perd_cd", "atvy_stt_id",
                   "atvy_stt_atve_ind", "crtn_gdttm", "atvy_stt_beg_gdttm", "atvy_stt_end_gdttm",
@@ -184,3 +188,140 @@ def status_trip_conflicts(usable: DataFrame, envelopes: DataFrame, trip_leg: Dat
     return pairs.select("empl_id", "empl_atvy_stt_id", "atvy_stt_cd", "empl_rotn_id",
                         intersect_begin("begin_ts", "t_begin").alias("overlap_begin"),
                         intersect_end("end_ts", "t_end").alias("overlap_end"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the default
+# parameters; tests compare the jobs with it.
+# ---------------------------------------------------------------------------
+
+_STATUS_COLS_SQL = ", ".join(STATUS_COLUMNS)
+
+STATUS_DEDUP_SQL = f"SELECT DISTINCT {_STATUS_COLS_SQL} FROM crew_status"
+
+STATUS_QUARANTINE_SQL = f"""
+WITH v AS (SELECT {_STATUS_COLS_SQL} FROM crew_status WHERE {valid_at_sql()})
+SELECT DISTINCT empl_atvy_stt_id, valid_from, 'unknown_code' AS reason FROM v
+  WHERE atvy_stt_id IS NULL OR atvy_stt_id NOT IN (SELECT atvy_stt_id FROM status_code)
+UNION
+SELECT DISTINCT empl_atvy_stt_id, valid_from, 'empty_period' FROM v WHERE atvy_stt_beg_gdttm >= atvy_stt_end_gdttm
+UNION
+SELECT DISTINCT empl_atvy_stt_id, valid_from, 'repeated_row' FROM v
+  GROUP BY ALL HAVING count(*) > 1
+"""
+
+STATUS_VERSION_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM crew_status),
+l AS (
+  SELECT *, lag(valid_from) OVER w AS prev_valid_from,
+    lag(empl_id) OVER w AS p1, lag(empl_role_cd) OVER w AS p2, lag(crew_bid_perd_cd) OVER w AS p3,
+    lag(atvy_stt_id) OVER w AS p4, lag(atvy_stt_atve_ind) OVER w AS p5, lag(crtn_gdttm) OVER w AS p6,
+    lag(atvy_stt_beg_gdttm) OVER w AS p7, lag(atvy_stt_end_gdttm) OVER w AS p8,
+    lag(atvy_stt_beg_ldttm) OVER w AS p9, lag(atvy_stt_end_ldttm) OVER w AS p10
+  FROM r WINDOW w AS (PARTITION BY empl_atvy_stt_id ORDER BY valid_from)
+)
+SELECT empl_atvy_stt_id, valid_from, prev_valid_from,
+  list_sort(list_filter([
+    CASE WHEN empl_id IS DISTINCT FROM p1 THEN 'empl_id' END,
+    CASE WHEN empl_role_cd IS DISTINCT FROM p2 THEN 'empl_role_cd' END,
+    CASE WHEN crew_bid_perd_cd IS DISTINCT FROM p3 THEN 'crew_bid_perd_cd' END,
+    CASE WHEN atvy_stt_id IS DISTINCT FROM p4 THEN 'atvy_stt_id' END,
+    CASE WHEN atvy_stt_atve_ind IS DISTINCT FROM p5 THEN 'atvy_stt_atve_ind' END,
+    CASE WHEN crtn_gdttm IS DISTINCT FROM p6 THEN 'crtn_gdttm' END,
+    CASE WHEN atvy_stt_beg_gdttm IS DISTINCT FROM p7 THEN 'atvy_stt_beg_gdttm' END,
+    CASE WHEN atvy_stt_end_gdttm IS DISTINCT FROM p8 THEN 'atvy_stt_end_gdttm' END,
+    CASE WHEN atvy_stt_beg_ldttm IS DISTINCT FROM p9 THEN 'atvy_stt_beg_ldttm' END,
+    CASE WHEN atvy_stt_end_ldttm IS DISTINCT FROM p10 THEN 'atvy_stt_end_ldttm' END
+  ], lambda x: x IS NOT NULL)) AS changed_columns
+FROM l WHERE prev_valid_from IS NOT NULL
+"""
+
+CLASSIFY_REST_CODES_SQL = """
+SELECT atvy_stt_id, upper(trim(atvy_stt_cd)) AS atvy_stt_cd,
+  CASE WHEN {matches} THEN 1 ELSE 0 END AS rst_stt_ind
+FROM status_code
+""".format(matches=" OR ".join(f"upper(trim(atvy_stt_cd)) LIKE '{p}'" for p in REST_PATTERNS))
+
+CATEGORY_TIE_CHECK_SQL = f"""
+WITH {CATEGORY_ON_DAY_CTE}
+SELECT empl_id, count(*) AS tied_rows, list_sort(list(DISTINCT plt_catg_cd)) AS codes
+FROM category_on_day GROUP BY empl_id HAVING count(*) > 1
+"""
+
+SENIORITY_ON_DAY_SQL = f"""
+SELECT empl_id, empl_snty_nb FROM seniority WHERE {TARGET_DAY_SQL} BETWEEN empl_snty_eff_dt AND exp_dt
+"""
+
+SENIORITY_OVERLAP_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT empl_id, empl_snty_nb, empl_snty_eff_dt, exp_dt FROM seniority)
+SELECT a.empl_id, a.empl_snty_eff_dt AS eff_dt_a, b.empl_snty_eff_dt AS eff_dt_b,
+  a.empl_snty_nb AS snty_nb_a, b.empl_snty_nb AS snty_nb_b
+FROM r a JOIN r b ON a.empl_id = b.empl_id AND a.empl_snty_eff_dt < b.empl_snty_eff_dt
+  AND a.empl_snty_eff_dt <= b.exp_dt AND b.empl_snty_eff_dt <= a.exp_dt
+"""
+
+ZONES_SQL = "zones(base, tz) AS (VALUES " + ", ".join(
+    f"('{b}', '{z}')" for b, z in BASE_ZONES) + ")"
+
+LOCAL_TIME_CHECK_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}, {ZONES_SQL},
+cats AS (SELECT empl_id, substr(plt_catg_cd, 1, 3) AS base, empl_plt_pstn_catg_eff_dt AS eff, exp_dt
+         FROM pilot_category WHERE {valid_at_sql()}),
+x AS (
+  SELECT u.empl_atvy_stt_id, c.base,
+    timezone(z.tz, timezone('UTC', u.begin_ts)) AS expected_begin, u.begin_ldttm,
+    timezone(z.tz, timezone('UTC', u.end_ts)) AS expected_end, u.end_ldttm
+  FROM usable u JOIN cats c ON u.empl_id = c.empl_id AND CAST(u.begin_ts AS DATE) BETWEEN c.eff AND c.exp_dt
+  JOIN zones z ON c.base = z.base
+)
+SELECT DISTINCT * FROM x WHERE expected_begin <> begin_ldttm OR expected_end <> end_ldttm
+"""
+
+PILOTS_WITHOUT_EMPLOYEE_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}
+SELECT empl_id, count(*) AS statuses FROM usable
+WHERE empl_id NOT IN (SELECT empl_id FROM employee) GROUP BY empl_id
+"""
+
+LATE_STATUS_RERUN_DATES_SQL = """
+WITH d AS (SELECT CAST(generate_series AS DATE) AS run_date
+           FROM generate_series(TIMESTAMP '2026-02-01', TIMESTAMP '2026-05-31', INTERVAL 1 DAY)),
+t AS (SELECT run_date, timezone('UTC', timezone('America/New_York', run_date + INTERVAL 11 HOUR)) AS t FROM d)
+SELECT t.run_date, count(*) AS late_rows, count(DISTINCT s.empl_id) AS pilots
+FROM t JOIN crew_status s ON s.valid_from > t.t AND s.atvy_stt_beg_gdttm < t.t + INTERVAL 48 HOUR
+  AND t.t < s.atvy_stt_end_gdttm
+GROUP BY t.run_date
+"""
+
+TRIP_QUARANTINE_SQL = f"""
+WITH t AS (SELECT * FROM trip WHERE {valid_at_sql()}),
+d AS (SELECT *, date_trunc('second', sch_duty_rpt_gdttm) AS b,
+        date_trunc('second', actl_duty_rls_gdttm) + INTERVAL 1 MINUTE AS e0 FROM trip_duty WHERE {valid_at_sql()}),
+l AS (SELECT * FROM trip_leg WHERE {valid_at_sql()})
+SELECT DISTINCT 'trip_duty' AS source, empl_rotn_id, empl_rotn_duty_sq_nb, CAST(NULL AS INTEGER) AS rotn_flt_leg_sq_nb,
+  'null_release' AS reason FROM d WHERE actl_duty_rls_gdttm IS NULL
+UNION
+SELECT 'trip_duty', empl_rotn_id, empl_rotn_duty_sq_nb, NULL, 'empty_period' FROM d
+  WHERE actl_duty_rls_gdttm IS NOT NULL AND b >= CASE WHEN e0 < b THEN e0 + INTERVAL 1 DAY ELSE e0 END
+UNION
+SELECT 'trip_duty', empl_rotn_id, empl_rotn_duty_sq_nb, NULL, 'orphan_duty' FROM d
+  WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.empl_rotn_id = d.empl_rotn_id)
+UNION
+SELECT 'trip_leg', empl_rotn_id, empl_rotn_duty_sq_nb, rotn_flt_leg_sq_nb, 'no_pilot' FROM l WHERE empl_id IS NULL
+UNION
+SELECT 'trip_leg', empl_rotn_id, empl_rotn_duty_sq_nb, rotn_flt_leg_sq_nb, 'orphan_leg' FROM l
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.empl_rotn_id = l.empl_rotn_id
+                    AND d.empl_rotn_duty_sq_nb = l.empl_rotn_duty_sq_nb)
+"""
+
+STATUS_TRIP_CONFLICTS_SQL = f"""
+WITH {CLEAN_STATUSES_CTE},
+t AS (SELECT empl_rotn_id FROM trip WHERE {valid_at_sql()} AND upper(trim(rotn_actn_cd)) NOT IN ('DELETE', 'NOOP')),
+env AS (SELECT empl_rotn_id, min(sch_duty_rpt_gdttm) AS tb, max(actl_duty_rls_gdttm) AS te
+        FROM trip_duty WHERE {valid_at_sql()} AND empl_rotn_id IN (SELECT empl_rotn_id FROM t) GROUP BY empl_rotn_id),
+p AS (SELECT DISTINCT empl_rotn_id, empl_id FROM trip_leg WHERE {valid_at_sql()} AND empl_id IS NOT NULL)
+SELECT u.empl_id, u.empl_atvy_stt_id, u.atvy_stt_cd, env.empl_rotn_id,
+  greatest(u.begin_ts, env.tb) AS overlap_begin, least(u.end_ts, env.te) AS overlap_end
+FROM usable u JOIN p ON u.empl_id = p.empl_id JOIN env ON env.empl_rotn_id = p.empl_rotn_id
+WHERE u.atvy_stt_cd <> 'LC' AND u.begin_ts < env.te AND env.tb < u.end_ts
+"""

@@ -70,3 +70,11 @@ def upsert_versions(spark: SparkSession, root: str, versions: DataFrame, version
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(read_version(spark, root, "state", committed_version(spark, root), SCHEMAS["crew_status"]))
+
+
+# Reference SQL (DuckDB) of the current table after all versions are applied.
+STATUS_CURRENT_UPSERT_SQL = f"""
+WITH r AS (SELECT DISTINCT {", ".join(STATUS_COLUMNS)} FROM crew_status),
+m AS (SELECT *, max(valid_from) OVER (PARTITION BY empl_atvy_stt_id) AS latest FROM r)
+SELECT {", ".join(STATUS_COLUMNS)} FROM m WHERE valid_from = latest AND valid_to IS NULL
+"""

@@ -112,3 +112,51 @@ def open_demand(open_shift: DataFrame, crew_status: DataFrame, status_code: Data
         "empl_id", "empl_dys_avbl", "awd_dttm", "awd_usr_id", "snty_insrt", "pfrn_nb", "pfrn_ind",
         "prcdg_rst_mnt_ct", "dy_aftr_off_dy", "hst_typ", "crtn_gdttm", "lst_updt_gdttm",
         F.col("sc_still_assigned").cast("int").alias("sc_still_assigned"))
+
+
+# Reference SQL (DuckDB) for the default run date 2026-04-15 (T = 15:00 UTC, D = 2026-04-16).
+QUOTA_SENIORITY_ON_DAY_SQL = """
+SELECT b.crew_bid_perd_cd, q.empl_id AS empnbr, q.mthly_sc_ct, q.max_sc_alwd_ct, q.max_pick_up_tm_min_ct,
+  s.empl_snty_nb, q.grte_due AS grte_due_min_ct
+FROM bid_period b JOIN monthly_quota q ON b.crew_bid_perd_cd = q.crew_bid_perd_cd
+JOIN seniority s ON q.empl_id = s.empl_id AND DATE '2026-04-16' BETWEEN s.empl_snty_eff_dt AND s.exp_dt
+WHERE b.empl_role_cd = 'P' AND DATE '2026-04-16' BETWEEN b.crew_bid_perd_strt_dt AND b.crew_bid_perd_end_dt
+"""
+
+SHORT_CALL_REQUESTS_FOR_DAY_SQL = """
+SELECT DISTINCT r.crew_bid_perd_cd, r.empl_id, CAST(r.sc_beg_dttm AS DATE) AS availability_dt, 'P' AS empl_role_cd,
+  substr(c.plt_catg_cd, 7, 2) AS crew_seat_cd, substr(c.plt_catg_cd, 1, 3) AS crew_bs_cd,
+  substr(c.plt_catg_cd, 4, 3) AS crew_fleet_cd, r.sc_beg_dttm AS sc_beg_ldttm, r.sc_end_dttm AS sc_end_ldttm,
+  r.pfrn_nb, CASE WHEN upper(trim(r.rec_typ_cd)) = 'V' THEN 'if_needed' ELSE 'yellow_slip' END AS pref_type, r.exp_ct
+FROM sc_request r JOIN pilot_category c ON r.empl_id = c.empl_id
+  AND r.sc_beg_dttm BETWEEN CAST(c.empl_plt_pstn_catg_eff_dt AS TIMESTAMP) AND CAST(c.exp_dt AS TIMESTAMP)
+WHERE upper(trim(r.rec_typ_cd)) IN ('T', 'V')
+  AND r.sc_beg_dttm < TIMESTAMP '2026-04-16 23:59:59' AND r.sc_end_dttm > TIMESTAMP '2026-04-16 00:00:00'
+"""
+
+
+def open_demand_sql(run_date: str = "2026-04-15", as_of: str = "2026-04-15 15:00:00") -> str:
+    return f"""
+WITH st AS (
+  SELECT s.empl_id, s.atvy_stt_beg_ldttm FROM crew_status s JOIN status_code c ON s.atvy_stt_id = c.atvy_stt_id
+  WHERE s.valid_from <= TIMESTAMP '{as_of}' AND (s.valid_to IS NULL OR TIMESTAMP '{as_of}' < s.valid_to)
+    AND upper(trim(s.empl_role_cd)) = 'P' AND upper(trim(s.atvy_stt_atve_ind)) = 'Y'
+    AND upper(trim(c.atvy_stt_cd)) = 'SC')
+SELECT DATE '{run_date}' AS run_date, o.plt_sc_opn_tm_dbms_id, o.plt_sc_opn_tm_dbms_gdttm, o.dbms_int_sq_nb, o.rec_stt,
+  'P' AS empl_role_cd, substr(o.plt_catg_cd, 7, 2) AS crew_seat_cd, substr(o.plt_catg_cd, 1, 3) AS crew_bs_cd,
+  substr(o.plt_catg_cd, 4, 3) AS crew_fleet_cd, o.sc_beg_dttm, o.sc_end_dttm, o.trgtd_dys_avbl, o.invs_dys_avbl,
+  o.pri, o.frms_ind, o.dbms_crtn_dttm, o.dbms_crtn_usr_id, o.empl_id, o.empl_dys_avbl, o.awd_dttm, o.awd_usr_id,
+  o.snty_insrt, o.pfrn_nb, o.pfrn_ind, o.prcdg_rst_mnt_ct, o.dy_aftr_off_dy, o.hst_typ, o.crtn_gdttm,
+  o.lst_updt_gdttm, CASE WHEN st.empl_id IS NOT NULL THEN 1 ELSE 0 END AS sc_still_assigned
+FROM open_shift o LEFT JOIN st ON o.empl_id = st.empl_id
+  AND st.atvy_stt_beg_ldttm BETWEEN o.sc_beg_dttm - INTERVAL 2 HOUR AND o.sc_end_dttm + INTERVAL 2 HOUR
+WHERE CAST(o.sc_beg_dttm AS DATE) BETWEEN DATE '{run_date}' AND DATE '{run_date}' + INTERVAL 3 DAY
+  AND (o.hst_typ IS NULL OR o.hst_typ NOT IN ('E', 'D'))
+  AND (st.empl_id IS NOT NULL OR o.rec_stt = 'O')
+"""
+
+
+OPEN_DEMAND_SQL = open_demand_sql()
+
+OPEN_DEMAND_HISTORY_LOAD_SQL = (f"SELECT * FROM ({open_demand_sql('2026-04-14', '2026-04-14 15:00:00')}) "
+                                f"UNION ALL SELECT * FROM ({open_demand_sql('2026-04-15', '2026-04-15 15:00:00')})")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanline.functions.arrays import keyed_lookup, largest, sorted_values, symmetric_difference
+from spanline.functions.arrays import keyed_lookup, largest, sorted_values, symmetric_difference, wrap_value
 
 
 def odd_even_parts(lineitem: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def customer_parts(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Per customer: order count and the part keys of all its orders, each order's keys
     ascending (nulls and repeats kept), orders concatenated by ascending order key."""
     per_order = lineitem.groupBy("l_orderkey").agg(
-        sorted_values(F.collect_list(F.struct(F.col("l_partkey").alias("v")))).alias("parts"))
+        sorted_values(F.collect_list(wrap_value(F.col("l_partkey")))).alias("parts"))
     joined = orders.join(per_order, orders.o_orderkey == per_order.l_orderkey, "left").select(
         "o_custkey", "o_orderkey",
         F.coalesce(F.col("parts"), F.array().cast("array<bigint>")).alias("parts"))
@@ -47,3 +47,37 @@ def return_flag_lookup(lineitem: DataFrame, key: int = 3) -> DataFrame:
     keys = F.transform("lines", lambda s: s["n"])
     values = F.transform("lines", lambda s: s["flag"])
     return arr.select("l_orderkey", keyed_lookup(keys, values, F.lit(key)).alias("found"))
+
+
+# Reference SQL (DuckDB) of the order reports.
+ARRAY_SYMMETRIC_DIFFERENCE_SQL = """
+WITH g AS (
+  SELECT l_orderkey,
+    coalesce(list_sort(list_distinct(list(l_partkey) FILTER (WHERE l_linenumber % 2 = 1))), []) AS odd_parts,
+    coalesce(list_sort(list_distinct(list(l_partkey) FILTER (WHERE l_linenumber % 2 = 0))), []) AS even_parts
+  FROM lineitem GROUP BY l_orderkey)
+SELECT l_orderkey, odd_parts, even_parts,
+  list_sort(list_concat(list_filter(odd_parts, lambda x: NOT list_contains(even_parts, x)),
+                        list_filter(even_parts, lambda x: NOT list_contains(odd_parts, x)))) AS sym_diff
+FROM g
+"""
+
+ARRAY_LARGEST_SQL = f"SELECT l_orderkey, list_max(sym_diff) AS largest FROM ({ARRAY_SYMMETRIC_DIFFERENCE_SQL})"
+
+ARRAY_FLATTEN_SQL = """
+WITH lp AS (SELECT l_orderkey, list_sort(list(l_partkey), 'ASC', 'NULLS LAST') AS parts FROM lineitem GROUP BY l_orderkey)
+SELECT o.o_custkey, count(*) AS orders,
+  flatten(list(coalesce(lp.parts, CAST([] AS BIGINT[])) ORDER BY o.o_orderkey)) AS parts
+FROM orders o LEFT JOIN lp ON o.o_orderkey = lp.l_orderkey GROUP BY o.o_custkey
+"""
+
+ARRAY_KEYED_LOOKUP_SQL = """
+WITH s AS (
+  SELECT l_orderkey,
+    list(l_linenumber ORDER BY l_linenumber, l_returnflag NULLS LAST, l_partkey) AS keys,
+    list(l_returnflag ORDER BY l_linenumber, l_returnflag NULLS LAST, l_partkey) AS vals
+  FROM lineitem GROUP BY l_orderkey)
+SELECT l_orderkey, CASE WHEN list_position(keys, 3) IS NULL THEN 'not found'
+                        ELSE vals[list_position(keys, 3)] END AS found
+FROM s
+"""

@@ -110,3 +110,49 @@ def status_periods(crew_status: DataFrame, status_code: DataFrame, pilot_categor
     merged = coalesce_periods(periods, STATUS_PERIOD_KEYS, split_days=rules.split_days)
     return merged.select("base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
                          "crtn_gdttm", "begin_ts", "end_ts", "rst_stt_ind")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default instant
+# T = 2026-04-15 15:00:00 and day D = 2026-04-16; tests compare the jobs with it.
+AS_OF_SQL = "TIMESTAMP '2026-04-15 15:00:00'"
+TARGET_DAY_SQL = "DATE '2026-04-16'"
+
+
+def valid_at_sql(alias: str = "") -> str:
+    a = f"{alias}." if alias else ""
+    return f"{a}valid_from <= {AS_OF_SQL} AND ({a}valid_to IS NULL OR {AS_OF_SQL} < {a}valid_to)"
+
+
+CLEAN_STATUSES_CTE = f"""clean AS (
+  SELECT s.empl_atvy_stt_id, s.empl_id, s.crew_bid_perd_cd, upper(trim(c.atvy_stt_cd)) AS atvy_stt_cd,
+    s.crtn_gdttm,
+    date_trunc('second', s.atvy_stt_beg_gdttm) AS begin_ts,
+    date_trunc('second', s.atvy_stt_end_gdttm)
+      + CASE WHEN minute(s.atvy_stt_end_gdttm) = 59 THEN INTERVAL 1 MINUTE ELSE INTERVAL 0 MINUTE END AS end_ts,
+    date_trunc('second', s.atvy_stt_beg_ldttm) AS begin_ldttm,
+    date_trunc('second', s.atvy_stt_end_ldttm)
+      + CASE WHEN minute(s.atvy_stt_end_ldttm) = 59 THEN INTERVAL 1 MINUTE ELSE INTERVAL 0 MINUTE END AS end_ldttm
+  FROM crew_status s JOIN status_code c ON s.atvy_stt_id = c.atvy_stt_id
+  WHERE {valid_at_sql('s')}
+    AND upper(trim(s.empl_role_cd)) = 'P' AND upper(trim(s.atvy_stt_atve_ind)) = 'Y'
+), usable AS (
+  SELECT empl_atvy_stt_id, empl_id, atvy_stt_cd, crtn_gdttm, begin_ts, end_ts, begin_ldttm, end_ldttm
+  FROM clean WHERE begin_ts < end_ts
+)"""
+
+USABLE_STATUSES_SQL = f"WITH {CLEAN_STATUSES_CTE} SELECT * FROM usable"
+
+CATEGORY_ON_DAY_CTE = f"""category_on_day AS (
+  SELECT empl_id, plt_catg_cd, empl_plt_pstn_catg_eff_dt, exp_dt, dwh_valid_from_ts,
+    substr(plt_catg_cd, 1, 3) AS base, substr(plt_catg_cd, 4, 3) AS fleet, substr(plt_catg_cd, 7, 2) AS seat
+  FROM (
+    SELECT *, rank() OVER (PARTITION BY empl_id
+                           ORDER BY empl_plt_pstn_catg_eff_dt DESC, dwh_valid_from_ts DESC) AS rk
+    FROM pilot_category
+    WHERE {valid_at_sql()} AND {TARGET_DAY_SQL} BETWEEN empl_plt_pstn_catg_eff_dt AND exp_dt
+  ) WHERE rk = 1
+)"""
+
+CATEGORY_ON_DAY_SQL = f"WITH {CATEGORY_ON_DAY_CTE} SELECT * FROM category_on_day"
+
+STATUS_SNAPSHOT_AS_OF_SQL = f"SELECT * FROM crew_status WHERE {valid_at_sql()}"

@@ -12,7 +12,9 @@ from spanline.functions.periods import intersect_begin, intersect_end, seconds_b
 from spanline.operators.intervals import (
     coalesce_periods, contain_join, drop_contained, overlap_join, overlapping_pair_counts, period_gaps,
 )
-from spanline.plans.statuses import bid_periods_holding
+from spanline.plans.statuses import (
+    CATEGORY_ON_DAY_CTE, CLEAN_STATUSES_CTE, TARGET_DAY_SQL, bid_periods_holding,
+)
 
 def _one_hour():
     return F.expr("INTERVAL 1 HOUR")
@@ -113,3 +115,89 @@ def approx_status_duration_quantiles(usable: DataFrame, accuracy: int = 10000) -
                     F.col("q")[2].alias("p99")))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters. Where the jobs use a sweep or
+# a bucketed join, the SQL states the plain definition (self-joins, NOT EXISTS).
+# ---------------------------------------------------------------------------
+
+def _islands_sql(keys: str) -> str:
+    return f"""o AS (
+  SELECT {keys}, begin_ts, end_ts,
+    max(end_ts) OVER (PARTITION BY {keys} ORDER BY begin_ts, end_ts
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM usable
+), f AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR begin_ts > prev_end THEN 1 ELSE 0 END)
+    OVER (PARTITION BY {keys} ORDER BY begin_ts, end_ts ROWS UNBOUNDED PRECEDING) AS island
+  FROM o
+), merged AS (
+  SELECT {keys}, min(begin_ts) AS begin_ts, max(end_ts) AS end_ts FROM f GROUP BY {keys}, island
+)"""
+
+
+STATUS_COALESCE_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}, {_islands_sql("empl_id, atvy_stt_cd")}
+SELECT * FROM merged
+"""
+
+STATUS_GAPS_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}, {_islands_sql("empl_id")},
+g AS (SELECT empl_id, end_ts AS begin_ts, lead(begin_ts) OVER (PARTITION BY empl_id ORDER BY begin_ts) AS end_ts
+      FROM merged)
+SELECT empl_id, begin_ts, end_ts, CAST(epoch(end_ts) - epoch(begin_ts) AS BIGINT) AS gap_seconds
+FROM g WHERE end_ts IS NOT NULL
+"""
+
+MAXIMAL_PERIODS_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}, p AS (SELECT DISTINCT empl_id, begin_ts, end_ts FROM usable)
+SELECT * FROM p a WHERE NOT EXISTS (
+  SELECT 1 FROM p b WHERE b.empl_id = a.empl_id AND (b.begin_ts <> a.begin_ts OR b.end_ts <> a.end_ts)
+    AND b.begin_ts <= a.begin_ts AND a.end_ts <= b.end_ts)
+"""
+
+STATUS_OVERLAP_PAIR_COUNTS_SQL = f"""
+WITH {CLEAN_STATUSES_CTE},
+u AS (SELECT empl_id, begin_ts, end_ts, row_number() OVER () AS rn FROM usable),
+n AS (SELECT empl_id, count(*) AS statuses FROM u GROUP BY empl_id),
+p AS (SELECT a.empl_id, count(*) AS c FROM u a JOIN u b ON a.empl_id = b.empl_id AND a.rn < b.rn
+        AND a.begin_ts < b.end_ts AND b.begin_ts < a.end_ts GROUP BY a.empl_id)
+SELECT n.empl_id, n.statuses, coalesce(p.c, 0) AS overlapping_pairs FROM n LEFT JOIN p USING (empl_id)
+"""
+
+REQUESTS_OVERLAPPING_RESERVE_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}, lc AS (SELECT * FROM usable WHERE atvy_stt_cd = 'LC')
+SELECT r.plt_sc_req_dbms_id, lc.empl_atvy_stt_id,
+  CASE WHEN lc.empl_atvy_stt_id IS NOT NULL THEN greatest(r.sc_beg_dttm, lc.begin_ldttm) END AS overlap_begin,
+  CASE WHEN lc.empl_atvy_stt_id IS NOT NULL THEN least(r.sc_end_dttm, lc.end_ldttm) END AS overlap_end
+FROM sc_request r LEFT JOIN lc ON r.empl_id = lc.empl_id
+  AND r.sc_beg_dttm < lc.end_ldttm AND lc.begin_ldttm < r.sc_end_dttm
+"""
+
+SHIFTS_WITHIN_RESERVE_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}
+SELECT o.plt_sc_opn_tm_dbms_id, u.empl_atvy_stt_id, u.empl_id
+FROM open_shift o JOIN usable u ON o.empl_id = u.empl_id AND u.atvy_stt_cd = 'LC'
+  AND u.begin_ldttm <= o.sc_beg_dttm AND o.sc_end_dttm <= u.end_ldttm
+"""
+
+SC_SUMMARY_IN_BID_PERIOD_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}
+SELECT empl_id, count(*) AS sc_count, max(begin_ts) AS latest_begin, max(end_ts) AS latest_end
+FROM clean WHERE begin_ts < end_ts AND atvy_stt_cd = 'SC' AND crew_bid_perd_cd IN (
+  SELECT crew_bid_perd_cd FROM bid_period WHERE empl_role_cd = 'P'
+    AND {TARGET_DAY_SQL} BETWEEN crew_bid_perd_strt_dt AND crew_bid_perd_end_dt)
+GROUP BY empl_id
+"""
+
+HOURLY_RESERVE_HEADCOUNT_SQL = f"""
+WITH {CLEAN_STATUSES_CTE}, {CATEGORY_ON_DAY_CTE},
+h AS (SELECT generate_series AS hour_ts
+      FROM generate_series(TIMESTAMP '2026-04-01 00:00:00', TIMESTAMP '2026-04-30 23:00:00', INTERVAL 1 HOUR)),
+x AS (SELECT DISTINCT h.hour_ts, u.empl_id FROM h JOIN usable u ON u.atvy_stt_cd = 'LC'
+        AND u.begin_ts < h.hour_ts + INTERVAL 1 HOUR AND h.hour_ts < u.end_ts),
+c AS (SELECT DISTINCT empl_id, base FROM category_on_day)
+SELECT x.hour_ts, c.base, count(DISTINCT x.empl_id) AS pilots FROM x LEFT JOIN c USING (empl_id)
+GROUP BY x.hour_ts, c.base
+"""

@@ -84,3 +84,25 @@ def layover_rest_periods(trip: DataFrame, trip_duty: DataFrame, trip_leg: DataFr
     return duties.join(pilots, "empl_rotn_id").select(
         "empl_id", "empl_rotn_id", "empl_rotn_duty_sq_nb", begin.alias("begin_ts"),
         add_minutes(begin, F.col("duty_perd_lyov_mnt_ct")).alias("end_ts"))
+
+
+# Reference SQL (DuckDB) for the default instant T = 2026-04-15 15:00:00.
+_VALID = "valid_from <= TIMESTAMP '2026-04-15 15:00:00' AND (valid_to IS NULL OR TIMESTAMP '2026-04-15 15:00:00' < valid_to)"
+
+TRIP_ENVELOPES_SQL = f"""
+WITH t AS (SELECT empl_rotn_id FROM trip WHERE {_VALID} AND upper(trim(rotn_actn_cd)) NOT IN ('DELETE', 'NOOP'))
+SELECT empl_rotn_id, count(*) AS duties, min(sch_duty_rpt_gdttm) AS begin_ts, max(actl_duty_rls_gdttm) AS end_ts
+FROM trip_duty WHERE {_VALID} AND empl_rotn_id IN (SELECT empl_rotn_id FROM t)
+GROUP BY empl_rotn_id
+"""
+
+LAYOVER_REST_PERIODS_SQL = f"""
+WITH t AS (SELECT empl_rotn_id FROM trip WHERE {_VALID} AND upper(trim(rotn_actn_cd)) NOT IN ('DELETE', 'NOOP')),
+p AS (SELECT DISTINCT empl_rotn_id, empl_id FROM trip_leg
+      WHERE {_VALID} AND upper(trim(rotn_actn_cd)) NOT IN ('DELETE', 'NOOP') AND empl_id IS NOT NULL),
+d AS (SELECT * FROM trip_duty WHERE {_VALID} AND duty_perd_lyov_mnt_ct > 0 AND actl_duty_rls_gdttm IS NOT NULL
+        AND empl_rotn_id IN (SELECT empl_rotn_id FROM t))
+SELECT p.empl_id, d.empl_rotn_id, d.empl_rotn_duty_sq_nb, date_trunc('second', d.actl_duty_rls_gdttm) AS begin_ts,
+  date_trunc('second', d.actl_duty_rls_gdttm) + d.duty_perd_lyov_mnt_ct * INTERVAL 1 MINUTE AS end_ts
+FROM d JOIN p ON d.empl_rotn_id = p.empl_rotn_id
+"""
