@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanline.functions.profile import parse_profile
 from spanline.functions.profile import profile_label as label_text
 from spanline.operators.temporal import snapshot
-from spanline.plans import checks, orders, timelines
+from spanline.plans import analysis, checks, orders, rest, timelines
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
 from spanline.plans import current_state, publishing
@@ -435,3 +435,36 @@ def backfill_restart(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
     except publishing.BackfillStopped:
         pass
     return publishing.backfill(spark, base_dir, out_dir, run_dates, rules)[publishing.AVAILABILITY.key]
+
+
+# ---------------------------------------------------------------------------
+# Analyses over the daily stages
+# ---------------------------------------------------------------------------
+
+def rest_30_168_audit(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                      first_day: dt.date = dt.date(2026, 4, 1), last_day: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
+    """Every scheduled pilot's days in a range checked against the 30-in-168 rest rule."""
+    run = daily(spark, base_dir, rules)
+    pieces = rest.rest_pieces(run.status_periods, run.blank_days, run.full_schedule, rules)
+    return analysis.rest_30_168_audit(pieces, run.full_schedule, first_day, last_day, rules.rest_min_seconds,
+                                      split_days=rules.split_days)
+
+
+def open_shift_candidates(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Open shifts with available reserve pilots of their category whose window covers them."""
+    run = daily(spark, base_dir, rules)
+    return analysis.open_shift_candidates(run.open_demand, run.availability_quota)
+
+
+def reserve_demand_balance(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                           run_dates=DEFAULT_LOAD_DATES) -> DataFrame:
+    """Available reserves against open demand per base, fleet, seat and day over run dates."""
+    supply = _results_over(spark, base_dir, rules, run_dates, publishing.AVAILABILITY.key)
+    demand = _results_over(spark, base_dir, rules, run_dates, publishing.OPEN_DEMAND.key)
+    return analysis.reserve_demand_balance(supply, demand)
+
+
+def preference_window_match(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each short-call preference with the pilot's availability window and a fit flag."""
+    run = daily(spark, base_dir, rules)
+    return analysis.preference_window_match(run.shift_preferences, run.availability_quota)
