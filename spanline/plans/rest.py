@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanline.functions.periods import ALWAYS_KNOWN, add_hours, seconds_between
+from spanline.functions.periods import ALWAYS_KNOWN, add_hours, day_number, seconds_between
 from spanline.operators.intervals import assign_islands, coalesce_periods, drop_contained
 from spanline.plans.rules import Rules
 
@@ -28,29 +28,54 @@ def rest_pieces(status_periods: DataFrame, blank_days: DataFrame, full_schedule:
 
 
 def linked_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
-    """Chain rest pieces in begin order, in linear time.
+    """Chain rest pieces in begin order, in linear time and split by day.
 
     A piece recorded at or after its own begin was not known in advance and is left
-    out. Walking a pilot's remaining pieces by begin, a piece continues the current
-    chain when it overlaps or touches the chain so far and it and its predecessor were
-    each recorded before the other began; otherwise it starts a new chain. A chain is
-    one rest from its first begin to its latest end, tagged with its latest creation
-    time. One window pass per pilot (a sort, never a pairing of pieces), then the same
-    reduction as the pairwise method: latest time per period, contained periods
-    dropped, merged per creation time.
+    out. Walking a pilot's remaining pieces by (begin, end, creation), a piece
+    continues the current chain when it overlaps or touches everything before it and
+    it and its predecessor were each recorded before the other began; otherwise it
+    starts a new chain. A chain is one rest from its first begin to its latest end,
+    tagged with its latest creation time, followed by the same reduction as the
+    pairwise method (latest time per period, contained periods dropped, merged per
+    creation time).
+
+    The walk is a segmented scan: running values are computed per (pilot, day
+    bucket), and what a bucket needs from earlier days - the latest end, the last
+    piece and the head of the open chain - comes from a per-(pilot, day) summary,
+    which is the only thing windowed per pilot. A pilot with a huge share of the rows
+    is therefore spread over its days.
     """
-    known = pieces.where(F.col("crtn_gdttm") < F.col("begin_ts"))
-    w = Window.partitionBy("empl_id").orderBy("begin_ts", "end_ts", "crtn_gdttm")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    linked = ((F.col("begin_ts") <= F.max("end_ts").over(before))
-              & (F.col("crtn_gdttm") < F.lag("begin_ts").over(w))
-              & (F.lag("crtn_gdttm").over(w) < F.col("begin_ts")))
-    flagged = known.withColumn("_new", F.when(F.coalesce(linked, F.lit(False)), 0).otherwise(1))
-    chains = (flagged.withColumn("_chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("empl_id", "_chain")
-              .agg(F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"),
-                   F.max("crtn_gdttm").alias("crtn_gdttm")))
-    return _reduce_chains(chains.drop("_chain"), rules)
+    bucket = (F.floor(day_number("begin_ts") / F.lit(rules.split_days)) if rules.split_days
+              else F.lit(0)).alias("_bkt")
+    rows = pieces.where(F.col("crtn_gdttm") < F.col("begin_ts")).select(
+        "empl_id", "crtn_gdttm", "begin_ts", "end_ts", bucket)
+    piece = F.struct("begin_ts", "end_ts", "crtn_gdttm")
+    local = Window.partitionBy("empl_id", "_bkt").orderBy("begin_ts", "end_ts", "crtn_gdttm")
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    days = Window.partitionBy("empl_id").orderBy("_bkt")
+    earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
+
+    rows = rows.select("*", F.max("end_ts").over(before).alias("_loc_end"),
+                       F.lag(piece).over(local).alias("_loc_prev"))
+    summary = (rows.groupBy("empl_id", "_bkt").agg(F.max("end_ts").alias("_day_end"), F.max(piece).alias("_day_last"))
+               .select("empl_id", "_bkt", F.max("_day_end").over(earlier_days).alias("_carry_end"),
+                       F.lag("_day_last").over(days).alias("_carry_prev")))
+    rows = rows.join(summary, ["empl_id", "_bkt"])
+    prev_end = F.greatest("_loc_end", "_carry_end")
+    prev = F.coalesce("_loc_prev", "_carry_prev")
+    linked = ((F.col("begin_ts") <= prev_end) & (F.col("crtn_gdttm") < prev["begin_ts"])
+              & (prev["crtn_gdttm"] < F.col("begin_ts")))
+    rows = rows.select("empl_id", "_bkt", "crtn_gdttm", "begin_ts", "end_ts",
+                       (~F.coalesce(linked, F.lit(False))).alias("_new"))
+    head_here = F.when(F.col("_new"), piece)
+    rows = rows.select("*", F.max(head_here).over(upto).alias("_loc_head"))
+    heads = (rows.groupBy("empl_id", "_bkt").agg(F.max(head_here).alias("_day_head"))
+             .select("empl_id", "_bkt", F.max("_day_head").over(earlier_days).alias("_carry_head")))
+    rows = rows.join(heads, ["empl_id", "_bkt"]).withColumn("_head", F.coalesce("_loc_head", "_carry_head"))
+    chains = rows.groupBy("empl_id", "_head").agg(
+        F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
+    return _reduce_chains(chains.drop("_head"), rules)
 
 
 def _reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
