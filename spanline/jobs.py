@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanline.functions.profile import parse_profile
 from spanline.functions.profile import profile_label as label_text
 from spanline.operators.temporal import snapshot
-from spanline.plans import analysis, checks, orders, rest, timelines
+from spanline.plans import analysis, checks, orders, timelines
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
 from spanline.plans import current_state, publishing
@@ -445,8 +445,7 @@ def rest_30_168_audit(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT
                       first_day: dt.date = dt.date(2026, 4, 1), last_day: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
     """Every scheduled pilot's days in a range checked against the 30-in-168 rest rule."""
     run = daily(spark, base_dir, rules)
-    pieces = rest.rest_pieces(run.status_periods, run.blank_days, run.full_schedule, rules)
-    return analysis.rest_30_168_audit(pieces, run.full_schedule, first_day, last_day, rules.rest_min_seconds,
+    return analysis.rest_30_168_audit(run.rest_pieces, run.full_schedule, first_day, last_day, rules.rest_min_seconds,
                                       split_days=rules.split_days)
 
 

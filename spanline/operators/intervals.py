@@ -4,10 +4,11 @@ Spark has no period type, so every operator is a composition of windows, joins a
 aggregates. Two ideas keep them safe on skewed keys (one pilot may hold a large
 share of all rows):
 
-* **Time-bucket pre-merge.** Coalescing is associative: merging each key's periods
-  per day bucket first, then merging the per-bucket islands per key, gives the same
-  result as one pass. The first pass spreads a hot key over as many tasks as it has
-  days; the second pass sees at most a few islands per day.
+* **Segmented scans.** The running values these operators need (the latest end of
+  all earlier periods, the start of the current island) are computed per (key, day
+  bucket), and each bucket receives what it needs from the key's earlier days
+  through a small per-(key, bucket) summary. Only that summary is windowed per key,
+  so a hot key is sorted day by day in many tasks, whatever its periods look like.
 * **Bucketed range joins.** Overlap and containment joins add a time bucket to the
   equi-join key. Each period is replicated into the buckets it touches, and a pair
   is emitted only in the bucket holding the later begin, so it appears exactly once.
@@ -26,35 +27,82 @@ DEFAULT_SPLIT_DAYS = 1   # width of the pre-merge bucket
 DEFAULT_JOIN_DAYS = 1    # width of the range-join bucket
 
 _BKT = "_bkt"
-_START = "_start"
-_ISLAND = "_island"
 
 
 def _bucket(c: str | Column, days: int) -> Column:
     return F.floor(day_number(c) / F.lit(days))
 
 
-def _ordered(keys: Sequence[str], begin: str, end: str) -> Window:
-    return Window.partitionBy(*keys).orderBy(F.col(begin), F.col(end))
+def _with_bucket(df: DataFrame, begin: str, split_days: int | None) -> DataFrame:
+    return df.withColumn(_BKT, _bucket(begin, split_days) if split_days else F.lit(0).cast("long"))
 
 
-def _prev_end(keys: Sequence[str], begin: str, end: str) -> Column:
-    """Latest end among all rows ordered before this one (not only the previous row,
-    which would be wrong for nested periods)."""
-    w = _ordered(keys, begin, end).rowsBetween(Window.unboundedPreceding, -1)
-    return F.max(end).over(w)
+_KEY = "_key"
 
 
-def _merge_pass(df: DataFrame, keys: Sequence[str], begin: str, end: str) -> DataFrame:
-    """One window pass: island flags, a running island number, then min/max per island.
-    The aggregate reuses the window's partitioning on ``keys`` (no extra shuffle)."""
-    prev_end = _prev_end(keys, begin, end)
-    flagged = df.withColumn(_START, F.when(prev_end.isNull() | (F.col(begin) > prev_end), 1).otherwise(0))
-    w = _ordered(keys, begin, end).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.withColumn(_ISLAND, F.sum(_START).over(w))
-    return (numbered.groupBy(*keys, _ISLAND)
-            .agg(F.min(begin).alias(begin), F.max(end).alias(end))
-            .drop(_ISLAND))
+def _packed(df: DataFrame, keys: Sequence[str], begin: str, end: str) -> DataFrame:
+    """One struct column for the keys: struct equality treats null fields as equal, so
+    null keys group together, and windows, summaries and the join back to them all
+    partition on the same (key, bucket) columns - the rows are shuffled once."""
+    return df.select(F.struct(*keys).alias(_KEY), begin, end)
+
+
+def _join_carry(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach per-(key, bucket) carried values; the summary has one row per key and
+    day bucket, so it is small next to the rows."""
+    return rows.join(summary, [_KEY, _BKT], "left")
+
+
+def _prev_end(rows: DataFrame, begin: str, end: str, order: Sequence[Column],
+              split_days: int | None) -> DataFrame:
+    """Add ``_prev``: the latest end among all rows of the key ordered before the row
+    (not only the previous row, which is wrong for nested periods).
+
+    Segmented scan: a running maximum per (key, day bucket) plus the maximum carried
+    from the key's earlier buckets, taken from a per-(key, bucket) summary. Rows are
+    sorted per bucket only, so a key with a huge share of the rows is spread over
+    its days; the order must begin with ``begin``, which the bucket follows.
+    """
+    rows = _with_bucket(rows, begin, split_days)
+    local = Window.partitionBy(_KEY, _BKT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_loc_prev", F.max(end).over(local))
+    earlier = Window.partitionBy(_KEY).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (rows.groupBy(_KEY, _BKT).agg(F.max(end).alias("_day_end"))
+               .select(_KEY, _BKT, F.max("_day_end").over(earlier).alias("_carry_end")))
+    rows = _join_carry(rows, summary)
+    return rows.withColumn("_prev", F.greatest("_loc_prev", "_carry_end")).drop("_loc_prev", "_carry_end")
+
+
+def _island_heads(rows: DataFrame, begin: str, end: str, split_days: int | None) -> DataFrame:
+    """Add ``_head``: the begin of the merged island (overlapping or touching periods)
+    each row belongs to, as the latest island start at or before the row.
+
+    One segmented scan: per (key, bucket) the running latest end and the local island
+    starts; one summary per (key, bucket) carries the latest end of earlier buckets
+    and the latest true island start of earlier buckets. A bucket's last local start
+    is a true start exactly when it lies beyond the carried end (starts rise with
+    begin), so both carries come from the same summary and a single join.
+    """
+    order = [F.col(begin), F.col(end)]
+    rows = _with_bucket(rows, begin, split_days)
+    local = Window.partitionBy(_KEY, _BKT).orderBy(*order)
+    rows = rows.withColumn("_loc_prev", F.max(end).over(local.rowsBetween(Window.unboundedPreceding, -1)))
+    local_start = F.when(F.col("_loc_prev").isNull() | (F.col(begin) > F.col("_loc_prev")), F.col(begin))
+    earlier = Window.partitionBy(_KEY).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (rows.groupBy(_KEY, _BKT)
+               .agg(F.max(end).alias("_day_end"), F.max(local_start).alias("_day_start"))
+               .withColumn("_carry_end", F.max("_day_end").over(earlier)))
+    true_start = F.when(F.col("_carry_end").isNull() | (F.col("_day_start") > F.col("_carry_end")),
+                        F.col("_day_start"))
+    summary = (summary.withColumn("_true_start", true_start)
+               .withColumn("_carry_head", F.max("_true_start").over(earlier))
+               .select(_KEY, _BKT, "_carry_end", "_carry_head"))
+    rows = _join_carry(rows, summary)
+    prev = F.greatest("_loc_prev", "_carry_end")
+    rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col(begin) > prev), F.col(begin)))
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_head", F.coalesce(F.max("_start").over(upto), F.col("_carry_head")))
+            .drop("_loc_prev", "_start", "_carry_end", "_carry_head"))
 
 
 def coalesce_periods(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts",
@@ -62,62 +110,56 @@ def coalesce_periods(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts"
     """Merge periods that overlap or touch and agree on ``keys`` (nulls equal).
 
     Returns ``keys + [begin, end]``. Empty and null periods are dropped on entry.
+    Each row is tagged with its island's begin by a segmented scan; the islands are
+    then one aggregate (partial aggregation first, so a long island is no hot spot).
     """
     keys = list(keys)
-    base = df.select(*keys, begin, end).where(F.col(begin) < F.col(end))
-    if split_days:
-        pre = _merge_pass(base.withColumn(_BKT, _bucket(begin, split_days)), keys + [_BKT], begin, end)
-        base = pre.drop(_BKT)
-    return _merge_pass(base, keys, begin, end).select(*keys, begin, end)
+    base = _packed(df.where(F.col(begin) < F.col(end)), keys, begin, end)
+    tagged = _island_heads(base, begin, end, split_days)
+    return (tagged.groupBy(_KEY, "_head")
+            .agg(F.min(begin).alias(begin), F.max(end).alias(end))
+            .select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], begin, end))
 
 
 def period_gaps(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts", end: str = "end_ts",
                 split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
     """Time between consecutive merged periods per key; nothing before the first
-    period or after the last. Returns ``keys + [begin, end]`` of the gaps."""
+    period or after the last. A gap ends at a row that begins after every earlier
+    end, and starts at that earlier end. Returns ``keys + [begin, end]`` of the gaps."""
     keys = list(keys)
-    base = df.select(*keys, begin, end).where(F.col(begin) < F.col(end))
-    if split_days:
-        pre = _merge_pass(base.withColumn(_BKT, _bucket(begin, split_days)), keys + [_BKT], begin, end)
-        base = pre.drop(_BKT)
-    prev_end = _prev_end(keys, begin, end)
-    return (base.withColumn("_prev", prev_end)
-            .where(F.col("_prev").isNotNull() & (F.col(begin) > F.col("_prev")))
-            .select(*keys, F.col("_prev").alias(begin), F.col(begin).alias(end)))
+    base = _packed(df.where(F.col(begin) < F.col(end)), keys, begin, end)
+    rows = _prev_end(base, begin, end, [F.col(begin), F.col(end)], split_days)
+    return (rows.where(F.col("_prev").isNotNull() & (F.col(begin) > F.col("_prev")))
+            .select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys],
+                    F.col("_prev").alias(begin), F.col(begin).alias(end)))
 
 
 def assign_islands(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts",
-                   end: str = "end_ts", island_col: str = "island_begin") -> DataFrame:
+                   end: str = "end_ts", island_col: str = "island_begin",
+                   split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
     """Tag every row with the begin of the merged island (over ``keys``) it falls in."""
-    keys = list(keys)
-    prev_end = _prev_end(keys, begin, end)
-    flagged = df.withColumn(_START, prev_end.isNull() | (F.col(begin) > prev_end))
-    w = _ordered(keys, begin, end).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (flagged.withColumn(island_col, F.max(F.when(F.col(_START), F.col(begin))).over(w))
-            .drop(_START))
-
-
-def _drop_contained_pass(df: DataFrame, keys: Sequence[str], begin: str, end: str) -> DataFrame:
-    w = (Window.partitionBy(*keys).orderBy(F.col(begin), F.col(end).desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.max(end).over(w)
-    return df.withColumn("_reach", reach).where(
-        F.col("_reach").isNull() | (F.col(end) > F.col("_reach"))).drop("_reach")
+    others = [c for c in df.columns if c not in (begin, end)]
+    rows = df.select(F.struct(*keys).alias(_KEY), F.struct(*others).alias("_row"), begin, end)
+    tagged = _island_heads(rows, begin, end, split_days)
+    return tagged.select("_row.*", begin, end, F.col("_head").alias(island_col))
 
 
 def drop_contained(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts", end: str = "end_ts",
-                   split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
+                   split_days: int | None = DEFAULT_SPLIT_DAYS, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct periods per key that no other, different period of the key contains.
 
     Sorted by begin ascending and end descending, a period survives when its end
-    exceeds every earlier end; this replaces the quadratic anti self-join.
+    exceeds every earlier end; this replaces the quadratic anti self-join, and the
+    running maximum is a segmented scan split by day. ``carry`` names extra columns
+    to keep; the input must then already hold one row per (keys, begin, end).
     """
-    keys = list(keys)
-    base = df.select(*keys, begin, end).distinct()
-    if split_days:
-        base = _drop_contained_pass(base.withColumn(_BKT, _bucket(begin, split_days)),
-                                    keys + [_BKT], begin, end).drop(_BKT)
-    return _drop_contained_pass(base, keys, begin, end)
+    keys, carry = list(keys), list(carry)
+    base = df.select(F.struct(*keys).alias(_KEY), begin, end, *carry)
+    if not carry:
+        base = base.distinct()
+    rows = _prev_end(base, begin, end, [F.col(begin), F.col(end).desc()], split_days)
+    return (rows.where(F.col("_prev").isNull() | (F.col(end) > F.col("_prev")))
+            .select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], begin, end, *carry))
 
 
 def _bucket_span(begin: str, end: str, days: int) -> Column:

@@ -1,10 +1,12 @@
 """Wiring of the daily stages for one run date.
 
-Each stage is built lazily once and shared. With ``materialize=True`` the stages read
-by several later stages are written once as Parquet tables in a new folder below the
-shared checkpoint root and read back: that cuts their lineage (a lost executor does
-not force a recomputation from the raw tables), computes each stage exactly once, and
-gives the planner real sizes for its join choices downstream.
+Each stage is built lazily once and shared. With ``materialize=True`` (the default)
+each stage that later stages read is written once as a Parquet table in a new folder
+below the shared checkpoint root and read back. That cuts its lineage (a lost
+executor does not force a recomputation from the raw tables), computes it exactly
+once, gives the planner real sizes for its join choices downstream, and keeps every
+plan small: the interval operators read their input in more than one branch, so
+without these cuts the plans of later stages would grow with every stage before.
 """
 
 from __future__ import annotations
@@ -38,15 +40,20 @@ class DailyRun:
         return self.spark.read.schema(df.schema).parquet(path)
 
     @functools.cached_property
-    def status_periods(self) -> DataFrame:
+    def status_rows(self) -> DataFrame:
         t = self.t
-        return self._keep(statuses.status_periods(t.crew_status, t.status_code, t.pilot_category,
-                                                  t.bid_period, self.rules), "status_periods")
+        return self._keep(statuses.status_rows(t.crew_status, t.status_code, t.pilot_category,
+                                               t.bid_period, self.rules), "status_rows")
+
+    @functools.cached_property
+    def status_periods(self) -> DataFrame:
+        return self._keep(statuses.merge_status_rows(self.status_rows, self.rules), "status_periods")
 
     @functools.cached_property
     def duty_periods(self) -> DataFrame:
         t = self.t
-        return trips.duty_periods(t.trip, t.trip_duty, t.trip_leg, t.pilot_category, t.bid_period, self.rules)
+        return self._keep(trips.duty_periods(t.trip, t.trip_duty, t.trip_leg, t.pilot_category, t.bid_period,
+                                             self.rules), "duty_periods")
 
     @functools.cached_property
     def full_schedule(self) -> DataFrame:
@@ -60,11 +67,21 @@ class DailyRun:
 
     @functools.cached_property
     def blank_days(self) -> DataFrame:
-        return schedule.blank_days(self.full_schedule, self.rules)
+        return self._keep(schedule.blank_days(self.full_schedule, self.rules), "blank_days")
+
+    @functools.cached_property
+    def rest_pieces(self) -> DataFrame:
+        return self._keep(rest.rest_pieces(self.status_periods, self.blank_days, self.full_schedule, self.rules),
+                          "rest_pieces")
+
+    @functools.cached_property
+    def rest_chains(self) -> DataFrame:
+        return self._keep(rest.chain_pieces(self.rest_pieces, self.rules), "rest_chains")
 
     @functools.cached_property
     def prospective_rest(self) -> DataFrame:
-        return rest.prospective_rest(self.status_periods, self.blank_days, self.full_schedule, self.rules)
+        return self._keep(rest.with_cover(rest.reduce_chains(self.rest_chains, self.rules), self.rules),
+                          "prospective_rest")
 
     @functools.cached_property
     def reserve_availability(self) -> DataFrame:

@@ -35,9 +35,7 @@ def linked_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
     continues the current chain when it overlaps or touches everything before it and
     it and its predecessor were each recorded before the other began; otherwise it
     starts a new chain. A chain is one rest from its first begin to its latest end,
-    tagged with its latest creation time, followed by the same reduction as the
-    pairwise method (latest time per period, contained periods dropped, merged per
-    creation time).
+    tagged with its latest creation time; :func:`reduce_chains` finishes the job.
 
     The walk is a segmented scan: running values are computed per (pilot, day
     bucket), and what a bucket needs from earlier days - the latest end, the last
@@ -75,13 +73,14 @@ def linked_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
     rows = rows.join(heads, ["empl_id", "_bkt"]).withColumn("_head", F.coalesce("_loc_head", "_carry_head"))
     chains = rows.groupBy("empl_id", "_head").agg(
         F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
-    return _reduce_chains(chains.drop("_head"), rules)
+    return chains.drop("_head")
 
 
-def _reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
+def reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
+    """Latest creation time per chained period, periods inside another dropped, then
+    merged per pilot and creation time."""
     per_period = chained.groupBy("empl_id", "begin_ts", "end_ts").agg(F.max("crtn_gdttm").alias("crtn_gdttm"))
-    maximal = drop_contained(per_period, ["empl_id"], split_days=rules.split_days)
-    kept = per_period.join(maximal, ["empl_id", "begin_ts", "end_ts"], "left_semi")
+    kept = drop_contained(per_period, ["empl_id"], split_days=rules.split_days, carry=["crtn_gdttm"])
     return coalesce_periods(kept, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
 
 
@@ -89,7 +88,7 @@ def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
     """Exact pairwise chaining (small data and validation; quadratic within a block).
 
     Join adjoining rest pieces into one rest only where each piece was recorded
-    before the other began.
+    before the other began (:func:`reduce_chains` finishes the job).
 
     Pieces are grouped into blocks (merged islands per pilot); each piece lies in
     exactly one block, so the block id replaces both containment joins and the
@@ -110,19 +109,25 @@ def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
     latest = F.max("y_crtn").over(Window.partitionBy("empl_id", "x_begin", "x_end"))
     tagged = pairs.select("empl_id", latest.alias("crtn_gdttm"), F.col("y_begin").alias("begin_ts"),
                           F.col("y_end").alias("end_ts"))
-    chained = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
-    return _reduce_chains(chained, rules)
+    return coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
 
 
 def prospective_rest(status_periods: DataFrame, blank_days: DataFrame, full_schedule: DataFrame,
                      rules: Rules) -> DataFrame:
     """Rest known in advance per pilot, its hours, and the window over which a rest of
     30 h or more satisfies the 30-in-168 rule: ``[begin + 30 h, end + 138 h)``."""
-    pieces = rest_pieces(status_periods, blank_days, full_schedule, rules)
+    return rest_from_pieces(rest_pieces(status_periods, blank_days, full_schedule, rules), rules)
+
+
+def chain_pieces(pieces: DataFrame, rules: Rules) -> DataFrame:
+    """Chains of rest pieces by the configured method, before their reduction."""
     if rules.rest_chaining == "pairwise":
-        chains = known_rest_chains(pieces, rules)
-    else:
-        chains = linked_rest_chains(pieces, rules)
+        return known_rest_chains(pieces, rules)
+    return linked_rest_chains(pieces, rules)
+
+
+def with_cover(chains: DataFrame, rules: Rules) -> DataFrame:
+    """Hours of each rest and the cover window of rests of 30 h or more."""
     secs = seconds_between("begin_ts", "end_ts")
     long_enough = secs >= rules.rest_min_seconds
     return chains.select(
@@ -130,3 +135,8 @@ def prospective_rest(status_periods: DataFrame, blank_days: DataFrame, full_sche
         (secs / F.lit(3600.0)).alias("rest_hours"),
         F.when(long_enough, add_hours("begin_ts", rules.cover_begin_hours)).alias("cover_begin_ts"),
         F.when(long_enough, add_hours("end_ts", rules.cover_end_hours)).alias("cover_end_ts"))
+
+
+def rest_from_pieces(pieces: DataFrame, rules: Rules) -> DataFrame:
+    """Chain rest pieces, reduce the chains, and add hours and the cover window."""
+    return with_cover(reduce_chains(chain_pieces(pieces, rules), rules), rules)

@@ -84,10 +84,10 @@ STATUS_PERIOD_KEYS = ["base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "a
                       "crtn_gdttm", "rst_stt_ind"]
 
 
-def status_periods(crew_status: DataFrame, status_code: DataFrame, pilot_category: DataFrame,
-                   bid_period: DataFrame, rules: Rules) -> DataFrame:
-    """Active pilot statuses near the target day, with category and rest flag, merged
-    into maximal periods per (category, bid code, pilot, code, creation time, flag)."""
+def status_rows(crew_status: DataFrame, status_code: DataFrame, pilot_category: DataFrame,
+                bid_period: DataFrame, rules: Rules) -> DataFrame:
+    """Active pilot statuses near the target day with category and rest flag, one row
+    per status and first-ranked category, before merging."""
     t, d = rules.as_of, rules.target_day
     rows = active_pilot_rows(crew_status, t, rules.role).where(
         F.col("atvy_stt_beg_gdttm") < F.col("atvy_stt_end_gdttm"))
@@ -101,17 +101,29 @@ def status_periods(crew_status: DataFrame, status_code: DataFrame, pilot_categor
     bids = bid_periods_near(bid_period, d, rules.status_bid_pad_days, rules.role)
     rows = rows.join(F.broadcast(bids), (beg_day <= F.col("pad_end_dt")) & (end_day >= F.col("pad_strt_dt")),
                      "left_semi")
-    periods = rows.select(
+    return rows.select(
         "base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
         to_second("crtn_gdttm").alias("crtn_gdttm"),
         is_rest_code("atvy_stt_cd").alias("rst_stt_ind"),
         to_second("atvy_stt_beg_gdttm").alias("begin_ts"),
         end_exclusive(to_second("atvy_stt_end_gdttm")).alias("end_ts"))
-    merged = coalesce_periods(periods, STATUS_PERIOD_KEYS, split_days=rules.split_days)
+
+
+def merge_status_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Merge status rows into maximal periods per (category, bid code, pilot, code,
+    creation time, rest flag)."""
+    merged = coalesce_periods(rows, STATUS_PERIOD_KEYS, split_days=rules.split_days)
     return merged.select("base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
                          "crtn_gdttm", "begin_ts", "end_ts", "rst_stt_ind")
 
 
+def status_periods(crew_status: DataFrame, status_code: DataFrame, pilot_category: DataFrame,
+                   bid_period: DataFrame, rules: Rules) -> DataFrame:
+    """Active pilot statuses near the target day, with category and rest flag, merged
+    into maximal periods per (category, bid code, pilot, code, creation time, flag)."""
+    return merge_status_rows(status_rows(crew_status, status_code, pilot_category, bid_period, rules), rules)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the default instant
 # T = 2026-04-15 15:00:00 and day D = 2026-04-16; tests compare the jobs with it.
 AS_OF_SQL = "TIMESTAMP '2026-04-15 15:00:00'"

@@ -34,7 +34,11 @@ def pieces(spark, rows):
 
 @pytest.mark.parametrize("method", ["linked", "pairwise"])
 def test_rest_chains(spark, method):
-    chain = rest.linked_rest_chains if method == "linked" else rest.known_rest_chains
+    method_fn = rest.linked_rest_chains if method == "linked" else rest.known_rest_chains
+
+    def chain(pieces_df, rules):
+        return rest.reduce_chains(method_fn(pieces_df, rules), rules)
+
     joined = chain(pieces(spark, [(95, 100, 120), (99, 120, 140)]), RULES).collect()
     assert [(r.begin_ts, r.end_ts) for r in joined] == [(h(100), h(140))]
     apart = chain(pieces(spark, [(95, 100, 120), (110, 120, 140)]), RULES).orderBy("begin_ts").collect()
