@@ -1,8 +1,9 @@
 """Wiring of the daily stages for one run date.
 
 Each stage is built lazily once and shared. With ``materialize=True`` (the default)
-each stage that later stages read is written once as a Parquet table in a new folder
-below the shared checkpoint root and read back. That cuts its lineage (a lost
+each stage that several later stages read, or that a segmented interval operator
+reads, is written once as a Parquet table in a new folder below the shared
+checkpoint root and read back. That cuts its lineage (a lost
 executor does not force a recomputation from the raw tables), computes it exactly
 once, gives the planner real sizes for its join choices downstream, and keeps every
 plan small: the interval operators read their input in more than one branch, so
@@ -42,8 +43,7 @@ class DailyRun:
     @functools.cached_property
     def status_rows(self) -> DataFrame:
         t = self.t
-        return self._keep(statuses.status_rows(t.crew_status, t.status_code, t.pilot_category,
-                                               t.bid_period, self.rules), "status_rows")
+        return statuses.status_rows(t.crew_status, t.status_code, t.pilot_category, t.bid_period, self.rules)
 
     @functools.cached_property
     def status_periods(self) -> DataFrame:
@@ -67,7 +67,7 @@ class DailyRun:
 
     @functools.cached_property
     def blank_days(self) -> DataFrame:
-        return self._keep(schedule.blank_days(self.full_schedule, self.rules), "blank_days")
+        return schedule.blank_days(self.full_schedule, self.rules)
 
     @functools.cached_property
     def rest_pieces(self) -> DataFrame:
