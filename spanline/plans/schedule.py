@@ -10,7 +10,8 @@ from spanline.functions.periods import ALWAYS_KNOWN, add_hours, add_minutes, sec
 from spanline.operators.intervals import coalesce_periods, period_gaps
 from spanline.operators.temporal import snapshot
 from spanline.plans.rules import Rules
-from spanline.plans.trips import DEAD_FOR_LAYOVER, LAYOVER_CODE, ROTATION_CODE
+from spanline.plans.statuses import STATUS_PERIODS_SQL, islands_sql
+from spanline.plans.trips import DEAD_FOR_LAYOVER, DUTY_PERIODS_SQL, LAYOVER_CODE, ROTATION_CODE
 
 SCHEDULE_COLUMNS = ["base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
                     "rotn_prng_nb", "rotn_beg_dt", "begin_ts", "end_ts", "rst_stt_ind"]
@@ -88,3 +89,60 @@ def blank_days(full_schedule: DataFrame, rules: Rules) -> DataFrame:
     return gaps.select("empl_id", F.lit(BLANK_CODE).alias("atvy_stt_cd"),
                        F.lit(ALWAYS_KNOWN).cast("timestamp_ntz").alias("crtn_gdttm"),
                        "begin_ts", "end_ts")
+
+
+# Reference SQL (DuckDB) for the default run date 2026-04-15 (T = 15:00 UTC, horizon 2026-04-16 09:00).
+_STATUS_MERGE_KEYS = "base, fleet, seat, crew_bid_perd_cd, empl_id, atvy_stt_cd, rst_stt_ind"
+
+FULL_SCHEDULE_SQL = f"""
+WITH sp AS ({STATUS_PERIODS_SQL}), dp AS ({DUTY_PERIODS_SQL}),
+st_rows AS (SELECT {_STATUS_MERGE_KEYS}, begin_ts, end_ts FROM sp),
+{islands_sql(_STATUS_MERGE_KEYS, "st_rows")},
+tu AS (SELECT DISTINCT base, fleet, seat, crew_bid_perd_cd, empl_id, rotn_prng_nb, rotn_beg_dt FROM dp),
+tr AS (SELECT * FROM trip WHERE valid_from <= TIMESTAMP '2026-04-15 15:00:00'
+         AND (valid_to IS NULL OR TIMESTAMP '2026-04-15 15:00:00' < valid_to)
+         AND upper(trim(rotn_actn_cd)) NOT IN ('DELETE', 'NOOP')),
+du AS (SELECT * FROM trip_duty WHERE valid_from <= TIMESTAMP '2026-04-15 15:00:00'
+         AND (valid_to IS NULL OR TIMESTAMP '2026-04-15 15:00:00' < valid_to)
+         AND duty_perd_lyov_mnt_ct > 0 AND actl_duty_rls_gdttm IS NOT NULL)
+SELECT base, fleet, seat, crew_bid_perd_cd, empl_id, atvy_stt_cd, CAST(NULL AS VARCHAR) AS rotn_prng_nb,
+  CAST(NULL AS DATE) AS rotn_beg_dt, begin_ts, end_ts, rst_stt_ind FROM merged
+UNION ALL
+SELECT base, fleet, seat, crew_bid_perd_cd, empl_id, 'xROTN', rotn_prng_nb, rotn_beg_dt, min(begin_ts), max(end_ts), 0
+FROM dp GROUP BY base, fleet, seat, crew_bid_perd_cd, empl_id, rotn_prng_nb, rotn_beg_dt
+UNION ALL
+SELECT tu.base, tu.fleet, tu.seat, tu.crew_bid_perd_cd, tu.empl_id, 'xROTN_LYVRRST', tu.rotn_prng_nb, tu.rotn_beg_dt,
+  date_trunc('second', du.actl_duty_rls_gdttm),
+  date_trunc('second', du.actl_duty_rls_gdttm) + du.duty_perd_lyov_mnt_ct * INTERVAL 1 MINUTE, 1
+FROM tu JOIN tr ON trim(tr.rotn_prng_nb) = tu.rotn_prng_nb AND tr.rotn_beg_dt = tu.rotn_beg_dt
+JOIN du ON du.empl_rotn_id = tr.empl_rotn_id
+WHERE EXISTS (SELECT 1 FROM trip_leg lg
+              WHERE lg.valid_from <= TIMESTAMP '2026-04-15 15:00:00'
+                AND (lg.valid_to IS NULL OR TIMESTAMP '2026-04-15 15:00:00' < lg.valid_to)
+                AND lg.empl_rotn_id = tr.empl_rotn_id AND lg.empl_id = tu.empl_id
+                AND upper(trim(lg.rotn_actn_cd)) NOT IN ('DELETE', 'NOOP'))
+"""
+
+PROTECTED_PERIODS_SQL = f"""
+WITH fs AS ({FULL_SCHEDULE_SQL})
+SELECT * FROM fs
+UNION ALL
+SELECT base, fleet, seat, crew_bid_perd_cd, empl_id, 'zPOST_' || atvy_stt_cd, rotn_prng_nb, rotn_beg_dt,
+  end_ts AS begin_ts,
+  greatest(end_ts + CASE WHEN rst_stt_ind = 1 AND epoch(end_ts) - epoch(begin_ts) >= 86399
+                          AND TIMESTAMP '2026-04-15 15:00:00' < end_ts - INTERVAL 12 HOUR
+                         THEN INTERVAL 10 HOUR ELSE INTERVAL 18 HOUR END,
+           TIMESTAMP '2026-04-16 09:00:00') AS end_ts,
+  0 AS rst_stt_ind
+FROM fs WHERE atvy_stt_cd <> 'LC'
+"""
+
+BLANK_DAYS_SQL = f"""
+WITH fs AS ({FULL_SCHEDULE_SQL}),
+items AS (SELECT empl_id, begin_ts, end_ts FROM fs WHERE atvy_stt_cd NOT LIKE 'z%'),
+{islands_sql("empl_id", "items")},
+g AS (SELECT empl_id, end_ts AS begin_ts, lead(begin_ts) OVER (PARTITION BY empl_id ORDER BY begin_ts) AS end_ts
+      FROM merged)
+SELECT empl_id, 'OFLN' AS atvy_stt_cd, TIMESTAMP '1900-01-01 00:00:00' AS crtn_gdttm, begin_ts, end_ts
+FROM g WHERE end_ts IS NOT NULL
+"""

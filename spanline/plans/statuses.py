@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanline.functions.codes import category_parts, is_rest_code, norm_code
+from spanline.functions.codes import REST_PATTERNS, category_parts, is_rest_code, norm_code
 from spanline.functions.periods import end_exclusive, to_second
 from spanline.operators.intervals import coalesce_periods
 from spanline.operators.temporal import keep_first_ranked, snapshot
@@ -168,3 +168,51 @@ CATEGORY_ON_DAY_CTE = f"""category_on_day AS (
 CATEGORY_ON_DAY_SQL = f"WITH {CATEGORY_ON_DAY_CTE} SELECT * FROM category_on_day"
 
 STATUS_SNAPSHOT_AS_OF_SQL = f"SELECT * FROM crew_status WHERE {valid_at_sql()}"
+
+
+def islands_sql(keys: str, source: str = "usable") -> str:
+    """CTEs ``o``, ``f`` and ``merged``: periods of ``source`` merged per ``keys`` by the
+    plain gaps-and-islands definition (NULL keys form one group in SQL windows)."""
+    return f"""o AS (
+  SELECT {keys}, begin_ts, end_ts,
+    max(end_ts) OVER (PARTITION BY {keys} ORDER BY begin_ts, end_ts
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM {source} WHERE begin_ts < end_ts
+), f AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR begin_ts > prev_end THEN 1 ELSE 0 END)
+    OVER (PARTITION BY {keys} ORDER BY begin_ts, end_ts ROWS UNBOUNDED PRECEDING) AS island
+  FROM o
+), merged AS (
+  SELECT {keys}, min(begin_ts) AS begin_ts, max(end_ts) AS end_ts FROM f GROUP BY {keys}, island
+)"""
+
+
+_REST_SQL = " OR ".join(f"s.code LIKE '{p}'" for p in REST_PATTERNS)
+_STATUS_KEYS_SQL = "base, fleet, seat, crew_bid_perd_cd, empl_id, atvy_stt_cd, crtn_gdttm, rst_stt_ind"
+
+STATUS_PERIODS_SQL = f"""
+WITH s AS (
+  SELECT s.*, upper(trim(c.atvy_stt_cd)) AS code
+  FROM crew_status s JOIN status_code c ON s.atvy_stt_id = c.atvy_stt_id
+  WHERE {valid_at_sql('s')} AND upper(trim(s.empl_role_cd)) = 'P' AND upper(trim(s.atvy_stt_atve_ind)) = 'Y'
+    AND s.atvy_stt_beg_gdttm < s.atvy_stt_end_gdttm
+), {CATEGORY_ON_DAY_CTE},
+bp AS (
+  SELECT crew_bid_perd_strt_dt - INTERVAL 30 DAY AS lo, crew_bid_perd_end_dt + INTERVAL 30 DAY AS hi
+  FROM bid_period WHERE empl_role_cd = 'P'
+    AND {TARGET_DAY_SQL} BETWEEN crew_bid_perd_strt_dt - INTERVAL 30 DAY AND crew_bid_perd_end_dt + INTERVAL 30 DAY
+), rows_ AS (
+  SELECT c.base, c.fleet, c.seat, s.crew_bid_perd_cd, s.empl_id, s.code AS atvy_stt_cd,
+    date_trunc('second', s.crtn_gdttm) AS crtn_gdttm,
+    CASE WHEN {_REST_SQL} THEN 1 ELSE 0 END AS rst_stt_ind,
+    date_trunc('second', s.atvy_stt_beg_gdttm) AS begin_ts,
+    date_trunc('second', s.atvy_stt_end_gdttm)
+      + CASE WHEN minute(s.atvy_stt_end_gdttm) = 59 THEN INTERVAL 1 MINUTE ELSE INTERVAL 0 MINUTE END AS end_ts
+  FROM s JOIN category_on_day c ON s.empl_id = c.empl_id
+    AND CAST(s.atvy_stt_beg_gdttm AS DATE) <= c.exp_dt AND CAST(s.atvy_stt_end_gdttm AS DATE) >= c.empl_plt_pstn_catg_eff_dt
+  WHERE EXISTS (SELECT 1 FROM bp WHERE CAST(s.atvy_stt_beg_gdttm AS DATE) <= bp.hi
+                                   AND CAST(s.atvy_stt_end_gdttm AS DATE) >= bp.lo)
+), {islands_sql(_STATUS_KEYS_SQL, "rows_")}
+SELECT base, fleet, seat, crew_bid_perd_cd, empl_id, atvy_stt_cd, crtn_gdttm, begin_ts, end_ts, rst_stt_ind
+FROM merged
+"""

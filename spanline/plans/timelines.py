@@ -13,7 +13,7 @@ from spanline.operators.intervals import (
     coalesce_periods, contain_join, drop_contained, overlap_join, overlapping_pair_counts, period_gaps,
 )
 from spanline.plans.statuses import (
-    CATEGORY_ON_DAY_CTE, CLEAN_STATUSES_CTE, TARGET_DAY_SQL, bid_periods_holding,
+    CATEGORY_ON_DAY_CTE, CLEAN_STATUSES_CTE, TARGET_DAY_SQL, bid_periods_holding, islands_sql,
 )
 
 def _one_hour():
@@ -122,28 +122,13 @@ def approx_status_duration_quantiles(usable: DataFrame, accuracy: int = 10000) -
 # a bucketed join, the SQL states the plain definition (self-joins, NOT EXISTS).
 # ---------------------------------------------------------------------------
 
-def _islands_sql(keys: str) -> str:
-    return f"""o AS (
-  SELECT {keys}, begin_ts, end_ts,
-    max(end_ts) OVER (PARTITION BY {keys} ORDER BY begin_ts, end_ts
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
-  FROM usable
-), f AS (
-  SELECT *, sum(CASE WHEN prev_end IS NULL OR begin_ts > prev_end THEN 1 ELSE 0 END)
-    OVER (PARTITION BY {keys} ORDER BY begin_ts, end_ts ROWS UNBOUNDED PRECEDING) AS island
-  FROM o
-), merged AS (
-  SELECT {keys}, min(begin_ts) AS begin_ts, max(end_ts) AS end_ts FROM f GROUP BY {keys}, island
-)"""
-
-
 STATUS_COALESCE_SQL = f"""
-WITH {CLEAN_STATUSES_CTE}, {_islands_sql("empl_id, atvy_stt_cd")}
+WITH {CLEAN_STATUSES_CTE}, {islands_sql("empl_id, atvy_stt_cd")}
 SELECT * FROM merged
 """
 
 STATUS_GAPS_SQL = f"""
-WITH {CLEAN_STATUSES_CTE}, {_islands_sql("empl_id")},
+WITH {CLEAN_STATUSES_CTE}, {islands_sql("empl_id")},
 g AS (SELECT empl_id, end_ts AS begin_ts, lead(begin_ts) OVER (PARTITION BY empl_id ORDER BY begin_ts) AS end_ts
       FROM merged)
 SELECT empl_id, begin_ts, end_ts, CAST(epoch(end_ts) - epoch(begin_ts) AS BIGINT) AS gap_seconds

@@ -11,7 +11,7 @@ from spanline.functions.codes import action_live
 from spanline.functions.periods import add_minutes, repair_overnight, to_second
 from spanline.operators.temporal import snapshot
 from spanline.plans.rules import Rules
-from spanline.plans.statuses import bid_periods_near, categories_on_day
+from spanline.plans.statuses import CATEGORY_ON_DAY_CTE, bid_periods_near, categories_on_day
 
 ROTATION_CODE = "xROTN"
 LAYOVER_CODE = "xROTN_LYVRRST"
@@ -106,3 +106,32 @@ SELECT p.empl_id, d.empl_rotn_id, d.empl_rotn_duty_sq_nb, date_trunc('second', d
   date_trunc('second', d.actl_duty_rls_gdttm) + d.duty_perd_lyov_mnt_ct * INTERVAL 1 MINUTE AS end_ts
 FROM d JOIN p ON d.empl_rotn_id = p.empl_rotn_id
 """
+
+DUTY_PERIODS_SQL = f"""
+WITH {CATEGORY_ON_DAY_CTE},
+t AS (SELECT * FROM trip WHERE {_VALID} AND upper(trim(rotn_actn_cd)) <> 'DELETE'),
+b AS (SELECT crew_bid_perd_cd FROM bid_period WHERE empl_role_cd = 'P'
+        AND DATE '2026-04-16' BETWEEN crew_bid_perd_strt_dt - INTERVAL 45 DAY AND crew_bid_perd_end_dt + INTERVAL 45 DAY),
+d AS (SELECT * FROM trip_duty WHERE {_VALID}),
+l AS (SELECT * FROM trip_leg WHERE {_VALID} AND upper(trim(rotn_actn_cd)) <> 'DELETE' AND empl_id IS NOT NULL),
+j AS (
+  SELECT c.base, c.fleet, c.seat, t.crew_bid_perd_cd, l.empl_id, t.rotn_prng_nb, t.rotn_beg_dt, t.empl_rotn_id,
+    d.empl_rotn_duty_sq_nb, l.rotn_flt_leg_sq_nb, l.flt_leg_id, l.flt_leg_hst_id, l.grnd_leg_id, l.grnd_misc_leg_id,
+    d.sch_duty_rpt_gdttm, d.actl_duty_rls_gdttm
+  FROM t JOIN d ON t.empl_rotn_id = d.empl_rotn_id
+  JOIN l ON l.empl_rotn_id = d.empl_rotn_id AND l.empl_rotn_duty_sq_nb = d.empl_rotn_duty_sq_nb
+  JOIN category_on_day c ON l.empl_id = c.empl_id AND CAST(d.sch_duty_rpt_ldttm AS DATE) <= c.exp_dt
+    AND CAST(d.sch_duty_rls_ldttm AS DATE) >= c.empl_plt_pstn_catg_eff_dt
+  WHERE t.crew_bid_perd_cd IN (SELECT crew_bid_perd_cd FROM b)
+), w AS (
+  SELECT *, min(date_trunc('second', sch_duty_rpt_gdttm)) OVER p AS bg,
+    max(date_trunc('second', actl_duty_rls_gdttm) + INTERVAL 1 MINUTE) OVER p AS en0
+  FROM j WINDOW p AS (PARTITION BY empl_rotn_id, empl_id, crew_bid_perd_cd, rotn_prng_nb, rotn_beg_dt,
+                      empl_rotn_duty_sq_nb)
+), x AS (SELECT *, CASE WHEN bg > en0 THEN en0 + INTERVAL 1 DAY ELSE en0 END AS en FROM w)
+SELECT base, fleet, seat, crew_bid_perd_cd, empl_id, 'xROTN' AS atvy_stt_cd, trim(rotn_prng_nb) AS rotn_prng_nb,
+  rotn_beg_dt, empl_rotn_duty_sq_nb, rotn_flt_leg_sq_nb, coalesce(flt_leg_id, -1) AS flt_leg_id,
+  coalesce(flt_leg_hst_id, -1) AS flt_leg_hst_id, coalesce(grnd_leg_id, -1) AS grnd_leg_id,
+  coalesce(grnd_misc_leg_id, -1) AS grnd_misc_leg_id, bg AS begin_ts, en AS end_ts
+FROM x WHERE en IS NOT NULL AND bg < en
+"""
