@@ -17,20 +17,34 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from spanline.plans import availability as avail_mod
-from spanline.plans import demand, rest, schedule, statuses, trips
+from spanline.plans import checks, demand, rest, schedule, statuses, trips
 from spanline.plans.rules import Rules
 from spanline.session import scratch_dir
 from spanline.sources.tables import CrewTables
 
 
 class DailyRun:
-    def __init__(self, spark: SparkSession, tables: CrewTables, rules: Rules, materialize: bool = True):
+    def __init__(self, spark: SparkSession, tables: CrewTables, rules: Rules, materialize: bool = True,
+                 quarantine_path: str | None = None):
         self.spark = spark
         self.t = tables
         self.rules = rules
         self.materialize = materialize
+        self.quarantine_path = quarantine_path
         self._folder: str | None = None
 
+    @functools.cached_property
+    def clean_statuses(self) -> DataFrame:
+        """Status rows for the interval stages. With a quarantine path, the rows no stage
+        can use are first written there with their reason, and the stages read one copy
+        of each remaining distinct row (merging makes repeats irrelevant to them)."""
+        t = self.t
+        if self.quarantine_path is None:
+            return t.crew_status
+        bad = checks.status_quarantine(t.crew_status, t.status_code, self.rules.as_of)
+        bad.write.mode("overwrite").parquet(self.quarantine_path)
+        return checks.clean_status_rows(t.crew_status, t.status_code)
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.materialize:
             return df
@@ -43,7 +57,7 @@ class DailyRun:
     @functools.cached_property
     def status_rows(self) -> DataFrame:
         t = self.t
-        return statuses.status_rows(t.crew_status, t.status_code, t.pilot_category, t.bid_period, self.rules)
+        return statuses.status_rows(self.clean_statuses, t.status_code, t.pilot_category, t.bid_period, self.rules)
 
     @functools.cached_property
     def status_periods(self) -> DataFrame:

@@ -128,8 +128,10 @@ def publish_day(spark: SparkSession, run: DailyRun, out_dir: str) -> dict[str, D
 
 
 def run_daily(spark: SparkSession, base_dir: str, out_dir: str, rules: Rules) -> dict[str, DataFrame]:
-    """The daily entry point for one run date."""
-    run = DailyRun(spark, CrewTables(spark, base_dir), rules, materialize=True)
+    """The daily entry point for one run date: quarantine unusable status rows into a
+    side table, build the stages from the clean rows, then publish."""
+    quarantine = f"{out_dir.rstrip('/')}/quarantine/status/run_date={rules.run_date.isoformat()}"
+    run = DailyRun(spark, CrewTables(spark, base_dir), rules, materialize=True, quarantine_path=quarantine)
     return publish_day(spark, run, out_dir)
 
 
