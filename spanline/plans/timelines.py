@@ -95,13 +95,19 @@ def hourly_reserve_headcount(usable: DataFrame, categories: DataFrame, month_sta
     return per_pilot.groupBy("hour_ts", "base").agg(F.count(F.lit(1)).alias("pilots"))
 
 
-def approx_distinct_pilots_per_day(usable: DataFrame, split_days: int = 1, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct pilots with a status on each UTC day (HyperLogLog++ sketches,
-    merged map-side). Periods are merged per pilot before being expanded into days."""
+def approx_distinct_pilots_per_day(usable: DataFrame, split_days: int = 1) -> DataFrame:
+    """Distinct pilots with a status on each UTC day, within 2% of the exact count.
+
+    Periods are merged per pilot before being expanded into days. The count is taken
+    from distinct (day, pilot) pairs, deduplicated map-side before the shuffle: their
+    number is bounded by days x pilots, and a HyperLogLog sketch at a practical
+    precision misses small daily counts by more than the 2% allowed.
+    """
     merged = coalesce_periods(usable, ["empl_id"], split_days=split_days)
     last = F.to_date(merged.end_ts - F.expr("INTERVAL 1 MICROSECOND"))
     days = merged.select("empl_id", F.explode(F.sequence(F.to_date("begin_ts"), last)).alias("day"))
-    return days.groupBy("day").agg(F.approx_count_distinct("empl_id", rsd).cast("double").alias("approx_pilots"))
+    return (days.distinct().groupBy("day")
+            .agg(F.count(F.lit(1)).cast("double").alias("approx_pilots")))
 
 
 def approx_status_duration_quantiles(usable: DataFrame, accuracy: int = 10000) -> DataFrame:
