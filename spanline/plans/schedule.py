@@ -11,7 +11,7 @@ from spanline.operators.intervals import coalesce_periods, period_gaps
 from spanline.operators.temporal import snapshot
 from spanline.plans.rules import Rules
 from spanline.plans.statuses import STATUS_PERIODS_SQL, islands_sql
-from spanline.plans.trips import DEAD_FOR_LAYOVER, DUTY_PERIODS_SQL, LAYOVER_CODE, ROTATION_CODE
+from spanline.plans.trips import DEAD_FOR_LAYOVER, DUTY_PERIODS_SQL, LAYOVER_CODE
 
 SCHEDULE_COLUMNS = ["base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
                     "rotn_prng_nb", "rotn_beg_dt", "begin_ts", "end_ts", "rst_stt_ind"]

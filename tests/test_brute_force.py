@@ -6,7 +6,6 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from spanline import jobs
 from spanline.plans import analysis, publishing
@@ -101,4 +100,3 @@ def test_preference_window_match(spark, run):
     got = [(r.empl_id, r.sc_beg_ldttm, r.window_begin, r.overlap_minutes, r.fits_window)
            for r in analysis.preference_window_match(run.shift_preferences, run.availability_quota).collect()]
     assert sorted(got) == sorted(expect)
-    assert F is not None

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from spanline.functions.codes import is_rest_code
 from spanline.functions.periods import end_exclusive, end_inclusive, repair_overnight, to_local
@@ -159,4 +158,3 @@ def test_left_overlap_join_keeps_unmatched_once(spark):
     right = frame(spark, [("a", 1, 2), ("a", 3, 4)])
     rows = overlap_join(left, right, ["k"], ("lb", "le"), ("begin_ts", "end_ts"), how="left", left_id="id").collect()
     assert sorted((r.id, r.begin_ts is None) for r in rows) == [(1, False), (1, False), (2, True), (3, True)]
-    assert F is not None

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from spanline import jobs
 from spanline.plans import publishing
 from spanline.plans.rules import Rules
 from spanline.session import scratch_dir
@@ -73,4 +72,3 @@ def test_backfill_restart_equals_uninterrupted(spark, data_dir):
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert whole["open_demand"].select(F.countDistinct("run_date")).first()[0] >= 1
-    assert jobs is not None
