@@ -1,17 +1,20 @@
 """Each pilot's merged status timeline, maintained as status versions stream in.
 
 Every micro-batch is upserted into the current-state table (latest version per
-status id, closed versions as tombstones). Only pilots touched by the batch - the
-pilots of its versions and the previous owners of the replaced ids - have their
-timeline rebuilt; the rest of the timeline is carried over by an anti-join. Both the
-state and the timeline are written per batch id and committed last, and the stream
-checkpoint records consumed files, so a restart neither loses nor doubles rows.
+status id, closed versions as tombstones), partitioned by a hash bucket of the status
+id. Only pilots touched by the batch - the pilots of its versions and the previous
+owners of the replaced ids - have their timeline rebuilt, and the timeline is
+partitioned by a hash bucket of the pilot, so a batch rewrites only the state and
+timeline buckets it touches. The merge is idempotent and the stream checkpoint records
+consumed files, so a restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from spanline.functions.codes import norm_code
 from spanline.functions.periods import end_exclusive, to_second
@@ -19,7 +22,8 @@ from spanline.operators.intervals import coalesce_periods
 from spanline.plans import current_state
 from spanline.sources.tables import SCHEMAS
 
-TIMELINE_SCHEMA = "empl_id string, atvy_stt_cd string, begin_ts timestamp_ntz, end_ts timestamp_ntz"
+TIMELINE_STRUCT = StructType([StructField("empl_id", StringType()), StructField("atvy_stt_cd", StringType()),
+                              StructField("begin_ts", TimestampNTZType()), StructField("end_ts", TimestampNTZType())])
 
 
 def clean_current(rows: DataFrame, status_code: DataFrame, role: str = "P") -> DataFrame:
@@ -36,23 +40,69 @@ def timeline_of(current: DataFrame, status_code: DataFrame, split_days: int = 1)
     return coalesce_periods(clean_current(current, status_code), ["empl_id", "atvy_stt_cd"], split_days=split_days)
 
 
+STATE_BUCKETS = 32   # status-id buckets of the state table
+TIMELINE_BUCKETS = 32  # pilot buckets of the timeline table
+
+
+def _bucket(col: str, n: int):
+    return F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _replace_buckets(spark: SparkSession, rows: DataFrame, staging: str, table: str, bucket: str) -> None:
+    """Stage the new contents of the touched buckets, then swap only those bucket
+    partitions into the table (dynamic partition overwrite)."""
+    rows.write.mode("overwrite").partitionBy(bucket).parquet(staging)
+    staged = spark.read.parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(table)
+
+
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, status_code: DataFrame) -> None:
-    prev = current_state.committed_version(spark, root, below=batch_id)
-    old_state = current_state.read_version(spark, root, "state", prev, SCHEMAS["crew_status"])
-    old_timeline = current_state.read_version(spark, root, "timeline", prev, TIMELINE_SCHEMA)
-    batch = batch.select(*current_state.STATUS_COLUMNS).distinct()
-    ids = batch.select("empl_atvy_stt_id").distinct()
-    touched = (batch.select("empl_id")
-               .unionByName(old_state.join(ids, "empl_atvy_stt_id", "left_semi").select("empl_id"))
-               .distinct())
-    merged = current_state.latest_versions(old_state.unionByName(batch))
-    state_path = f"{root.rstrip('/')}/state/v={batch_id}"
-    merged.write.mode("overwrite").parquet(state_path)
-    state = spark.read.schema(SCHEMAS["crew_status"]).parquet(state_path)
-    rebuilt = timeline_of(current_state.current_rows(state).join(touched, "empl_id", "left_semi"), status_code)
-    kept = old_timeline.join(touched, "empl_id", "left_anti")
-    kept.unionByName(rebuilt).write.mode("overwrite").parquet(f"{root.rstrip('/')}/timeline/v={batch_id}")
-    current_state.commit(spark, root, batch_id)
+    """Upsert one micro-batch; only the state and timeline buckets it touches are rewritten.
+
+    The pilots whose timeline must be rebuilt (the batch's pilots and the previous
+    owners of the ids it replaces) are staged first and reused if the batch is
+    replayed, so a replay after a failure half-way rebuilds the same pilots. The
+    latest-version merge is idempotent, so merging a replayed batch again changes
+    nothing.
+    """
+    root = root.rstrip("/")
+    stage = f"{root}/_staging/batch={batch_id}"
+    state_schema = StructType(SCHEMAS["crew_status"].fields + [StructField("sb", IntegerType())])
+    timeline_schema = StructType(TIMELINE_STRUCT.fields + [StructField("tb", IntegerType())])
+    batch = batch.select(*current_state.STATUS_COLUMNS).distinct().withColumn(
+        "sb", _bucket("empl_atvy_stt_id", STATE_BUCKETS))
+    buckets = sorted(r[0] for r in batch.select("sb").distinct().collect())
+    state = _read_or_empty(spark, f"{root}/state", state_schema)
+    old = state.where(F.col("sb").isin(buckets))
+
+    touched_path = f"{stage}/touched"
+    touched = _read_or_empty(spark, touched_path, "empl_id string")
+    if not touched.take(1):
+        ids = batch.select("empl_atvy_stt_id").distinct()
+        (batch.select("empl_id")
+         .unionByName(old.join(ids, "empl_atvy_stt_id", "left_semi").select("empl_id"))
+         .distinct().write.mode("overwrite").parquet(touched_path))
+        touched = spark.read.schema("empl_id string").parquet(touched_path)
+
+    merged = current_state.latest_versions(old.drop("sb").unionByName(batch.drop("sb")))
+    _replace_buckets(spark, merged.withColumn("sb", _bucket("empl_atvy_stt_id", STATE_BUCKETS)),
+                     f"{stage}/state", f"{root}/state", "sb")
+
+    state = spark.read.schema(state_schema).parquet(f"{root}/state")
+    current = current_state.current_rows(state.drop("sb")).join(touched, "empl_id", "left_semi")
+    pilot_buckets = sorted(r[0] for r in touched.select(_bucket("empl_id", TIMELINE_BUCKETS)).distinct().collect())
+    old_timeline = _read_or_empty(spark, f"{root}/timeline", timeline_schema).where(F.col("tb").isin(pilot_buckets))
+    kept = old_timeline.drop("tb").join(touched, "empl_id", "left_anti")
+    rebuilt = timeline_of(current, status_code)
+    new_timeline = kept.unionByName(rebuilt).withColumn("tb", _bucket("empl_id", TIMELINE_BUCKETS))
+    _replace_buckets(spark, new_timeline, f"{stage}/timeline", f"{root}/timeline", "tb")
 
 
 def run_status_timeline(spark: SparkSession, source: str, status_code: DataFrame, root: str,
@@ -69,5 +119,5 @@ def run_status_timeline(spark: SparkSession, source: str, status_code: DataFrame
 
 
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:
-    version = current_state.committed_version(spark, root)
-    return current_state.read_version(spark, root, "timeline", version, TIMELINE_SCHEMA)
+    timeline_schema = StructType(TIMELINE_STRUCT.fields + [StructField("tb", IntegerType())])
+    return _read_or_empty(spark, f"{root.rstrip('/')}/timeline", timeline_schema).drop("tb")
