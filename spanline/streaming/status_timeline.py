@@ -40,8 +40,8 @@ def timeline_of(current: DataFrame, status_code: DataFrame, split_days: int = 1)
     return coalesce_periods(clean_current(current, status_code), ["empl_id", "atvy_stt_cd"], split_days=split_days)
 
 
-STATE_BUCKETS = 32   # status-id buckets of the state table
-TIMELINE_BUCKETS = 32  # pilot buckets of the timeline table
+STATE_BUCKETS = 16     # default status-id buckets of the state table
+TIMELINE_BUCKETS = 16  # default pilot buckets of the timeline table
 
 
 def _bucket(col: str, n: int):
@@ -63,21 +63,22 @@ def _replace_buckets(spark: SparkSession, rows: DataFrame, staging: str, table:
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(table)
 
 
-def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, status_code: DataFrame) -> None:
+def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, status_code: DataFrame,
+                state_buckets: int = STATE_BUCKETS, timeline_buckets: int = TIMELINE_BUCKETS) -> None:
     """Upsert one micro-batch; only the state and timeline buckets it touches are rewritten.
 
     The pilots whose timeline must be rebuilt (the batch's pilots and the previous
     owners of the ids it replaces) are staged first and reused if the batch is
     replayed, so a replay after a failure half-way rebuilds the same pilots. The
     latest-version merge is idempotent, so merging a replayed batch again changes
-    nothing.
+    nothing. The bucket counts must stay the same for the life of a state folder.
     """
     root = root.rstrip("/")
     stage = f"{root}/_staging/batch={batch_id}"
     state_schema = StructType(SCHEMAS["crew_status"].fields + [StructField("sb", IntegerType())])
     timeline_schema = StructType(TIMELINE_STRUCT.fields + [StructField("tb", IntegerType())])
     batch = batch.select(*current_state.STATUS_COLUMNS).distinct().withColumn(
-        "sb", _bucket("empl_atvy_stt_id", STATE_BUCKETS))
+        "sb", _bucket("empl_atvy_stt_id", state_buckets))
     buckets = sorted(r[0] for r in batch.select("sb").distinct().collect())
     state = _read_or_empty(spark, f"{root}/state", state_schema)
     old = state.where(F.col("sb").isin(buckets))
@@ -92,27 +93,29 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
         touched = spark.read.schema("empl_id string").parquet(touched_path)
 
     merged = current_state.latest_versions(old.drop("sb").unionByName(batch.drop("sb")))
-    _replace_buckets(spark, merged.withColumn("sb", _bucket("empl_atvy_stt_id", STATE_BUCKETS)),
+    _replace_buckets(spark, merged.withColumn("sb", _bucket("empl_atvy_stt_id", state_buckets)),
                      f"{stage}/state", f"{root}/state", "sb")
 
     state = spark.read.schema(state_schema).parquet(f"{root}/state")
     current = current_state.current_rows(state.drop("sb")).join(touched, "empl_id", "left_semi")
-    pilot_buckets = sorted(r[0] for r in touched.select(_bucket("empl_id", TIMELINE_BUCKETS)).distinct().collect())
+    pilot_buckets = sorted(r[0] for r in touched.select(_bucket("empl_id", timeline_buckets)).distinct().collect())
     old_timeline = _read_or_empty(spark, f"{root}/timeline", timeline_schema).where(F.col("tb").isin(pilot_buckets))
     kept = old_timeline.drop("tb").join(touched, "empl_id", "left_anti")
     rebuilt = timeline_of(current, status_code)
-    new_timeline = kept.unionByName(rebuilt).withColumn("tb", _bucket("empl_id", TIMELINE_BUCKETS))
+    new_timeline = kept.unionByName(rebuilt).withColumn("tb", _bucket("empl_id", timeline_buckets))
     _replace_buckets(spark, new_timeline, f"{stage}/timeline", f"{root}/timeline", "tb")
 
 
 def run_status_timeline(spark: SparkSession, source: str, status_code: DataFrame, root: str,
-                        files_per_batch: int = 1) -> None:
+                        files_per_batch: int = 1, state_buckets: int = STATE_BUCKETS,
+                        timeline_buckets: int = TIMELINE_BUCKETS) -> None:
     """Consume every available file of ``source`` (Parquet crew-status versions) and
     stop; a later call continues from the checkpoint with the files added since."""
     stream = (spark.readStream.schema(SCHEMAS["crew_status"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: apply_batch(spark, root, df, batch_id, status_code))
+             .foreachBatch(lambda df, batch_id: apply_batch(spark, root, df, batch_id, status_code,
+                                                            state_buckets, timeline_buckets))
              .option("checkpointLocation", f"{root.rstrip('/')}/_stream")
              .trigger(availableNow=True).start())
     query.awaitTermination()
