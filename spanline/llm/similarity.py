@@ -6,6 +6,8 @@ first, rarest shingles. Two relations between sets save most of the work.
 * Lists are cut into blocks of sets of like size. A set skips the blocks whose sizes cannot
   reach the similarity, and in the others every set whose place for the shingle leaves too
   few shingles behind it.
+  A short bitmap of each set, the parity of its hashes, bounds how much two sets share and
+  skips most of the rest.
 * What one set is linked with follows from what a highly similar set is linked with. Each
   set is first compared with a few leaders of its lists. Sets joined so are one class, and
   only sets of different classes are compared further.
@@ -39,8 +41,11 @@ FREQUENT = 2.0**-20
 COUNTED = 1 << 22
 #: Leaders that each set is compared with before classes are formed.
 LEADERS = 8
-#: Bits that mark which sets are in some list with others; a set marked by chance is only read in vain.
+#: Bits that mark values to be read again; a value marked by chance is only read in vain.
 MARK_BITS = 27
+#: 64-bit parts of the parity bitmap of a set of up to PARITY_SIZE shingles; four times as many for each four times as large.
+PARITY_PARTS = 16
+PARITY_SIZE = 1000
 
 
 def shingle_sets(batch: pa.RecordBatch, shingle: int) -> list[np.ndarray]:
@@ -85,80 +90,123 @@ def frequent_shingles(documents: DataFrame, shingle: int) -> tuple[np.ndarray, n
     return values[by_hash], order[by_hash]
 
 
-def postings(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per distinct set and task, the first shingles with their places; rarest shingles come first."""
-    values, counts = frequent_shingles(documents, shingle)
+def marks_of(values: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that marks the 64-bit numbers in the column ``value``."""
+    bit = F.shiftrightunsigned("value", 64 - MARK_BITS)
+    one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(value, {64 - MARK_BITS}) & 63 as int))")
+    parts = values.groupBy(F.shiftright(bit, 6).alias("part")).agg(F.bit_or(one).alias("bits")).toPandas()
+    marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
+    marks[parts["part"]] = parts["bits"].to_numpy(np.int64).view(np.uint64)
+    return marks
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def marked(values: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    bits = values >> np.uint64(64 - MARK_BITS)
+    return (marks[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def first_shingles(own: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The rarest shingles of a set, of which two similar sets must share one."""
+    values, counts = frequent
+    if len(values):
+        at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+        own = own[np.argsort(np.where(values[at] == own, counts[at], 0), kind="stable")]
+    return own[: len(own) + percent * len(own) // -100 + 1]
+
+
+def shared_lists(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """For each shingle that is among the first of several sets, these sets, with its place there."""
+    frequent = frequent_shingles(documents, shingle)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, np.ndarray]]]:
         seen: set[int] = set()
         for batch in (part for whole in batches for part in slices(whole)):
-            tokens, keys, sizes, places = [np.empty(0, np.uint64)], [], [], [np.empty(0, np.int64)]
+            new = []
             for own in shingle_sets(batch, shingle):
                 key = set_key(own)
                 if len(own) and key not in seen:
                     seen.add(key)
-                    if len(values):
-                        at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                        own = own[np.argsort(np.where(values[at] == own, counts[at], 0), kind="stable")]
-                    taken = len(own) + percent * len(own) // -100 + 1
-                    tokens.append(own[:taken])
-                    keys.append((key, taken))
-                    sizes.append(len(own))
-                    places.append(np.arange(taken))
-            repeats = [taken for _, taken in keys]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(tokens).view(np.int64)),
-                 pa.array(np.repeat(np.array([key for key, _ in keys], np.int64), repeats)),
-                 pa.array(np.repeat(np.array(sizes, np.int32), repeats)), pa.array(np.concatenate(places), pa.int32())],
-                ["shingle", "key", "size", "place"])
-
-    return documents.select("text").mapInArrow(first, "shingle long, key long, size int, place int")
+                    new.append((key, len(own), first_shingles(own, frequent, percent)))
+            if new:
+                yield new
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for new in firsts(batches):
+            values, counts = np.unique(np.concatenate([first for _, _, first in new]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts, pa.int32())], ["value", "n"])
+
+    again = documents.select("text").mapInArrow(tokens, "value long, n int").groupBy("value").agg(F.sum("n").alias("n"))
+    marks = marks_of(again.filter("n > 1"))
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for new in firsts(batches):
+            values = np.concatenate([first for _, _, first in new])
+            counts = [len(first) for _, _, first in new]
+            keep = marked(values, marks)
+            columns = [(values.view(np.int64), pa.int64()), (np.repeat(np.array([key for key, _, _ in new]), counts), pa.int64()),
+                       (np.repeat(np.array([size for _, size, _ in new]), counts), pa.int32()),
+                       (np.concatenate([np.arange(n) for n in counts]), pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep], kind) for x, kind in columns], ["shingle", "key", "size", "place"])
+
+    rows = kept(documents.select("text").mapInArrow(postings, "shingle long, key long, size int, place int"), "postings")
+    shared = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
+    return kept(rows.join(shared.select("shingle"), "shingle").distinct(), "lists")
 
 
-def marked_sets(documents: DataFrame, keys: DataFrame, shingle: int) -> DataFrame:
-    """The whole sets with the given keys, and a few more."""
-    bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    words = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MARK_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    marks = np.zeros(1 << MARK_BITS - 6, np.int64)
-    marks[words["word"]] = words["bits"]
+def marked_sets(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """The whole sets of the documents whose ids are in ``wanted``, and of a few more."""
+    marks = marks_of(wanted.select(F.xxhash64("doc_id").alias("value")))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in (part for whole in batches for part in slices(whole)):
-            found = {}
-            for own in shingle_sets(batch, shingle):
-                key = set_key(own)
-                mark = key % 2**64 >> 64 - MARK_BITS
-                if key not in seen and int(marks[mark >> 6]) >> (mark & 63) & 1:
-                    seen.add(key)
-                    found[key] = own.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
-                                             ["key", "members"])
+            hashes = batch.column("hash").to_numpy(zero_copy_only=False).view(np.uint64)
+            batch = batch.filter(pa.array(marked(hashes, marks)))
+            sets = pa.array([own.tobytes() for own in shingle_sets(batch, shingle)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "members"])
+
+    hashed = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+    return hashed.mapInArrow(whole, "doc_id long, members binary")
 
-    sets = documents.select("text").mapInArrow(whole, "key long, members binary")
-    return kept(sets.groupBy("key").agg(F.first("members").alias("members")), "sets")
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """A bitmap of which hash values, cut short, an odd number of members has."""
+    bits = 64 * PARITY_PARTS
+    while bits * PARITY_SIZE < len(own) * 64 * PARITY_PARTS:
+        bits *= 4
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def may_be_similar(percent: int) -> F.Column:
+    """Whether sets x and y may be similar: each bit that differs stands for a shingle that only one has."""
+    differ = F.aggregate(F.zip_with("x_parity", "y_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    far = (100 + percent) * differ > (100 - percent) * (F.col("x_size") + F.col("y_size"))
+    like = 100 * F.least("x_size", "y_size") >= percent * F.greatest("x_size", "y_size")
+    return like & ((F.size("x_parity") != F.size("y_parity")) | ~far)
+
+
+def linked(pairs: DataFrame, bitmaps: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those pairs of set keys ``a`` and ``b`` whose sets are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
                 both.sort()
                 common = np.count_nonzero(both[1:] == both[:-1])
                 good.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    pairs = kept(pairs, "pairs")
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = kept(bitmaps.select("key", "doc_id").join(keys, "key"), "wanted")
+    sets = kept(marked_sets(documents, wanted, shingle).join(wanted, "doc_id").select("key", "members"), "sets")
     x, y = sets.select(F.col("key").alias("a"), F.col("members").alias("x")), sets.select(F.col("key").alias("b"), F.col("members").alias("y"))
     return kept(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "linked")
 
 
-def leader_pairs(lists: DataFrame) -> DataFrame:
+def leader_pairs(lists: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Each set ``a`` with a few leaders ``b`` of its lists, of each kind the one that it shares most lists with.
 
     Each kind orders all sets anew, at random, and a list's first set is its leader.
@@ -168,22 +216,26 @@ def leader_pairs(lists: DataFrame) -> DataFrame:
     led = lists.join(leaders, "shingle").select("key", F.posexplode("leaders").alias("kind", "first")).filter("key != first.leader")
     shared = led.groupBy("key", "kind", "first").agg(F.count("*").alias("n"))
     best = shared.groupBy("key", "kind").agg(F.max(F.struct("n", F.negative("first.order"), "first.leader")).alias("best"))
-    return best.select(F.col("key").alias("a"), F.col("best.leader").alias("b")).distinct()
+    pairs = best.select(F.col("key").alias("x_key"), F.col("best.leader").alias("y_key")).distinct()
+    for side in "xy":
+        pairs = pairs.join(bitmaps.select(*[F.col(c).alias(f"{side}_{c}") for c in ("key", "size", "parity")]), f"{side}_key")
+    return pairs.filter(may_be_similar(percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b"))
 
 
-def other_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def other_pairs(lists: DataFrame, bitmaps: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different classes that may be similar, by size and place in a common list."""
     rows = lists.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed_lists = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    rows = rows.join(mixed_lists.select("shingle"), "shingle")
+    rows = rows.join(mixed_lists.select("shingle"), "shingle").join(bitmaps.select("key", "parity"), "key")
     rows = rows.withColumn("block", F.floor(F.log("size") / -np.log(percent / 100)).cast("int"))
-    x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place")])
+    x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "parity")])
     y = rows.select("shingle", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"),
-                    *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place")])
+                    *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place", "parity")])
     within = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
     near = x.join(y, ["shingle", "block"]).filter(
         (F.col("x_key") < F.col("y_key")) & (F.col("x_root") != F.col("y_root"))
-        & ((100 + percent) * within >= percent * (F.col("x_size") + F.col("y_size"))))
+        & ((100 + percent) * within >= percent * (F.col("x_size") + F.col("y_size")))
+        & may_be_similar(percent))
     return near.select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()
 
 
@@ -195,20 +247,21 @@ def similar_classes(documents: DataFrame, shingle: int = SHINGLE, percent: int =
             sets = shingle_sets(batch, shingle)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([set_key(x) if len(x) else None for x in sets], pa.int64())], ["doc_id", "n_shingles", "key"])
+                 pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
+                 pa.array([parity(x) for x in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "parity"])
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    own = kept(documents.mapInArrow(keys, "doc_id long, n_shingles long, key long"), "keys")
-    rows = postings(documents, shingle, percent)
-    rows = kept(rows, "postings")
-    shared = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
-    lists = kept(rows.join(shared.select("shingle"), "shingle").distinct(), "lists")
-    sets = marked_sets(documents, lists.select("key").distinct(), shingle)
-    links = linked(leader_pairs(lists), sets, percent)
-    classes = components(links)
-    links = links.union(linked(other_pairs(lists, classes, percent), sets, percent))
+    own = kept(documents.mapInArrow(keys, "doc_id long, n_shingles long, key long, parity array<long>"), "keys")
+    lists = shared_lists(documents, shingle, percent)
+    listed = own.join(lists.select("key").distinct(), "key", "left_semi")
+    bitmaps = listed.groupBy("key").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"),
+                                           F.min("doc_id").alias("doc_id"))
+    bitmaps = kept(bitmaps, "bitmaps")
+    links = linked(leader_pairs(lists, bitmaps, percent), bitmaps, documents, shingle, percent)
+    pairs = other_pairs(lists, bitmaps, components(links), percent)
+    links = links.union(linked(pairs, bitmaps, documents, shingle, percent))
     classes = components(links).withColumnRenamed("id", "key")
-    grouped = own.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    grouped = own.drop("parity").join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
