@@ -66,8 +66,8 @@ def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of each run of three letters, and where each text's runs begin and end."""
     texts = texts.cast(pa.large_string()).fill_null("")
     lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
-    points = np.frombuffer("".join(f" {text}" for text in texts.to_pylist()).encode("utf-32-le"), np.uint32)
-    starts = np.concatenate([[0], np.cumsum(lengths + 1)]).astype(np.int64)
+    points = np.frombuffer("".join(f" {text} " for text in texts.to_pylist()).encode("utf-32-le"), np.uint32)
+    starts = np.concatenate([[0], np.cumsum(lengths + 2)]).astype(np.int64)
     letters = letter_numbers()[points]
     keep = letters != 0
     keep[1:] |= letters[:-1] != 0
