@@ -16,12 +16,16 @@ def _typed(doc: Column, path: str, kinds: tuple[str, ...], target: str) -> Colum
 def parse_profile(text: str | Column) -> Column:
     """Struct of first_name, last_name, likes_chinese_food, number_of_displays, is_valid.
 
-    A document is valid when it parses as a JSON object; a field that is missing,
+    A document is valid when it parses as one JSON object with nothing after it; a field that is missing,
     null or of another JSON type is null. Strings are kept exactly as stored.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    doc = F.try_parse_json(raw)
-    valid = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value, so text behind it shows only inside brackets and braces.
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"document":'), raw, F.lit("}")))
+    doc = F.try_variant_get(listed, "$[0]", "variant")
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    valid = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & alone, F.lit(False))
     doc = F.when(valid, doc)
     return F.struct(
         _typed(doc, "$.firstName", ("STRING",), "string").alias("first_name"),

@@ -258,4 +258,4 @@ def overlapping_pair_counts(df: DataFrame, key: str, begin: str = "begin_ts", en
     n = F.col("statuses")
     return per_key.select(
         key, n.cast("long").alias("statuses"),
-        (n * (n - 1) / 2 - F.col("_apart")).cast("long").alias("overlapping_pairs"))
+        (F.shiftright(n * (n - 1), 1) - F.col("_apart")).cast("long").alias("overlapping_pairs"))

@@ -28,7 +28,7 @@ def rest_30_168_audit(rest_pieces: DataFrame, pilots: DataFrame, first_day: dt.d
     rests = coalesce_periods(rest_pieces, ["empl_id"], split_days=split_days)
     lo = F.greatest(F.to_date("begin_ts"), F.lit(first_day))
     hi = F.least(F.to_date(add_hours("end_ts", window_hours)), F.lit(last_day))
-    per_day = rests.select("empl_id", "begin_ts", "end_ts", F.explode(F.sequence(lo, hi)).alias("day"))
+    per_day = rests.where(lo <= hi).select("empl_id", "begin_ts", "end_ts", F.explode(F.sequence(lo, hi)).alias("day"))
     day_end = F.to_timestamp(F.date_add("day", 1)).cast("timestamp_ntz")
     win_begin = add_hours(day_end, -window_hours)
     inside = seconds_between(F.greatest("begin_ts", win_begin), F.least("end_ts", day_end)) / F.lit(3600.0)

@@ -163,7 +163,7 @@ def late_status_rerun_dates(spark: SparkSession, crew_status: DataFrame, first:
     hi = F.date_add(F.to_date(F.least("atvy_stt_end_gdttm", "valid_from")), 1)
     lo = F.greatest(lo, F.lit(first))
     hi = F.least(hi, F.lit(last))
-    cands = crew_status.select("empl_id", "atvy_stt_beg_gdttm", "atvy_stt_end_gdttm", "valid_from",
+    cands = crew_status.where(lo <= hi).select("empl_id", "atvy_stt_beg_gdttm", "atvy_stt_end_gdttm", "valid_from",
                                F.explode(F.sequence(lo, hi)).alias("run_date"))
     local_snap = F.make_timestamp_ntz(F.year("run_date"), F.month("run_date"), F.dayofmonth("run_date"),
                                       F.lit(hour), F.lit(0), F.lit(0))

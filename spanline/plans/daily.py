@@ -90,7 +90,7 @@ class DailyRun:
 
     @functools.cached_property
     def rest_chains(self) -> DataFrame:
-        return self._keep(rest.chain_pieces(self.rest_pieces, self.rules), "rest_chains")
+        return self._keep(rest.known_rest_chains(self.rest_pieces, self.rules), "rest_chains")
 
     @functools.cached_property
     def prospective_rest(self) -> DataFrame:

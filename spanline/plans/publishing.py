@@ -122,7 +122,8 @@ def publish_day(spark: SparkSession, run: DailyRun, out_dir: str) -> dict[str, D
         hist = load_history(spark, out_dir, output, rows, [rules.run_date])
         keep = output is OPEN_DEMAND
         write_feed(spark, out_dir, output, hist, rules.target_day, keep)
-        write_report(spark, out_dir, output, hist, rules.target_day, keep, rules.stamp)
+        write_report(spark, out_dir, output, hist, rules.target_day, keep,
+                     dt.datetime.now(dt.UTC).replace(tzinfo=None))
         loaded[output.key] = hist
     return loaded
 

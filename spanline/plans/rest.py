@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanline.functions.periods import ALWAYS_KNOWN, add_hours, day_number, seconds_between
+from spanline.functions.periods import ALWAYS_KNOWN, add_hours, seconds_between
 from spanline.operators.intervals import assign_islands, coalesce_periods, drop_contained
 from spanline.plans.rules import Rules
 
@@ -27,55 +27,6 @@ def rest_pieces(status_periods: DataFrame, blank_days: DataFrame, full_schedule:
             .unionByName(layovers.select(*PIECE_COLUMNS)).distinct())
 
 
-def linked_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
-    """Chain rest pieces in begin order, in linear time and split by day.
-
-    A piece recorded at or after its own begin was not known in advance and is left
-    out. Walking a pilot's remaining pieces by (begin, end, creation), a piece
-    continues the current chain when it overlaps or touches everything before it and
-    it and its predecessor were each recorded before the other began; otherwise it
-    starts a new chain. A chain is one rest from its first begin to its latest end,
-    tagged with its latest creation time; :func:`reduce_chains` finishes the job.
-
-    The walk is a segmented scan: running values are computed per (pilot, day
-    bucket), and what a bucket needs from earlier days - the latest end, the last
-    piece and the head of the open chain - comes from a per-(pilot, day) summary,
-    which is the only thing windowed per pilot. A pilot with a huge share of the rows
-    is therefore spread over its days.
-    """
-    bucket = (F.floor(day_number("begin_ts") / F.lit(rules.split_days)) if rules.split_days
-              else F.lit(0)).alias("_bkt")
-    rows = pieces.where(F.col("crtn_gdttm") < F.col("begin_ts")).select(
-        "empl_id", "crtn_gdttm", "begin_ts", "end_ts", bucket)
-    piece = F.struct("begin_ts", "end_ts", "crtn_gdttm")
-    local = Window.partitionBy("empl_id", "_bkt").orderBy("begin_ts", "end_ts", "crtn_gdttm")
-    before = local.rowsBetween(Window.unboundedPreceding, -1)
-    upto = local.rowsBetween(Window.unboundedPreceding, 0)
-    days = Window.partitionBy("empl_id").orderBy("_bkt")
-    earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
-
-    rows = rows.select("*", F.max("end_ts").over(before).alias("_loc_end"),
-                       F.lag(piece).over(local).alias("_loc_prev"))
-    summary = (rows.groupBy("empl_id", "_bkt").agg(F.max("end_ts").alias("_day_end"), F.max(piece).alias("_day_last"))
-               .select("empl_id", "_bkt", F.max("_day_end").over(earlier_days).alias("_carry_end"),
-                       F.lag("_day_last").over(days).alias("_carry_prev")))
-    rows = rows.join(summary, ["empl_id", "_bkt"])
-    prev_end = F.greatest("_loc_end", "_carry_end")
-    prev = F.coalesce("_loc_prev", "_carry_prev")
-    linked = ((F.col("begin_ts") <= prev_end) & (F.col("crtn_gdttm") < prev["begin_ts"])
-              & (prev["crtn_gdttm"] < F.col("begin_ts")))
-    rows = rows.select("empl_id", "_bkt", "crtn_gdttm", "begin_ts", "end_ts",
-                       (~F.coalesce(linked, F.lit(False))).alias("_new"))
-    head_here = F.when(F.col("_new"), piece)
-    rows = rows.select("*", F.max(head_here).over(upto).alias("_loc_head"))
-    heads = (rows.groupBy("empl_id", "_bkt").agg(F.max(head_here).alias("_day_head"))
-             .select("empl_id", "_bkt", F.max("_day_head").over(earlier_days).alias("_carry_head")))
-    rows = rows.join(heads, ["empl_id", "_bkt"]).withColumn("_head", F.coalesce("_loc_head", "_carry_head"))
-    chains = rows.groupBy("empl_id", "_head").agg(
-        F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
-    return chains.drop("_head")
-
-
 def reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
     """Latest creation time per chained period, periods inside another dropped, then
     merged per pilot and creation time."""
@@ -85,31 +36,32 @@ def reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
 
 
 def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
-    """Exact pairwise chaining (small data and validation; quadratic within a block).
-
-    Join adjoining rest pieces into one rest only where each piece was recorded
+    """Join adjoining rest pieces into one rest only where each piece was recorded
     before the other began (:func:`reduce_chains` finishes the job).
 
-    Pieces are grouped into blocks (merged islands per pilot); each piece lies in
-    exactly one block, so the block id replaces both containment joins and the
-    remaining self-join runs within a (pilot, block) pair. For every anchor period,
-    its members take the latest creation time among the anchor's members; periods
-    are then merged per creation time, reduced to the latest time per period, freed
-    of contained periods and merged again.
+    Pieces are grouped into blocks (merged islands per pilot). Where all pieces of a
+    block were recorded before the block began, each was known to every other, so the
+    block is one rest with the latest creation time; no pieces are compared. Only in
+    blocks with a piece recorded later is each piece, as an anchor, paired with those
+    that begin no earlier and were known in time. The members of an anchor take the
+    latest creation time among them and are merged per creation time.
     """
-    blocks = assign_islands(pieces, ["empl_id"], island_col="block")
-    anchor = blocks.select("empl_id", "block", F.col("crtn_gdttm").alias("x_crtn"),
-                           F.col("begin_ts").alias("x_begin"), F.col("end_ts").alias("x_end"))
-    member = blocks.select(F.col("empl_id").alias("y_empl_id"), F.col("block").alias("y_block"),
-                           F.col("crtn_gdttm").alias("y_crtn"), F.col("begin_ts").alias("y_begin"),
-                           F.col("end_ts").alias("y_end"))
-    pairs = anchor.join(member, (F.col("empl_id") == F.col("y_empl_id")) & (F.col("block") == F.col("y_block"))
-                        & (F.col("y_crtn") < F.col("x_begin")) & (F.col("x_crtn") < F.col("y_begin"))
-                        & (F.col("y_begin") >= F.col("x_begin")))
+    blocks = assign_islands(pieces, ["empl_id"], island_col="block", split_days=rules.split_days)
+    spans = blocks.groupBy("empl_id", "block").agg(F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
+    all_known = F.col("crtn_gdttm") < F.col("block")
+    settled = spans.where(all_known).select("empl_id", "crtn_gdttm", F.col("block").alias("begin_ts"), "end_ts")
+    open_blocks = blocks.join(spans.where(~all_known).select("empl_id", "block"), ["empl_id", "block"])
+    anchor = open_blocks.select("empl_id", "block", F.col("crtn_gdttm").alias("x_crtn"),
+                                F.col("begin_ts").alias("x_begin"), F.col("end_ts").alias("x_end"))
+    member = open_blocks.select("empl_id", "block", F.col("crtn_gdttm").alias("y_crtn"),
+                                F.col("begin_ts").alias("y_begin"), F.col("end_ts").alias("y_end"))
+    pairs = anchor.join(member, ["empl_id", "block"]).where(
+        (F.col("y_crtn") < F.col("x_begin")) & (F.col("x_crtn") < F.col("y_begin")) & (F.col("y_begin") >= F.col("x_begin")))
     latest = F.max("y_crtn").over(Window.partitionBy("empl_id", "x_begin", "x_end"))
     tagged = pairs.select("empl_id", latest.alias("crtn_gdttm"), F.col("y_begin").alias("begin_ts"),
-                          F.col("y_end").alias("end_ts"))
-    return coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+                          F.col("y_end").alias("end_ts")).distinct()
+    joined = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+    return joined.unionByName(settled.select(*joined.columns))
 
 
 def prospective_rest(status_periods: DataFrame, blank_days: DataFrame, full_schedule: DataFrame,
@@ -119,13 +71,6 @@ def prospective_rest(status_periods: DataFrame, blank_days: DataFrame, full_sche
     return rest_from_pieces(rest_pieces(status_periods, blank_days, full_schedule, rules), rules)
 
 
-def chain_pieces(pieces: DataFrame, rules: Rules) -> DataFrame:
-    """Chains of rest pieces by the configured method, before their reduction."""
-    if rules.rest_chaining == "pairwise":
-        return known_rest_chains(pieces, rules)
-    return linked_rest_chains(pieces, rules)
-
-
 def with_cover(chains: DataFrame, rules: Rules) -> DataFrame:
     """Hours of each rest and the cover window of rests of 30 h or more."""
     secs = seconds_between("begin_ts", "end_ts")
@@ -139,4 +84,4 @@ def with_cover(chains: DataFrame, rules: Rules) -> DataFrame:
 
 def rest_from_pieces(pieces: DataFrame, rules: Rules) -> DataFrame:
     """Chain rest pieces, reduce the chains, and add hours and the cover window."""
-    return with_cover(reduce_chains(chain_pieces(pieces, rules), rules), rules)
+    return with_cover(reduce_chains(known_rest_chains(pieces, rules), rules), rules)

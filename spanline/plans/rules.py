@@ -29,7 +29,6 @@ class Rules:
     demand_band_hours: int = 2                # a status starting within 2 h of a shift matches it
     split_days: int = 1                       # pre-merge bucket for hot keys
     join_days: int = 1                        # range-join bucket
-    rest_chaining: str = "linked"             # "linked" (linear) or "pairwise" (exact, quadratic per block)
     updated_at: dt.datetime | None = None     # stamp for last_updt_gdttm; None means now
 
     @property

@@ -99,10 +99,14 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     state = spark.read.schema(state_schema).parquet(f"{root}/state")
     current = current_state.current_rows(state.drop("sb")).join(touched, "empl_id", "left_semi")
     pilot_buckets = sorted(r[0] for r in touched.select(_bucket("empl_id", timeline_buckets)).distinct().collect())
-    old_timeline = _read_or_empty(spark, f"{root}/timeline", timeline_schema).where(F.col("tb").isin(pilot_buckets))
+    old_timeline = _read_or_empty(spark, f"{root}/timeline", timeline_schema).where(
+        F.col("tb").isin(pilot_buckets) & F.col("empl_id").isNotNull())
     kept = old_timeline.drop("tb").join(touched, "empl_id", "left_anti")
     rebuilt = timeline_of(current, status_code)
     new_timeline = kept.unionByName(rebuilt).withColumn("tb", _bucket("empl_id", timeline_buckets))
+    # A row without a pilot keeps each touched bucket from being empty, so that its last period can go.
+    markers = spark.createDataFrame([(None, None, None, None, b) for b in pilot_buckets], timeline_schema)
+    new_timeline = new_timeline.unionByName(markers)
     _replace_buckets(spark, new_timeline, f"{stage}/timeline", f"{root}/timeline", "tb")
 
 
@@ -123,4 +127,5 @@ def run_status_timeline(spark: SparkSession, source: str, status_code: DataFrame
 
 def read_timeline(spark: SparkSession, root: str) -> DataFrame:
     timeline_schema = StructType(TIMELINE_STRUCT.fields + [StructField("tb", IntegerType())])
-    return _read_or_empty(spark, f"{root.rstrip('/')}/timeline", timeline_schema).drop("tb")
+    return _read_or_empty(spark, f"{root.rstrip('/')}/timeline", timeline_schema).where(
+        "empl_id is not null").drop("tb")

@@ -11,11 +11,10 @@ from spanline.sources.tables import SCHEMAS, table_path
 @pytest.fixture(scope="session")
 def spark():
     builder = SparkSession.builder.master("local[4]").appName("spanline-tests")
-    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": "8"}.items():
+    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": "8",
+                       "spark.checkpoint.dir": tempfile.mkdtemp(prefix="spanline-ckpt-")}.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="spanline-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

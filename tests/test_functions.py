@@ -47,3 +47,12 @@ def test_profile_parse_and_label(spark):
     assert labels["1"] == " Ann Lé likes Chinese food and uses 3 displays for coding."
     assert labels["2"] == "Bo Li doesn't like Chinese food and uses 1 displays for coding."
     assert labels["3"] is None and labels["5"] is None
+
+
+def test_profile_with_text_after_the_object_is_malformed(spark):
+    # Made-up documents, most of them broken on purpose.
+    texts = ['{"firstName":"A"}', ' {"firstName":"A"} ', '{"firstName":"A"} junk', '{"firstName":"A"}{"b":1}',
+             '{"firstName":"A"},{"b":1}', '{"firstName":"A"}] {}', '{"firstName":"A"},"x":{}', '[1]', '', None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    valid = [r.k for r in rows.select("k", parse_profile("t").alias("p")).where("p.is_valid").orderBy("k").collect()]
+    assert valid == [0, 1]

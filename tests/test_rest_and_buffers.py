@@ -1,8 +1,7 @@
 """Buffers after schedule items, rest chaining and the 30-in-168 audit."""
 
 import datetime as dt
-
-import pytest
+import random
 
 from spanline.plans import analysis, rest, schedule
 from spanline.plans.rules import Rules
@@ -32,12 +31,68 @@ def pieces(spark, rows):
                                  "empl_id string, crtn_gdttm timestamp_ntz, begin_ts timestamp_ntz, end_ts timestamp_ntz")
 
 
-@pytest.mark.parametrize("method", ["linked", "pairwise"])
-def test_rest_chains(spark, method):
-    method_fn = rest.linked_rest_chains if method == "linked" else rest.known_rest_chains
+def chain(pieces_df, rules):
+    return rest.reduce_chains(rest.known_rest_chains(pieces_df, rules), rules)
+
+
+def merge(periods):
+    out = []
+    for begin, end in sorted(periods):
+        if out and begin <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((begin, end))
+    return out
+
+
+def merge_by_time(rows):
+    return [(t, *p) for t in {t for t, _, _ in rows} for p in merge([(b, e) for u, b, e in rows if u == t])]
+
+
+def plain_chains(rows):
+    """Every piece of a block compared with every other, as the rule says."""
+    tagged = {}
+    for block in merge([(b, e) for _, b, e in rows]):
+        inside = [r for r in rows if block[0] <= r[1] <= r[2] <= block[1]]
+        for begin, end in {(b, e) for _, b, e in inside}:
+            members = [c for t, b, e in inside if (b, e) == (begin, end) for c in inside
+                       if c[0] < begin and t < c[1] and c[1] >= begin]
+            for _, b, e in members:
+                tagged.setdefault(max(m[0] for m in members), set()).add((b, e))
+    latest = {}
+    for t, periods in tagged.items():
+        for p in merge(periods):
+            latest[p] = max(latest.get(p, t), t)
+    kept = [(t, *p) for p, t in latest.items() if not any(q != p and q[0] <= p[0] and p[1] <= q[1] for q in latest)]
+    return sorted(merge_by_time(kept))
+
+
+def test_rest_chains_match_plain_comparison(spark):
+    draw = random.Random(5)
+    rows = []
+    for pilot in range(60):
+        for _ in range(draw.randint(1, 9)):
+            begin = draw.randint(100, 190)
+            rows.append((pilot, draw.choice([0, begin - draw.randint(-5, 60)]), begin, begin + draw.randint(5, 30)))
+    rows = sorted(set(rows))
+    df = spark.createDataFrame([(str(p), h(c), h(b), h(e)) for p, c, b, e in rows],
+                               "empl_id string, crtn_gdttm timestamp_ntz, begin_ts timestamp_ntz, end_ts timestamp_ntz")
+    got = {}
+    for r in chain(df, RULES).collect():
+        got.setdefault(int(r.empl_id), []).append((r.crtn_gdttm, r.begin_ts, r.end_ts))
+    for pilot in range(60):
+        expected = plain_chains([r[1:] for r in rows if r[0] == pilot])
+        assert sorted(got.get(pilot, [])) == [tuple(map(h, x)) for x in expected], pilot
+
+
+def test_rest_known_only_to_its_neighbour_stays_apart(spark):
+    rests = chain(pieces(spark, [(50, 100, 112), (90, 112, 124), (110, 124, 136)]), RULES)
+    covered = rest.with_cover(rests, RULES).collect()
+    assert sorted((r.begin_ts, r.end_ts) for r in covered) == [(h(100), h(124)), (h(112), h(136))]
+    assert all(r.cover_begin_ts is None for r in covered)
+
 
-    def chain(pieces_df, rules):
-        return rest.reduce_chains(method_fn(pieces_df, rules), rules)
+def test_rest_chains(spark):
 
     joined = chain(pieces(spark, [(95, 100, 120), (99, 120, 140)]), RULES).collect()
     assert [(r.begin_ts, r.end_ts) for r in joined] == [(h(100), h(140))]

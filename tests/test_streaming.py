@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from spanline import jobs
 from spanline.plans import current_state
 from spanline.sources.tables import CrewTables
@@ -34,3 +36,15 @@ def test_demand_counts_equal_batch(spark, data_dir):
     expected = demand_counts.shift_counts(CrewTables(spark, base).open_shift)
     got = jobs.open_demand_stream_counts(spark, base, deliveries=3)
     assert same(got.select(*expected.columns), expected)
+
+
+def test_closing_the_only_period_empties_the_timeline(spark, data_dir, tmp_path):
+    tables = CrewTables(spark, os.path.join(data_dir, "sf0.001"))
+    first = tables.crew_status.where("valid_to is null and trim(upper(atvy_stt_atve_ind)) = 'Y' and empl_role_cd = 'P'")
+    row = first.join(tables.status_code.select("atvy_stt_id"), "atvy_stt_id").select(first.columns).limit(1)
+    row = spark.createDataFrame(row.collect(), first.schema)
+    newer = row.valid_from + F.expr("INTERVAL 1 HOUR")
+    closed = row.withColumns({"valid_from": newer, "valid_to": newer})
+    for batch_id, batch, count in ((0, row, 1), (1, closed, 0), (1, closed, 0)):
+        status_timeline.apply_batch(spark, str(tmp_path), batch, batch_id, tables.status_code)
+        assert status_timeline.read_timeline(spark, str(tmp_path)).count() == count
