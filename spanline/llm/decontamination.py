@@ -88,7 +88,7 @@ def word_chances(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["word", "n"])
 
     # One number for each word of the items.
-    rows = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    rows = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(len(vocabulary) + 1)
     counts[rows["word"]] = rows["n"]
     return (counts[:-1] + 1) / (counts.sum() + 1)

@@ -108,9 +108,9 @@ def learn(labelled: DataFrame) -> Profiles:
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     parts = known.mapInArrow(sums, "lang string, place long, value long")
     # One vector for each language.
-    rows = parts.groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
+    rows = parts.groupBy("lang", "place").agg(F.sum("value").alias("value")).toArrow().to_pandas()
     table = rows.pivot(index="lang", columns="place", values="value").sort_index()
-    prototypes = table.to_numpy(np.float64).reshape(len(table), -1)
+    prototypes = table.to_numpy(np.float64).reshape(len(table), DIMENSIONS)
     lengths = np.linalg.norm(prototypes, axis=1, keepdims=True)
     first, second, third = letter_vectors()
     products = np.empty((len(table), LETTERS, LETTERS, LETTERS), np.float32)

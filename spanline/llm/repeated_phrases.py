@@ -133,7 +133,7 @@ def repeats(documents: DataFrame) -> DataFrame:
     shards = max(1, -(-phrases.count() // SHARD_PHRASES))
     located = None
     for shard in range(shards):
-        some = phrases.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toPandas()["phrase"].to_numpy(np.int64)
+        some = phrases.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow().to_pandas()["phrase"].to_numpy(np.int64)
         part = locate(documents, some)
         located = part if located is None else located.union(part)
     located = kept(located, "located")

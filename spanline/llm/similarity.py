@@ -84,7 +84,7 @@ def frequent_shingles(documents: DataFrame, shingle: int) -> tuple[np.ndarray, n
     counts = kept(documents.select("text").mapInArrow(count, "shingle long, n long, total long"), "frequent")
     total = counts.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
     # At most 1 / FREQUENT shingles can be so frequent.
-    rows = counts.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") > max(8, FREQUENT * total)).toPandas()
+    rows = counts.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") > max(8, FREQUENT * total)).toArrow().to_pandas()
     values, order = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
     by_hash = np.argsort(values)
     return values[by_hash], order[by_hash]
@@ -94,7 +94,7 @@ def marks_of(values: DataFrame) -> np.ndarray:
     """A bitmap of fixed size that marks the 64-bit numbers in the column ``value``."""
     bit = F.shiftrightunsigned("value", 64 - MARK_BITS)
     one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(value, {64 - MARK_BITS}) & 63 as int))")
-    parts = values.groupBy(F.shiftright(bit, 6).alias("part")).agg(F.bit_or(one).alias("bits")).toPandas()
+    parts = values.groupBy(F.shiftright(bit, 6).alias("part")).agg(F.bit_or(one).alias("bits")).toArrow().to_pandas()
     marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
     marks[parts["part"]] = parts["bits"].to_numpy(np.int64).view(np.uint64)
     return marks

@@ -97,7 +97,7 @@ def learn(texts: DataFrame, order: int = ORDER) -> list[Level]:
         shorter = F.col("string").bitwiseAND((1 << 8 * order) - 1)
         counted = kept(counted.groupBy(shorter.alias("string")).agg(F.sum("n").alias("n")), "strings")
         order -= 1
-    rows = counted.toPandas()
+    rows = counted.toArrow().to_pandas()
     strings, counts = summed(rows["string"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64))
     by_length = [(strings, counts)]
     for length in range(order, 0, -1):
@@ -168,7 +168,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     total, kinds = words + texts, kinds + (texts > 0)
     divisor = total + 0.5 * (kinds + 1)
     # At most 1 / FREQUENT words can be so frequent.
-    rows = counts.filter(F.col("n") > FREQUENT * total).toPandas().sort_values("word")
+    rows = counts.filter(F.col("n") > FREQUENT * total).toArrow().to_pandas().sort_values("word")
     frequent, often = rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
     end_score = float(np.log10((texts + 0.5) / divisor))
 
