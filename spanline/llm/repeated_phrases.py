@@ -17,7 +17,6 @@ Repeated rows, and other columns, are kept. An empty table gives no row.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -34,7 +33,7 @@ from spanline.llm.wordhash import Words, mixed, run_hashes, slices, words_of
 WINDOW = 20
 PHRASE = 6
 #: Phrases in one automaton, some 200 bytes each.
-SHARD_PHRASES = 1_000_000
+SHARD_PHRASES = 400_000
 #: Low bits that hold a place while phrases are compared by hash.
 PLACE_BITS = np.uint64(28)
 
@@ -90,10 +89,16 @@ def recurring_phrases(documents: DataFrame) -> DataFrame:
     return counted.groupBy("phrase").agg(F.sum("n").alias("n")).filter("n > 1").select("phrase")
 
 
-@functools.lru_cache(maxsize=1)
+#: The last automaton, by its phrases, for a process's next tasks.
+COMPILED: dict[bytes, ahocorasick.Automaton] = {}
+
+
 def automaton_of(phrases: bytes) -> ahocorasick.Automaton:
-    """The automaton of some phrases; a process keeps the last one for its next tasks."""
-    automaton = ahocorasick.Automaton()
+    """The automaton of some phrases; one at most is in memory."""
+    if phrases in COMPILED:
+        return COMPILED[phrases]
+    COMPILED.clear()
+    automaton = COMPILED[phrases] = ahocorasick.Automaton()
     letters = np.frombuffer(phrases, ">i8").view(np.uint8).reshape(-1, 8)[:, 8 - PHRASE :].tobytes().decode("latin-1")
     for at in range(0, len(letters), PHRASE):
         automaton.add_word(letters[at : at + PHRASE], 1)

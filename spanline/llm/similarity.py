@@ -229,11 +229,11 @@ def other_pairs(lists: DataFrame, bitmaps: DataFrame, classes: DataFrame, percen
     rows = rows.join(mixed_lists.select("shingle"), "shingle").join(bitmaps.select("key", "parity"), "key")
     rows = rows.withColumn("block", F.floor(F.log("size") / -np.log(percent / 100)).cast("int"))
     x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "parity")])
-    y = rows.select("shingle", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"),
+    y = rows.select("shingle", F.explode(F.array(F.col("block") - 1, "block")).alias("block"),
                     *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place", "parity")])
     within = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
     near = x.join(y, ["shingle", "block"]).filter(
-        (F.col("x_key") < F.col("y_key")) & (F.col("x_root") != F.col("y_root"))
+        (F.struct("x_size", "x_key") < F.struct("y_size", "y_key")) & (F.col("x_root") != F.col("y_root"))
         & ((100 + percent) * within >= percent * (F.col("x_size") + F.col("y_size")))
         & may_be_similar(percent))
     return near.select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()

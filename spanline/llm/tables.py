@@ -11,11 +11,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Removes a job's shuffle files when it ends. A table that was written is read from there, never shuffled again.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def kept(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to a new folder below the shared checkpoint folder and read it back.
 
     This computes it once and cuts its lineage, so a lost executor costs a reread.
     """
-    path = scratch_dir(df.sparkSession, f"llm/{purpose}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_dir(spark, f"llm/{purpose}"), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
