@@ -177,12 +177,24 @@ def parity(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def may_be_similar(percent: int) -> F.Column:
+def folded(bitmap: np.ndarray) -> np.ndarray:
+    """The parity bitmap of the same set with only 256 bits."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, 4), axis=0)
+
+
+def may_be_similar(percent: int, bits: str = "parity") -> F.Column:
     """Whether sets x and y may be similar: each bit that differs stands for a shingle that only one has."""
-    differ = F.aggregate(F.zip_with("x_parity", "y_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    differ = F.aggregate(F.zip_with(f"x_{bits}", f"y_{bits}", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
     far = (100 + percent) * differ > (100 - percent) * (F.col("x_size") + F.col("y_size"))
     like = 100 * F.least("x_size", "y_size") >= percent * F.greatest("x_size", "y_size")
-    return like & ((F.size("x_parity") != F.size("y_parity")) | ~far)
+    return like & ((F.size(f"x_{bits}") != F.size(f"y_{bits}")) | ~far)
+
+
+def plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct pairs ``x_key`` and ``y_key``, as ``a`` and ``b``, that their whole bitmaps allow."""
+    for side in "xy":
+        pairs = pairs.join(bitmaps.select(*[F.col(c).alias(f"{side}_{c}") for c in ("key", "size", "parity")]), f"{side}_key")
+    return pairs.filter(may_be_similar(percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b"))
 
 
 def linked(pairs: DataFrame, bitmaps: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -217,26 +229,24 @@ def leader_pairs(lists: DataFrame, bitmaps: DataFrame, percent: int) -> DataFram
     shared = led.groupBy("key", "kind", "first").agg(F.count("*").alias("n"))
     best = shared.groupBy("key", "kind").agg(F.max(F.struct("n", F.negative("first.order"), "first.leader")).alias("best"))
     pairs = best.select(F.col("key").alias("x_key"), F.col("best.leader").alias("y_key")).distinct()
-    for side in "xy":
-        pairs = pairs.join(bitmaps.select(*[F.col(c).alias(f"{side}_{c}") for c in ("key", "size", "parity")]), f"{side}_key")
-    return pairs.filter(may_be_similar(percent)).select(F.col("x_key").alias("a"), F.col("y_key").alias("b"))
+    return plausible(pairs, bitmaps, percent)
 
 
 def other_pairs(lists: DataFrame, bitmaps: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different classes that may be similar, by size and place in a common list."""
     rows = lists.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed_lists = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    rows = rows.join(mixed_lists.select("shingle"), "shingle").join(bitmaps.select("key", "parity"), "key")
+    rows = rows.join(mixed_lists.select("shingle"), "shingle").join(bitmaps.select("key", "brief"), "key")
     rows = rows.withColumn("block", F.floor(F.log("size") / -np.log(percent / 100)).cast("int"))
-    x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "parity")])
+    x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "brief")])
     y = rows.select("shingle", F.explode(F.array(F.col("block") - 1, "block")).alias("block"),
-                    *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place", "parity")])
+                    *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place", "brief")])
     within = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
     near = x.join(y, ["shingle", "block"]).filter(
         (F.struct("x_size", "x_key") < F.struct("y_size", "y_key")) & (F.col("x_root") != F.col("y_root"))
         & ((100 + percent) * within >= percent * (F.col("x_size") + F.col("y_size")))
-        & may_be_similar(percent))
-    return near.select(F.col("x_key").alias("a"), F.col("y_key").alias("b")).distinct()
+        & may_be_similar(percent, "brief"))
+    return plausible(near.select("x_key", "y_key").distinct(), bitmaps, percent)
 
 
 def similar_classes(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -245,23 +255,25 @@ def similar_classes(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             sets = shingle_sets(batch, shingle)
+            bitmaps = [parity(x) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
                  pa.array([set_key(x) if len(x) else None for x in sets], pa.int64()),
-                 pa.array([parity(x) for x in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "parity"])
+                 pa.array(bitmaps, pa.list_(pa.int64())), pa.array([folded(x) for x in bitmaps], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "key", "parity", "brief"])
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    own = kept(documents.mapInArrow(keys, "doc_id long, n_shingles long, key long, parity array<long>"), "keys")
+    own = kept(documents.mapInArrow(keys, "doc_id long, n_shingles long, key long, parity array<long>, brief array<long>"), "keys")
     lists = shared_lists(documents, shingle, percent)
     listed = own.join(lists.select("key").distinct(), "key", "left_semi")
-    bitmaps = listed.groupBy("key").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"),
+    bitmaps = listed.groupBy("key").agg(F.first("n_shingles").alias("size"), F.first("parity").alias("parity"), F.first("brief").alias("brief"),
                                            F.min("doc_id").alias("doc_id"))
     bitmaps = kept(bitmaps, "bitmaps")
     links = linked(leader_pairs(lists, bitmaps, percent), bitmaps, documents, shingle, percent)
     pairs = other_pairs(lists, bitmaps, components(links), percent)
     links = links.union(linked(pairs, bitmaps, documents, shingle, percent))
     classes = components(links).withColumnRenamed("id", "key")
-    grouped = own.drop("parity").join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    grouped = own.drop("parity", "brief").join(classes, "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
