@@ -378,8 +378,7 @@ def _feed(spark: SparkSession, base_dir: str, output: publishing.Output, rules:
 def _report(spark: SparkSession, base_dir: str, output: publishing.Output, rules: Rules) -> DataFrame:
     rows = publishing.day_result(daily(spark, base_dir, rules), output.key)
     keep = output is publishing.OPEN_DEMAND
-    return publishing.write_report(spark, scratch_dir(spark, "reports"), output, rows, rules.target_day, keep,
-                                   rules.stamp)
+    return publishing.write_report(spark, scratch_dir(spark, "reports"), output, rows, rules.target_day, keep)
 
 
 def open_demand_csv_feed(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -420,21 +419,22 @@ def daily_short_call_run(spark: SparkSession, base_dir: str, rules: Rules = DEFA
 
 def daily_backfill(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
                    run_dates=DEFAULT_BACKFILL_DATES) -> DataFrame:
-    """All stages for each run date of a range; returns availability stacked by run date."""
-    out = publishing.backfill(spark, base_dir, scratch_dir(spark, "backfill"), run_dates, rules)
-    return out[publishing.AVAILABILITY.key]
+    """All stages for each run date of a range; returns availability, preferences
+    and open demand stacked, with the run date and the result's name as keys."""
+    return publishing.stacked_results(
+        publishing.backfill(spark, base_dir, scratch_dir(spark, "backfill"), run_dates, rules))
 
 
 def backfill_restart(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
                      run_dates=DEFAULT_BACKFILL_DATES) -> DataFrame:
     """A backfill stopped after its first date and resumed; returns the final stacked
-    availability, which equals an uninterrupted run."""
+    results, which equal an uninterrupted run."""
     out_dir = scratch_dir(spark, "backfill")
     try:
         publishing.backfill(spark, base_dir, out_dir, run_dates, rules, stop_after=1)
     except publishing.BackfillStopped:
         pass
-    return publishing.backfill(spark, base_dir, out_dir, run_dates, rules)[publishing.AVAILABILITY.key]
+    return publishing.stacked_results(publishing.backfill(spark, base_dir, out_dir, run_dates, rules))
 
 
 # ---------------------------------------------------------------------------

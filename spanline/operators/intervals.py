@@ -174,33 +174,37 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_pe
     Non-key column names of the two sides must differ. With ``bucket_days`` the join
     key gains a time bucket, so one hot key is spread over its days instead of being
     compared all-against-all in one task. ``how='left'`` keeps unmatched left rows
-    once, with nulls on the right; it needs ``left_id``, a unique left column.
+    once, with nulls on the right; it needs ``left_id``, a unique left column. Each side
+    is read once: a left row that matched in some bucket drops its empty rows elsewhere.
     """
     keys = list(keys)
     lb, le = left_period
     rb, re = right_period
-    if how == "left":
-        if left_id is None:
-            raise ValueError("a left overlap join needs a unique left_id column")
-        matched = overlap_join(left, right, keys, left_period, right_period, "inner", None, bucket_days)
-        unmatched = left.join(matched.select(left_id).distinct(), left_id, "left_anti")
-        return matched.unionByName(unmatched, allowMissingColumns=True)
-    if how != "inner":
+    if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how}")
+    if how == "left" and left_id is None:
+        raise ValueError("a left overlap join needs a unique left_id column")
     l_cols, r_cols = left.columns, [c for c in right.columns if c not in keys]
     if bucket_days:
-        lx = left.withColumn(_BKT, _bucket_span(lb, le, bucket_days)).alias("l")
+        span = F.sequence(_bucket(lb, bucket_days), _bucket(le, bucket_days))
+        lx = left.select("*", F.posexplode_outer(span).alias("_nth", _BKT)).alias("l")
         rx = right.withColumn(_BKT, _bucket_span(rb, re, bucket_days)).alias("r")
         cond = (F.col(f"l.{_BKT}") == F.col(f"r.{_BKT}")) & (
             F.col(f"l.{_BKT}") == _bucket(F.greatest(F.col(f"l.{lb}"), F.col(f"r.{rb}")), bucket_days))
     else:
-        lx, rx = left.alias("l"), right.alias("r")
+        lx, rx = left.withColumn("_nth", F.lit(0)).alias("l"), right.withColumn(_BKT, F.lit(0)).alias("r")
         cond = F.lit(True)
     for k in keys:
         cond = cond & (F.col(f"l.{k}") == F.col(f"r.{k}"))
     cond = cond & overlaps(F.col(f"l.{lb}"), F.col(f"l.{le}"), F.col(f"r.{rb}"), F.col(f"r.{re}"))
-    return lx.join(rx, cond, "inner").select(
-        *[F.col(f"l.{c}") for c in l_cols], *[F.col(f"r.{c}") for c in r_cols])
+    pairs = lx.join(rx, cond, how)
+    columns = [F.col(f"l.{c}") for c in l_cols] + [F.col(f"r.{c}") for c in r_cols]
+    if how == "inner":
+        return pairs.select(*columns)
+    first = F.coalesce(F.col("l._nth"), F.lit(0)) == 0
+    pairs = pairs.select(*columns, first.alias("_first"), F.col(f"r.{_BKT}").isNotNull().alias("_hit"))
+    pairs = pairs.withColumn("_any_hit", F.max("_hit").over(Window.partitionBy(left_id)))
+    return pairs.where(F.col("_hit") | (F.col("_first") & ~F.col("_any_hit"))).drop("_first", "_hit", "_any_hit")
 
 
 def contain_join(outer: DataFrame, inner: DataFrame, keys: Sequence[str], outer_period: tuple[str, str],

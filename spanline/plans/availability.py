@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,23 +56,29 @@ def reserve_availability(spark: SparkSession, protected: DataFrame, prospective_
     zone, last at least 18 h, and the earliest-ending, least-violating window per
     pilot is kept. The rest-rule flag is 1 when no prospective-rest cover overlapping
     the free time reaches the window's end.
+
+    Periods that cannot touch the target day in any zone are left out before the joins,
+    so a pilot's whole timeline is never paired with itself.
     """
     t = F.lit(rules.as_of).cast("timestamp_ntz")
     horizon = F.lit(rules.horizon).cast("timestamp_ntz")
+    day = dt.datetime.combine(rules.target_day, dt.time())
+    earliest = F.lit(day - dt.timedelta(days=1)).cast("timestamp_ntz")
+    latest = F.lit(day + dt.timedelta(days=2)).cast("timestamp_ntz")
     free = period_gaps(protected.where(F.col("atvy_stt_cd") != RESERVE_CODE), CATEGORY_KEYS,
                        split_days=rules.split_days).select(
         F.col("empl_id").alias("n_empl_id"), F.col("begin_ts").alias("n_begin"),
-        F.col("end_ts").alias("n_end"))
+        F.col("end_ts").alias("n_end")).where(overlaps("n_begin", "n_end", earliest, latest))
     reserve = coalesce_periods(protected.where(F.col("atvy_stt_cd") == RESERVE_CODE), CATEGORY_KEYS,
                                split_days=rules.split_days).select(
         "base", "fleet", "seat", "empl_id", F.col("begin_ts").alias("l_begin"),
-        F.col("end_ts").alias("l_end"))
+        F.col("end_ts").alias("l_end")).where(overlaps("l_begin", "l_end", earliest, latest))
     cover = coalesce_periods(
         prospective_rest.where(F.col("cover_begin_ts").isNotNull()).select(
             "empl_id", F.col("cover_begin_ts").alias("begin_ts"), F.col("cover_end_ts").alias("end_ts")),
         ["empl_id"], split_days=rules.split_days).select(
         F.col("empl_id").alias("r_empl_id"), F.col("begin_ts").alias("r_begin"),
-        F.col("end_ts").alias("r_end"))
+        F.col("end_ts").alias("r_end")).where(F.col("r_end") > earliest)
     sc = short_call_summary(protected, bid_period, rules).withColumnRenamed("empl_id", "s_empl_id")
     bids = bid_periods_holding(bid_period, rules.target_day, rules.role).select("crew_bid_perd_cd")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanline.plans import availability as avail_mod
 from spanline.plans import checks, demand, rest, schedule, statuses, trips
 from spanline.plans.rules import Rules
-from spanline.session import scratch_dir
+from spanline.session import discard_scratch, scratch_dir
 from spanline.sources.tables import CrewTables
 
 
@@ -54,6 +54,12 @@ class DailyRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard_stages(self) -> None:
+        """Remove the stage tables once the results are published; the run ends with it."""
+        if self._folder is not None:
+            discard_scratch(self.spark, self._folder)
+            self._folder = None
+
     @functools.cached_property
     def status_rows(self) -> DataFrame:
         t = self.t

@@ -82,7 +82,8 @@ def open_demand(open_shift: DataFrame, crew_status: DataFrame, status_code: Data
 
     The band join adds a day bucket to the pilot key: a status sits in the bucket of
     its start, a shift in every bucket its widened band touches, so each match is
-    found once and a pilot with many statuses is spread over days.
+    found once and a pilot with many statuses is spread over days. Matches are counted
+    per shift, and a shift has a row for each of them, or one if it is open without any.
     """
     run = rules.run_date
     shifts = open_shift.where(
@@ -95,14 +96,15 @@ def open_demand(open_shift: DataFrame, crew_status: DataFrame, status_code: Data
     band_hi = add_hours("sc_end_dttm", rules.demand_band_hours)
     shifts_b = shifts.withColumn("_bkt", F.explode_outer(F.sequence(day_number(band_lo), day_number(band_hi))))
     statuses_b = statuses.withColumn("_sbkt", day_number("s_begin"))
-    matched = shifts_b.join(
-        statuses_b, (F.col("empl_id") == F.col("s_empl_id")) & (F.col("_bkt") == F.col("_sbkt"))
-        & F.col("s_begin").between(band_lo, band_hi), "inner")
-    hit = matched.select(*shifts.columns, F.lit(1).alias("sc_still_assigned"))
-    open_only = (shifts.where(F.col("rec_stt") == OPEN_STATE)
-                 .join(matched.select("plt_sc_opn_tm_dbms_id").distinct(), "plt_sc_opn_tm_dbms_id", "left_anti")
-                 .select(*shifts.columns, F.lit(0).alias("sc_still_assigned")))
-    rows = hit.unionByName(open_only)
+    # Shifts without an awardee match nothing; a key of their own spreads them over the join.
+    awardee = F.coalesce("empl_id", F.concat(F.lit("shift "), F.col("plt_sc_opn_tm_dbms_id").cast("string")))
+    near = shifts_b.join(
+        statuses_b, (awardee == F.col("s_empl_id")) & (F.col("_bkt") == F.col("_sbkt"))
+        & F.col("s_begin").between(band_lo, band_hi), "left")
+    counted = near.groupBy(*shifts.columns).agg(F.count("s_begin").alias("_matches"))
+    rows = (counted.where((F.col("_matches") > 0) | (F.col("rec_stt") == OPEN_STATE))
+            .withColumn("sc_still_assigned", F.col("_matches") > 0)
+            .withColumn("_match", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("_matches", F.lit(1).cast("long"))))))
     base, fleet, seat = category_parts("plt_catg_cd")
     return rows.select(
         F.lit(run).alias("run_date"), "plt_sc_opn_tm_dbms_id", "plt_sc_opn_tm_dbms_gdttm", "dbms_int_sq_nb",

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanline.functions.frames import stack_runs
 from spanline.plans.daily import DailyRun
 from spanline.plans.rules import Rules
 from spanline.sources import publish
@@ -45,25 +46,30 @@ OPEN_DEMAND_LABELS = (
 
 @dataclasses.dataclass(frozen=True)
 class Output:
-    """One published result: its history table, CSV feed and JSON report names."""
+    """One published result: its history table, CSV feed and JSON report names, and the
+    order of its rows in both."""
     key: str
     history: str
     feed: str
     report: str
     title: str
     labels: tuple[str, ...]
+    order: tuple[str, ...]
     renames: tuple[tuple[str, str], ...] = ()
     drops: tuple[str, ...] = ()
 
 
 AVAILABILITY = Output("availability", "sc_availability_hist", "pilot-reserves/reserve-availability.csv",
                       "sc_availability.json", "Short Call Availability", AVAILABILITY_LABELS,
+                      ("crew_bs_cd", "crew_fleet_cd", "crew_seat_cd", "empl_id", "start_availability_ldttm"),
                       renames=(("_30_168_violation", "violation_30_168"),),
                       drops=("expire_cnt", "grte_due_min_ct", "sc_remaining"))
 PREFERENCES = Output("preferences", "sc_preferences_hist", "pilot-preferences/reserve-preference.csv",
-                     "sc_preferences.json", "Short Call Preferences", PREFERENCE_LABELS)
+                     "sc_preferences.json", "Short Call Preferences", PREFERENCE_LABELS,
+                     ("crew_bid_perd_cd", "empl_id", "availability_dt", "pfrn_nb"))
 OPEN_DEMAND = Output("open_demand", "sc_opn_tm_hist", "early-posted-demand/sc-opn-tm.csv",
-                     "sc_opn_tm.json", "Short Call Open Time", OPEN_DEMAND_LABELS)
+                     "sc_opn_tm.json", "Short Call Open Time", OPEN_DEMAND_LABELS,
+                     ("plt_sc_opn_tm_dbms_gdttm", "plt_sc_opn_tm_dbms_id"))
 OUTPUTS = (AVAILABILITY, PREFERENCES, OPEN_DEMAND)
 
 
@@ -102,15 +108,15 @@ def load_history(spark: SparkSession, out_dir: str, output: Output, results: Dat
 def write_feed(spark: SparkSession, out_dir: str, output: Output, rows: DataFrame, target_day: dt.date,
                keep_run_date: bool) -> DataFrame:
     body = rows if keep_run_date else rows.drop("run_date")
-    frame = publish.feed_frame(body, dict(output.renames), output.drops)
+    frame = publish.feed_frame(body.orderBy(*output.order), dict(output.renames), output.drops)
     return publish.csv_feed(spark, frame, feed_folder(out_dir, target_day), output.feed)
 
 
 def write_report(spark: SparkSession, out_dir: str, output: Output, rows: DataFrame, target_day: dt.date,
-                 keep_run_date: bool, written_at: dt.datetime) -> DataFrame:
+                 keep_run_date: bool) -> DataFrame:
     body = rows if keep_run_date else rows.drop("run_date")
-    return publish.json_report(spark, body, report_folder(out_dir, target_day), output.report, output.title,
-                               output.labels, written_at)
+    return publish.json_report(spark, body.orderBy(*output.order), report_folder(out_dir, target_day), output.report,
+                               output.title, output.labels, dt.datetime.now(dt.UTC))
 
 
 def publish_day(spark: SparkSession, run: DailyRun, out_dir: str) -> dict[str, DataFrame]:
@@ -122,18 +128,19 @@ def publish_day(spark: SparkSession, run: DailyRun, out_dir: str) -> dict[str, D
         hist = load_history(spark, out_dir, output, rows, [rules.run_date])
         keep = output is OPEN_DEMAND
         write_feed(spark, out_dir, output, hist, rules.target_day, keep)
-        write_report(spark, out_dir, output, hist, rules.target_day, keep,
-                     dt.datetime.now(dt.UTC).replace(tzinfo=None))
+        write_report(spark, out_dir, output, hist, rules.target_day, keep)
         loaded[output.key] = hist
     return loaded
 
 
 def run_daily(spark: SparkSession, base_dir: str, out_dir: str, rules: Rules) -> dict[str, DataFrame]:
     """The daily entry point for one run date: quarantine unusable status rows into a
-    side table, build the stages from the clean rows, then publish."""
+    side table, build the stages from the clean rows, publish, and let the stages go."""
     quarantine = f"{out_dir.rstrip('/')}/quarantine/status/run_date={rules.run_date.isoformat()}"
     run = DailyRun(spark, CrewTables(spark, base_dir), rules, materialize=True, quarantine_path=quarantine)
-    return publish_day(spark, run, out_dir)
+    published = publish_day(spark, run, out_dir)
+    run.discard_stages()
+    return published
 
 
 class BackfillStopped(RuntimeError):
@@ -176,6 +183,13 @@ def backfill(spark: SparkSession, base_dir: str, out_dir: str, run_dates: Sequen
     return stacked_histories(spark, out_dir, run_dates)
 
 
+def stacked_results(histories: dict[str, DataFrame]) -> DataFrame:
+    """All results in one table keyed by ``run_date`` and ``result``; columns that a result
+    lacks are null."""
+    return stack_runs([df.select("run_date", F.lit(key).alias("result"), *[c for c in df.columns if c != "run_date"])
+                       for key, df in histories.items()])
+
+
 def stacked_histories(spark: SparkSession, out_dir: str, run_dates: Sequence[dt.date]) -> dict[str, DataFrame]:
     out = {}
     for output in OUTPUTS:

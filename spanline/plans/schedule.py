@@ -39,8 +39,8 @@ def full_schedule(status_periods: DataFrame, duty_periods: DataFrame, trip: Data
 def _layovers(duty_periods: DataFrame, trip: DataFrame, trip_duty: DataFrame, trip_leg: DataFrame,
               rules: Rules) -> DataFrame:
     """Per pilot trip tuple, every duty with a positive layover of each live trip of that
-    pairing and date on which the pilot has a live leg. Going through the pilot's legs
-    first avoids pairing every trip tuple with all trips sharing a pairing number."""
+    pairing and date on which the pilot has a live leg. Legs meet their trip first, so a
+    tuple joins on pilot, pairing and date and never on a pilot or a pairing alone."""
     t = rules.as_of
     tuples = duty_periods.select(*TRIP_KEYS).distinct()
     legs = (snapshot(trip_leg, t)
@@ -50,8 +50,8 @@ def _layovers(duty_periods: DataFrame, trip: DataFrame, trip_duty: DataFrame, tr
              .select("empl_rotn_id", F.trim("rotn_prng_nb").alias("rotn_prng_nb"), "rotn_beg_dt"))
     duties = (snapshot(trip_duty, t).where(F.col("duty_perd_lyov_mnt_ct") > 0)
               .select("empl_rotn_id", "actl_duty_rls_gdttm", "duty_perd_lyov_mnt_ct"))
-    rows = (tuples.join(legs, "empl_id")
-            .join(trips, ["empl_rotn_id", "rotn_prng_nb", "rotn_beg_dt"])
+    rows = (legs.join(trips, "empl_rotn_id")
+            .join(tuples, ["empl_id", "rotn_prng_nb", "rotn_beg_dt"])
             .join(duties, "empl_rotn_id"))
     begin = to_second("actl_duty_rls_gdttm")
     return (rows.select(*TRIP_KEYS, begin.alias("begin_ts"),

@@ -50,6 +50,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_named_here: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/spanline/{purpose}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/spanline/{purpose}/{uuid.uuid4().hex}"
+    _named_here.add(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of intermediate data; only one that this process got from ``scratch_dir``."""
+    if folder not in _named_here:
+        raise ValueError(f"not a scratch folder of this run: {folder}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _named_here.remove(folder)

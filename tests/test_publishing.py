@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanline.plans import publishing
 from spanline.plans.rules import Rules
-from spanline.session import scratch_dir
+from spanline.session import checkpoint_root, scratch_dir
 from spanline.sources import publish
 
 D1, D2, D3 = dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(2026, 4, 3)
@@ -41,17 +41,29 @@ def test_csv_feed_text(spark):
                     ("2026-04-02", "", "", "x,y", "B", "0")]
 
 
-def test_json_report_keeps_nulls(spark):
-    df = spark.createDataFrame([(D1, dt.datetime(2026, 4, 1, 5, 6, 7, 5), None)], "d date, ts timestamp_ntz, s string")
+def document(folder, name):
+    """The report's parts, read in the order of their names, as one JSON document."""
+    parts = sorted(glob.glob(os.path.join(folder.replace("file:", ""), name, "part-*")))
+    return json.loads("".join(open(part, encoding="utf-8").read() for part in parts))
+
+
+def test_json_report_is_one_document(spark):
+    rows = [(D1, dt.datetime(2026, 4, 1, 5, 6, 7, 5), None, n) for n in range(50)] + [(D2, None, 'a\n,"b" é', 50)]
+    df = spark.createDataFrame(rows, "d date, ts timestamp_ntz, s string, n int").repartition(7).orderBy(F.desc("n"))
+    folder = scratch_dir(spark, "test_report")
+    back = publish.json_report(spark, df, folder, "r.json", "Title", ["D", "TS", "S", "N"], dt.datetime(2026, 4, 1, 12))
+    expected = [("2026-04-02", None, 'a\n,"b" é', 50)]
+    expected += [("2026-04-01", "2026-04-01 05:06:07", None, n) for n in reversed(range(50))]
+    assert sorted(map(tuple, back.collect()), key=lambda r: -r[3]) == expected
+    report = document(folder, "r.json")
+    assert (report["title"], report["lastModified"], report["columns"]) == ("Title", "2026-04-01 12:00:00", ["D", "TS", "S", "N"])
+    assert report["values"] == [dict(zip(["d", "ts", "s", "n"], row)) for row in expected]
+
+
+def test_json_report_without_rows(spark):
     folder = scratch_dir(spark, "test_report")
-    back = publish.json_report(spark, df, folder, "r.json", "Title", ["D", "TS", "S"], dt.datetime(2026, 4, 1, 12))
-    assert [tuple(r) for r in back.collect()] == [("2026-04-01", "2026-04-01 05:06:07", None)]
-    local = folder.replace("file:", "")
-    lines = [ln for f in glob.glob(os.path.join(local, "r.json", "values", "*.json")) for ln in open(f)]
-    assert json.loads(lines[0]) == {"d": "2026-04-01", "ts": "2026-04-01 05:06:07", "s": None}
-    manifest = publish.read_report_manifest(spark, folder, "r.json").first()
-    assert manifest.title == "Title" and manifest.columns == ["D", "TS", "S"]
-    assert manifest.lastModified == "2026-04-01 12:00:00" and len(manifest.parts) >= 1
+    back = publish.json_report(spark, spark.createDataFrame([], "a int"), folder, "r.json", "T", ["A"], dt.datetime(2026, 4, 1))
+    assert back.count() == 0 and document(folder, "r.json")["values"] == []
 
 
 def test_backfill_restart_equals_uninterrupted(spark, data_dir):
@@ -67,6 +79,9 @@ def test_backfill_restart_equals_uninterrupted(spark, data_dir):
         pass
     assert publishing.completed_dates(spark, out) == {dates[0]}
     resumed = publishing.backfill(spark, base, out, dates, rules)
+    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/spanline/daily/2026-04-1[45]/*")
+    stacked = publishing.stacked_results(whole).groupBy("result").count().collect()
+    assert {r["result"]: r["count"] for r in stacked} == {k: df.count() for k, df in whole.items() if df.count()}
     for key in whole:
         a, b = whole[key], resumed[key].select(*whole[key].columns)
         assert a.count() == b.count()
