@@ -70,6 +70,8 @@ def test_backfill_restart_equals_uninterrupted(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     rules = Rules(updated_at=dt.datetime(2026, 4, 15, 15))
     dates = [dt.date(2026, 4, 14), dt.date(2026, 4, 15)]
+    stages = f"{checkpoint_root(spark).removeprefix('file:')}/spanline/daily/*/*"
+    stages_before = set(glob.glob(stages))
     whole = publishing.backfill(spark, base, scratch_dir(spark, "test_backfill"), dates, rules)
     out = scratch_dir(spark, "test_backfill")
     try:
@@ -79,7 +81,7 @@ def test_backfill_restart_equals_uninterrupted(spark, data_dir):
         pass
     assert publishing.completed_dates(spark, out) == {dates[0]}
     resumed = publishing.backfill(spark, base, out, dates, rules)
-    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/spanline/daily/2026-04-1[45]/*")
+    assert set(glob.glob(stages)) == stages_before
     stacked = publishing.stacked_results(whole).groupBy("result").count().collect()
     assert {r["result"]: r["count"] for r in stacked} == {k: df.count() for k, df in whole.items() if df.count()}
     for key in whole:
