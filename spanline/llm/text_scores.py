@@ -6,8 +6,12 @@ model escapes to the context shorter by one byte, where bytes that the longer on
 are excluded. The chance of an escape is estimated from how many different bytes followed.
 Below the empty context all bytes not seen yet are equally likely.
 
-The plain word-frequency score is given next to it. Counts of frequent words
-are looked up while a text is read. Rare words, too many to send around, are joined.
+All strings of a context and a byte stay in a Spark table, however many there are. Chances
+of strings that are frequent in the texts to score are looked up while a text is read. Rare
+strings, too many to send around, are joined. Only the trie of strings of up to three bytes,
+which has a greatest size, is sent to all tasks.
+
+The plain word-frequency score is given next to it, by frequent and rare words in the same way.
 
 Texts are read with A to Z in lower case and end with an end mark, which is predicted too.
 A null text counts as empty. Without training texts every byte is equally likely. Ids must
@@ -28,12 +32,16 @@ from spanline.llm.language import remainder
 from spanline.llm.tables import kept, read_table
 from spanline.llm.wordhash import FOLD, slices, words_of
 
-#: Bytes of context. The trie of longer contexts is not used if it has more than MAX_NODES strings.
+#: Bytes of context.
 ORDER = 4
-MAX_NODES = 8_000_000
+#: Bytes of the longest strings whose trie is sent to all tasks.
+SHORT = 3
+#: Strings that a task holds at once while it counts them, and while it finds their chances.
+COUNTED = 8_000_000
+BLOCK = 1_000_000
 #: A byte that no text has; it stands before and after each text.
 EDGE = 0xFF
-#: A word is frequent from this part of all words on, so that there are few enough to broadcast.
+#: A word or string is frequent from this part of all on, so that there are few enough to broadcast.
 FREQUENT = 2.0**-20
 
 
@@ -82,7 +90,7 @@ def string_counts(texts: DataFrame, length: int) -> DataFrame:
         for batch in (part for whole in batches for part in slices(whole)):
             new = np.unique(byte_strings(batch.column("text"), length)[0], return_counts=True)
             keys, counts = summed(np.concatenate([keys, new[0]]), np.concatenate([counts, new[1]]))
-            if len(keys) > MAX_NODES:
+            if len(keys) > COUNTED:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
                 keys, counts = keys[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
@@ -90,26 +98,19 @@ def string_counts(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("text").mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
 
 
-def learn(texts: DataFrame, order: int = ORDER) -> list[Level]:
-    """The trie's levels, from the empty context to the longest."""
-    counted = kept(string_counts(texts, order + 1), "strings")
-    while order > 1 and counted.count() > MAX_NODES:
-        shorter = F.col("string").bitwiseAND((1 << 8 * order) - 1)
-        counted = kept(counted.groupBy(shorter.alias("string")).agg(F.sum("n").alias("n")), "strings")
-        order -= 1
-    rows = counted.toArrow().to_pandas()
-    strings, counts = summed(rows["string"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64))
-    by_length = [(strings, counts)]
-    for length in range(order, 0, -1):
-        by_length.append(summed(by_length[-1][0] & np.uint64((1 << 8 * length) - 1), by_length[-1][1]))
-    levels: list[Level] = []
-    for length, (strings, counts) in enumerate(reversed(by_length), 1):
+def trie(strings: np.ndarray, counts: np.ndarray, length: int, shorter: list[Level]) -> list[Level]:
+    """The levels up to strings of ``length`` bytes, on top of those of shorter strings."""
+    by_length = [summed(strings, counts)]
+    for size in range(length - 1, len(shorter), -1):
+        by_length.append(summed(by_length[-1][0] & np.uint64((1 << 8 * size) - 1), by_length[-1][1]))
+    levels = list(shorter)
+    for size, (strings, counts) in enumerate(reversed(by_length), len(shorter) + 1):
         above = strings >> np.uint64(8)
         contexts, total = summed(above, counts)
         kinds = summed(above, np.ones(len(above), np.int64))[1]
         if levels:
             low = levels[-1]
-            suffix = np.uint64((1 << 8 * (length - 1)) - 1)
+            suffix = np.uint64((1 << 8 * (size - 1)) - 1)
             seen = summed(above, low.counts[np.searchsorted(low.strings, strings & suffix)])[1]
             at = np.searchsorted(low.contexts, contexts & (suffix >> np.uint64(8)))
             below = low.total[at] - seen, low.kinds[at] - kinds
@@ -146,6 +147,45 @@ def log_chances(strings: np.ndarray, levels: list[Level]) -> np.ndarray:
     return out
 
 
+def string_chances(wanted: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
+    """The log10 chance of each string of ``wanted`` after the training texts, next to its count there.
+
+    Strings whose contexts end in the same SHORT bytes are looked at together, as longer levels
+    of the trie need no others. With contexts of four bytes these are at most 65,536.
+    """
+    counts = kept(string_counts(training, order + 1), "strings")
+    # At most 256 ** SHORT strings, however large the texts are.
+    ends = counts.groupBy(F.col("string").bitwiseAND((1 << 8 * SHORT) - 1).alias("string")).agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    short = trie(ends["string"].to_numpy(np.int64).view(np.uint64), ends["n"].to_numpy(np.int64), SHORT, [])
+
+    def chances(strings: np.ndarray, trained: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        known, asked = trained > 0, n > 0
+        levels = trie(strings[known], trained[known], order + 1, short)
+        return pa.RecordBatch.from_arrays([pa.array(strings[asked].view(np.int64)), pa.array(n[asked]),
+                                           pa.array(log_chances(strings[asked], levels))], ["string", "n", "chance"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append([column.to_numpy() for column in batch.columns])
+            size += batch.num_rows
+            if size >= BLOCK:
+                ends, strings, trained, n = map(np.concatenate, zip(*held))
+                cut = int(np.searchsorted(ends, ends[-1]))  # the last group may go on
+                if cut:
+                    yield chances(strings[:cut].view(np.uint64), trained[:cut], n[:cut])
+                held, size = [[ends[cut:], strings[cut:], trained[cut:], n[cut:]]], size - cut
+        if size:
+            _, strings, trained, n = map(np.concatenate, zip(*held))
+            yield chances(strings.view(np.uint64), trained, n)
+
+    none = F.lit(0).cast("long")
+    both = counts.select("string", F.col("n").alias("trained"), none.alias("n")).union(wanted.select("string", none, "n"))
+    end = F.shiftright("string", 8).bitwiseAND((1 << 8 * SHORT) - 1).alias("end")
+    grouped = both.select(end, "string", "trained", "n").repartition("end").sortWithinPartitions("end")
+    return grouped.mapInArrow(look_up, "string long, n long, chance double")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word, by its hash, stands in the texts."""
 
@@ -157,11 +197,17 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
 def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Score every document by the model and by the word frequencies of the training texts."""
-    levels = learn(training)
-    top = levels[-1]
-    top_chances = log_chances(top.strings, levels)
+    strings = kept(string_chances(string_counts(documents, ORDER + 1), training), "chances")
+    # At most 1 / FREQUENT strings can be so frequent.
+    often_read = F.col("n") > FREQUENT * strings.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = strings.filter(often_read).toArrow().to_pandas().sort_values("string")
+    usual, usual_chances = rows["string"].to_numpy(np.int64), rows["chance"].to_numpy(np.float64)
     counts = kept(word_counts(training), "words")
     texts = training.count()  # each has one end mark, which counts as a word
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -174,32 +220,37 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            strings, bounds = byte_strings(batch.column("text"), len(levels))
-            at, seen = find(top.strings, strings)
-            chances = top_chances[at] if len(top_chances) else np.zeros(len(strings))
-            chances[~seen] = log_chances(strings[~seen], levels)
+            read_strings, ends = byte_strings(batch.column("text"), ORDER + 1)
+            read_strings = read_strings.view(np.int64)
+            at, seen = find(usual, read_strings)
+            chances = np.zeros(len(read_strings))
+            chances[seen] = usual_chances[at[seen]]
+            unusual = list_array(read_strings[~seen], np.add.reduceat(~seen, ends[:-1], dtype=np.int64))
             found = words_of(batch.column("text"), fold_case=True)
             hashes = found.hashes.view(np.int64)
             place, common = find(frequent, hashes)
             logs = np.zeros(len(hashes))
             logs[common] = np.log10((often[place[common]] + 0.5) / divisor)
             sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[found.bounds]) for x in (logs, common, ~common)]
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[2])]), pa.int32()), pa.array(hashes[~common]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(found.bounds) + 1), pa.array(sums[1].astype(np.int64) + (texts > 0)),
-                 pa.array(sums[0] + end_score), pa.array(np.add.reduceat(chances, bounds[:-1])), rare],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                 pa.array(sums[0] + end_score), pa.array(np.add.reduceat(chances, ends[:-1])),
+                 list_array(hashes[~common], sums[2]), unusual],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "unusual"])
 
     read_rows = kept(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "read")
+        read, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, unusual array<long>"), "read")
     rare = read_rows.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("doc_id").agg(F.count("n").alias("rare_known"),
                                       F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / divisor)).alias("rare_score"))
+    unusual = read_rows.select("doc_id", F.explode("unusual").alias("string")).join(strings.select("string", "chance"), "string")
+    unusual = unusual.groupBy("doc_id").agg(F.sum("chance").alias("unusual_score"))
     zero = F.lit(0)
-    return read_rows.drop("rare").join(rare, "doc_id", "left").select(
+    return read_rows.drop("rare", "unusual").join(rare, "doc_id", "left").join(unusual, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", zero)).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("rare_score", zero)).alias("base_score"),
+        (F.col("score") + F.coalesce("unusual_score", zero)).alias("score"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,6 +178,25 @@ def test_text_scores_match_a_plain_model(documents, nothing):
     assert text_scores.score(nothing, documents).count() == 0
 
 
+def test_rare_strings_are_joined(documents, monkeypatch):
+    training = documents.filter("doc_id % 3 != 0")
+    expected = by_id(text_scores.score(documents, training))
+    monkeypatch.setattr(text_scores, "FREQUENT", 2.0**-9)
+    monkeypatch.setattr(text_scores, "BLOCK", 500)
+    for doc_id, row in by_id(text_scores.score(documents, training)).items():
+        assert tuple(row) == pytest.approx(tuple(expected[doc_id]))
+
+
+def test_contexts_stay_long_when_strings_are_many(spark):
+    """Random characters, made up for the test, with nearly nine million different strings of five bytes."""
+    characters = np.r_[33:65, 91:127].astype(np.uint8)
+    text = np.random.default_rng(5).choice(characters, 9_000_000).tobytes().decode()
+    training = spark.createDataFrame([(at, text[at : at + 500_000]) for at in range(0, len(text), 500_000)], "doc_id int, text string")
+    piece = spark.createDataFrame([(1, text[1000:3000])], "doc_id int, text string")
+    # Few bytes followed each context of four bytes, but some 24 each of three.
+    assert text_scores.score(piece, training).first().score > -2000 * 0.8
+
+
 def test_languages_by_held_out_accuracy(spark, data_dir, nothing):
     folder = os.path.join(data_dir, "sf0.01")
     rows = language.document_languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
