@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from spanline.llm import decontamination, language, packing, repeated_phrases, similarity
 from spanline.llm.tables import kept, read_table
 
+#: Near duplicates share at least so many percent of their runs of so many words.
+SHINGLE = 5
+PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
@@ -23,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    classes = similarity.similar_classes(docs)
+    classes = similarity.similar_classes(docs, SHINGLE, PERCENT)
     copies = classes.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
