@@ -26,10 +26,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    classes = similarity.similar_classes(docs, SHINGLE, PERCENT)
-    copies = classes.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that of the smallest id; rows without words all stay.
+
+    Rows are told apart by a number of their own, as ids may repeat or be null.
+    """
+    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline/rows")
+    classes = similarity.similar_classes(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE, PERCENT)
+    members = rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    firsts = members.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

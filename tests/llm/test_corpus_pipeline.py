@@ -15,3 +15,10 @@ def test_near_copies_at_the_limit_are_dropped(spark):
     texts = [prose(0), prose(0, {25}), prose(100), prose(100, {15, 30})]
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
     assert {row.doc_id for row in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 2, 3}
+
+
+def test_repeated_rows_and_copies_without_id_are_dropped(spark):
+    rows = [(7, prose(0)), (7, prose(0)), (3, prose(0)), (None, prose(0)), (None, prose(100)), (None, prose(100)), (5, ""), (5, ""), (6, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    left = [tuple(row) for row in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(3, prose(0)), (None, prose(100)), (5, ""), (5, ""), (6, None)], key=str)
