@@ -20,8 +20,8 @@ PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    judged = language.predict(docs, language.learn(docs), "_language", "_cosine")
+    """Drop documents without a letter, and those too unlike every learned language for their length."""
+    judged = language.predict(docs, language.learn(docs), "_language", "_cosine", sure=True)
     return judged.filter(F.col("_language") != language.UNKNOWN).select(docs.columns)
 
 

@@ -35,6 +35,9 @@ LETTERS = 64
 RUNS = LETTERS**3
 UNKNOWN = "und"
 SEED = 20
+#: Least cosine of a text in a learned language, for texts of at least so many runs. Random letters and unrelated
+#: languages stay below it, but shorter texts cannot be told apart.
+LEAST_COSINES = {0: 0.0, 32: 0.06, 64: 0.125, 1024: 0.15, 4096: 0.2, 16384: 0.3}
 
 
 class Profiles(NamedTuple):
@@ -120,10 +123,11 @@ def learn(labelled: DataFrame) -> Profiles:
     return Profiles(list(table.index), products.reshape(len(table), RUNS))
 
 
-def score(texts: pa.Array, profiles: Profiles) -> tuple[list[str], np.ndarray]:
-    """The language of each text and its cosine."""
+def score(texts: pa.Array, profiles: Profiles, sure: bool = False) -> tuple[list[str], np.ndarray]:
+    """The language of each text and its cosine; if ``sure``, a text below the least cosine for its length has none."""
     runs, bounds = letter_runs(texts)
-    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    lengths = np.diff(bounds)
+    owners = np.repeat(np.arange(len(texts)), lengths)
     keys = np.sort(owners * RUNS + runs)
     edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
     times = np.diff(np.append(edges, len(keys))).astype(np.float64)
@@ -135,17 +139,20 @@ def score(texts: pa.Array, profiles: Profiles) -> tuple[list[str], np.ndarray]:
     sums = np.array([np.bincount(owners, times * row[runs], len(texts)) for row in profiles.products])
     best = sums.argmax(0)
     cosines = sums.max(0) / np.sqrt(np.maximum(squares, 1) * DIMENSIONS)
-    return [profiles.languages[k] if ok else UNKNOWN for k, ok in zip(best, found)], np.where(found, cosines.clip(0, 1), 0)
+    least = np.array(list(LEAST_COSINES.values()))[np.searchsorted(list(LEAST_COSINES), lengths, "right") - 1]
+    named = found & (cosines >= least) if sure else found
+    return [profiles.languages[k] if ok else UNKNOWN for k, ok in zip(best, named)], np.where(found, cosines.clip(0, 1), 0)
 
 
-def predict(documents: DataFrame, profiles: Profiles, language: str = "lang_pred", cosine: str = "score") -> DataFrame:
+def predict(documents: DataFrame, profiles: Profiles, language: str = "lang_pred", cosine: str = "score",
+            sure: bool = False) -> DataFrame:
     """Add the predicted language and its cosine; columns of these names are replaced."""
     rows = documents.drop(language, cosine)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", `{language}` string, `{cosine}` double"
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            langs, cosines = score(batch.column("text"), profiles)
+            langs, cosines = score(batch.column("text"), profiles, sure)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(cosines, pa.float64())],
                                              [*batch.schema.names, language, cosine])
 

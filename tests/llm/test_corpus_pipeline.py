@@ -1,5 +1,8 @@
 """Stages of the document pipeline on small made-up texts."""
 
+import os
+import random
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string"
@@ -22,3 +25,21 @@ def test_repeated_rows_and_copies_without_id_are_dropped(spark):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     left = [tuple(row) for row in corpus_pipeline.one_of_each(spark, docs, "").collect()]
     assert sorted(left, key=str) == sorted([(3, prose(0)), (None, prose(100)), (5, ""), (5, ""), (6, None)], key=str)
+
+
+POLISH = """Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem
+i sumieniem i powinni postępować wobec innych w duchu braterstwa."""
+RUSSIAN = """Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и
+должны поступать в отношении друг друга в духе братства."""
+
+
+def test_texts_in_no_learned_language_are_dropped(spark, data_dir):
+    known = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    draw = random.Random(4)
+    # Random letters, made up for the test.
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=size)) for size in (150, 1500, 6000, 100_000)]
+    short = ["That it.", "The", "and of the"]
+    added = [(-1 - k, text, None) for k, text in enumerate(short + [POLISH, RUSSIAN, *noise])]
+    docs = known.union(spark.createDataFrame(added, "doc_id long, text string, lang string"))
+    left = {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").select("doc_id").collect()}
+    assert left == {row.doc_id for row in known.select("doc_id").collect()} | {-1, -2, -3}
