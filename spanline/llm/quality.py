@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from spanline.llm.tables import read_table
 from spanline.llm.wordhash import SPACES, Words, mixed, run_hashes, slices, words_of
 
-#: Least ratio and greatest ratio for texts of at least so many bytes.
-BANDS = {0: (0.0, 2.0), 64: (0.0, 2.6), 256: (1.1, 3.0), 1024: (1.3, 3.6), 4096: (1.4, 4.2), 16384: (1.5, 5.0)}
+#: Least ratio and greatest ratio for texts of at least so many bytes. From 2,048 bytes on, words of random letters
+#: stay below the least ratio (they reach 1.72, later 1.75). Shorter prose compresses no better than they do.
+BANDS = {0: (0.0, 2.0), 64: (0.0, 2.6), 256: (1.1, 3.0), 1024: (1.3, 3.6), 2048: (1.74, 3.6), 4096: (1.8, 4.2), 16384: (1.9, 5.0)}
 CHUNK_BYTES = 4096
 #: Of a text's chunks, the part that may lie outside the band.
 ODD_CHUNKS = 0.25

@@ -106,6 +106,18 @@ def test_compression_bands_reject_both_ends():
     assert not quality.in_band(len(noise), len(zstandard.compress(noise)))
 
 
+def test_random_letters_are_rejected_and_prose_is_kept(spark, data_dir):
+    draw = random.Random(2)
+    # Words of random letters, made up for the test.
+    words = lambda letters, size: " ".join("".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(size))[:size]
+    noise = [words(letters, size) for letters in ("abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyz0123456789")
+             for size in (2048, 4000, 6000, 32_768, 100_000)]
+    got = quality.measure(spark.createDataFrame(list(enumerate(noise)), "doc_id int, text string")).collect()
+    assert not any(row.kept or row.base_failed for row in got)
+    prose = quality.quality_rules(spark, os.path.join(data_dir, "sf0.01")).where("not base_failed").collect()
+    assert len(prose) > 800 and all(row.kept for row in prose)
+
+
 def test_repeated_windows_are_removed(documents, nothing):
     got, seen, removed = by_id(repeated_phrases.without_repeats(documents, "had", "lost")), set(), 0
     for doc_id, text in TEXTS.items():
