@@ -42,6 +42,14 @@ class Words(NamedTuple):
     bounds: np.ndarray
     text_bounds: np.ndarray
 
+    def without(self, gone: np.ndarray, document: int) -> str:
+        """A document's text without the words that ``gone`` marks; a space stands where words were removed."""
+        first, last = self.bounds[document], self.bounds[document + 1]
+        left = np.concatenate([[False], ~gone[first:last], [False]])
+        edges = np.flatnonzero(left[1:] != left[:-1])
+        begins, ends = self.starts[first + edges[::2]], self.ends[first + edges[1::2] - 1]
+        return b" ".join([self.data[a:b].tobytes() for a, b in zip(begins, ends)]).decode()
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix64 finaliser)."""
