@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanline.functions.profile import parse_profile
 from spanline.functions.profile import profile_label as label_text
 from spanline.operators.temporal import snapshot
-from spanline.plans import analysis, checks, orders, timelines
+from spanline.plans import analysis, awards, checks, orders, timelines, workload
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
 from spanline.plans import current_state, publishing
@@ -83,6 +83,18 @@ def open_demand(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES
     return daily(spark, base_dir, rules).open_demand
 
 
+def short_call_awards(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Open short-call shifts with the reserve pilot who takes each when pilots choose by seniority."""
+    run = daily(spark, base_dir, rules)
+    return awards.short_call_awards(run.open_demand, run.reserve_availability, run.requests_for_day,
+                                    checks.seniority_on_day(run.t.seniority, rules.target_day))
+
+
+def peak_duty_load(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The most duty hours each pilot has within any 168 consecutive hours, and when."""
+    return workload.peak_duty_load(daily(spark, base_dir, rules).duty_periods, rules)
+
+
 def quota_seniority_on_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly quota and seniority per pilot for the bid period holding tomorrow."""
     return daily(spark, base_dir, rules).quota_seniority

@@ -144,6 +144,19 @@ def assign_islands(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts",
     return tagged.select("_row.*", begin, end, F.col("_head").alias(island_col))
 
 
+def latest_before(df: DataFrame, keys: Sequence[str], at: str, value: str, name: str,
+                  split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
+    """Carry the greatest ``value`` forward: each row gets that of its key's earlier rows as ``name``.
+
+    Facts and versions go in one stream, ordered by ``at``; facts have a null value and come
+    before versions of the same instant, so they see only strictly earlier ones. A segmented
+    scan, split by day. Returns ``keys + [at, value, name]``.
+    """
+    keys = list(keys)
+    rows = _prev_end(_packed(df, keys, at, value), at, value, [F.col(at), F.col(value).asc_nulls_first()], split_days)
+    return rows.select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], at, value, F.col("_prev").alias(name))
+
+
 def drop_contained(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts", end: str = "end_ts",
                    split_days: int | None = DEFAULT_SPLIT_DAYS, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct periods per key that no other, different period of the key contains.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanline.functions.periods import ALWAYS_KNOWN, add_hours, seconds_between
-from spanline.operators.intervals import assign_islands, coalesce_periods, drop_contained
+from spanline.functions.periods import ALWAYS_KNOWN, add_hours, day_number, seconds_between
+from spanline.operators.intervals import assign_islands, coalesce_periods, drop_contained, latest_before
 from spanline.plans.rules import Rules
 
 PIECE_COLUMNS = ["empl_id", "crtn_gdttm", "begin_ts", "end_ts"]
@@ -41,25 +41,34 @@ def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
 
     Pieces are grouped into blocks (merged islands per pilot). Where all pieces of a
     block were recorded before the block began, each was known to every other, so the
-    block is one rest with the latest creation time; no pieces are compared. Only in
-    blocks with a piece recorded later is each piece, as an anchor, paired with those
-    that begin no earlier and were known in time. The members of an anchor take the
-    latest creation time among them and are merged per creation time.
+    block is one rest with the latest creation time; no pieces are compared.
+
+    In the other blocks, what is known at a begin changes only when a piece is recorded.
+    Of the begins between two recordings the first one sees all that the later ones see,
+    so it alone is an anchor. The pieces of an anchor are those recorded before it that
+    begin no earlier; they take the latest creation time among them and are merged per
+    creation time. A piece recorded after its own begin needs no anchor: the first piece
+    that it could join begins later, was known by then, and sees at least as much.
     """
+    block = ["empl_id", "block"]
     blocks = assign_islands(pieces, ["empl_id"], island_col="block", split_days=rules.split_days)
-    spans = blocks.groupBy("empl_id", "block").agg(F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
+    spans = blocks.groupBy(block).agg(F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
     all_known = F.col("crtn_gdttm") < F.col("block")
     settled = spans.where(all_known).select("empl_id", "crtn_gdttm", F.col("block").alias("begin_ts"), "end_ts")
-    open_blocks = blocks.join(spans.where(~all_known).select("empl_id", "block"), ["empl_id", "block"])
-    anchor = open_blocks.select("empl_id", "block", F.col("crtn_gdttm").alias("x_crtn"),
-                                F.col("begin_ts").alias("x_begin"), F.col("end_ts").alias("x_end"))
-    member = open_blocks.select("empl_id", "block", F.col("crtn_gdttm").alias("y_crtn"),
-                                F.col("begin_ts").alias("y_begin"), F.col("end_ts").alias("y_end"))
-    pairs = anchor.join(member, ["empl_id", "block"]).where(
-        (F.col("y_crtn") < F.col("x_begin")) & (F.col("x_crtn") < F.col("y_begin")) & (F.col("y_begin") >= F.col("x_begin")))
-    latest = F.max("y_crtn").over(Window.partitionBy("empl_id", "x_begin", "x_end"))
-    tagged = pairs.select("empl_id", latest.alias("crtn_gdttm"), F.col("y_begin").alias("begin_ts"),
-                          F.col("y_end").alias("end_ts")).distinct()
+    open_blocks = blocks.join(spans.where(~all_known).select(block), block).select(*block, "crtn_gdttm", "begin_ts", "end_ts")
+
+    begins = open_blocks.where("crtn_gdttm < begin_ts").select(*block, F.col("begin_ts").alias("at"), F.lit(None).cast("timestamp_ntz").alias("recorded"))
+    recordings = open_blocks.select(*block, F.col("crtn_gdttm").alias("at"), F.col("crtn_gdttm").alias("recorded"))
+    swept = latest_before(begins.union(recordings).distinct(), block, "at", "recorded", "known", rules.split_days)
+    anchors = swept.where("recorded is null").groupBy(*block, "known").agg(F.min("at").alias("anchor")).drop("known")
+
+    # A piece waits from its recording to its begin and meets the anchors of those days.
+    waits = F.sequence(day_number(F.least(F.greatest("crtn_gdttm", "block"), F.col("begin_ts"))), day_number("begin_ts"))
+    waiting = open_blocks.withColumn("day", F.explode(waits))
+    members = waiting.join(anchors.withColumn("day", day_number("anchor")), [*block, "day"]).where(
+        (F.col("crtn_gdttm") < F.col("anchor")) & (F.col("anchor") <= F.col("begin_ts")))
+    latest = F.max("crtn_gdttm").over(Window.partitionBy("empl_id", "anchor"))
+    tagged = members.select("empl_id", latest.alias("crtn_gdttm"), "begin_ts", "end_ts").distinct()
     joined = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
     return joined.unionByName(settled.select(*joined.columns))
 

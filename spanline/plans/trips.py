@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanline.functions.codes import action_live
@@ -28,9 +28,10 @@ def duty_periods(trip: DataFrame, trip_duty: DataFrame, trip_leg: DataFrame, pil
         "empl_rotn_id", "crew_bid_perd_cd", "rotn_prng_nb", "rotn_beg_dt")
     bids = bid_periods_near(bid_period, d, rules.trip_bid_pad_days, rules.role).select("crew_bid_perd_cd")
     trips = trips.join(F.broadcast(bids), "crew_bid_perd_cd", "left_semi")
-    duties = snapshot(trip_duty, t).select(
-        "empl_rotn_id", "empl_rotn_duty_sq_nb", "sch_duty_rpt_gdttm", "actl_duty_rls_gdttm",
-        "sch_duty_rpt_ldttm", "sch_duty_rls_ldttm")
+    # Several versions of a duty may be valid at once; they are one duty, from its earliest report to its latest release.
+    duties = snapshot(trip_duty, t).groupBy("empl_rotn_id", "empl_rotn_duty_sq_nb").agg(
+        F.min(to_second("sch_duty_rpt_gdttm")).alias("bg"), F.max(add_minutes(to_second("actl_duty_rls_gdttm"), 1)).alias("en"),
+        F.min("sch_duty_rpt_ldttm").alias("sch_duty_rpt_ldttm"), F.max("sch_duty_rls_ldttm").alias("sch_duty_rls_ldttm"))
     legs = (snapshot(trip_leg, t)
             .where(action_live("rotn_actn_cd", DEAD_TRIP) & F.col("empl_id").isNotNull())
             .select("empl_rotn_id", "empl_rotn_duty_sq_nb", "rotn_flt_leg_sq_nb", "empl_id",
@@ -42,13 +43,7 @@ def duty_periods(trip: DataFrame, trip_duty: DataFrame, trip_leg: DataFrame, pil
     rows = rows.join(cats, (F.col("empl_id") == F.col("c_empl_id"))
                      & (F.to_date("sch_duty_rpt_ldttm") <= F.col("c_exp"))
                      & (F.to_date("sch_duty_rls_ldttm") >= F.col("c_eff")))
-    w = Window.partitionBy("empl_rotn_id", "empl_id", "crew_bid_perd_cd", "rotn_prng_nb",
-                           "rotn_beg_dt", "empl_rotn_duty_sq_nb")
-    rows = (rows
-            .withColumn("bg", F.min(to_second("sch_duty_rpt_gdttm")).over(w))
-            .withColumn("en", F.max(add_minutes(to_second("actl_duty_rls_gdttm"), 1)).over(w))
-            .withColumn("en", repair_overnight("bg", "en"))
-            .where(F.col("en").isNotNull() & (F.col("bg") < F.col("en"))))
+    rows = rows.withColumn("en", repair_overnight("bg", "en")).where(F.col("en").isNotNull() & (F.col("bg") < F.col("en")))
     return rows.select(
         "base", "fleet", "seat", "crew_bid_perd_cd", "empl_id",
         F.lit(ROTATION_CODE).alias("atvy_stt_cd"),
@@ -112,23 +107,20 @@ WITH {CATEGORY_ON_DAY_CTE},
 t AS (SELECT * FROM trip WHERE {_VALID} AND upper(trim(rotn_actn_cd)) <> 'DELETE'),
 b AS (SELECT crew_bid_perd_cd FROM bid_period WHERE empl_role_cd = 'P'
         AND DATE '2026-04-16' BETWEEN crew_bid_perd_strt_dt - INTERVAL 45 DAY AND crew_bid_perd_end_dt + INTERVAL 45 DAY),
-d AS (SELECT * FROM trip_duty WHERE {_VALID}),
+d AS (
+  SELECT empl_rotn_id, empl_rotn_duty_sq_nb, min(date_trunc('second', sch_duty_rpt_gdttm)) AS bg,
+    max(date_trunc('second', actl_duty_rls_gdttm) + INTERVAL 1 MINUTE) AS en0,
+    min(CAST(sch_duty_rpt_ldttm AS DATE)) AS first_dt, max(CAST(sch_duty_rls_ldttm AS DATE)) AS last_dt
+  FROM trip_duty WHERE {_VALID} GROUP BY ALL),
 l AS (SELECT * FROM trip_leg WHERE {_VALID} AND upper(trim(rotn_actn_cd)) <> 'DELETE' AND empl_id IS NOT NULL),
-j AS (
-  SELECT c.base, c.fleet, c.seat, t.crew_bid_perd_cd, l.empl_id, t.rotn_prng_nb, t.rotn_beg_dt, t.empl_rotn_id,
-    d.empl_rotn_duty_sq_nb, l.rotn_flt_leg_sq_nb, l.flt_leg_id, l.flt_leg_hst_id, l.grnd_leg_id, l.grnd_misc_leg_id,
-    d.sch_duty_rpt_gdttm, d.actl_duty_rls_gdttm
+x AS (
+  SELECT c.base, c.fleet, c.seat, t.crew_bid_perd_cd, l.empl_id, t.rotn_prng_nb, t.rotn_beg_dt,
+    l.empl_rotn_duty_sq_nb, l.rotn_flt_leg_sq_nb, l.flt_leg_id, l.flt_leg_hst_id, l.grnd_leg_id, l.grnd_misc_leg_id,
+    d.bg, CASE WHEN d.bg > d.en0 THEN d.en0 + INTERVAL 1 DAY ELSE d.en0 END AS en
   FROM t JOIN d ON t.empl_rotn_id = d.empl_rotn_id
   JOIN l ON l.empl_rotn_id = d.empl_rotn_id AND l.empl_rotn_duty_sq_nb = d.empl_rotn_duty_sq_nb
-  JOIN category_on_day c ON l.empl_id = c.empl_id AND CAST(d.sch_duty_rpt_ldttm AS DATE) <= c.exp_dt
-    AND CAST(d.sch_duty_rls_ldttm AS DATE) >= c.empl_plt_pstn_catg_eff_dt
-  WHERE t.crew_bid_perd_cd IN (SELECT crew_bid_perd_cd FROM b)
-), w AS (
-  SELECT *, min(date_trunc('second', sch_duty_rpt_gdttm)) OVER p AS bg,
-    max(date_trunc('second', actl_duty_rls_gdttm) + INTERVAL 1 MINUTE) OVER p AS en0
-  FROM j WINDOW p AS (PARTITION BY empl_rotn_id, empl_id, crew_bid_perd_cd, rotn_prng_nb, rotn_beg_dt,
-                      empl_rotn_duty_sq_nb)
-), x AS (SELECT *, CASE WHEN bg > en0 THEN en0 + INTERVAL 1 DAY ELSE en0 END AS en FROM w)
+  JOIN category_on_day c ON l.empl_id = c.empl_id AND d.first_dt <= c.exp_dt AND d.last_dt >= c.empl_plt_pstn_catg_eff_dt
+  WHERE t.crew_bid_perd_cd IN (SELECT crew_bid_perd_cd FROM b))
 SELECT base, fleet, seat, crew_bid_perd_cd, empl_id, 'xROTN' AS atvy_stt_cd, trim(rotn_prng_nb) AS rotn_prng_nb,
   rotn_beg_dt, empl_rotn_duty_sq_nb, rotn_flt_leg_sq_nb, coalesce(flt_leg_id, -1) AS flt_leg_id,
   coalesce(flt_leg_hst_id, -1) AS flt_leg_hst_id, coalesce(grnd_leg_id, -1) AS grnd_leg_id,
