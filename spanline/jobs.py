@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spanline.functions.profile import parse_profile
 from spanline.functions.profile import profile_label as label_text
 from spanline.operators.temporal import snapshot
-from spanline.plans import analysis, awards, checks, orders, timelines, workload
+from spanline.plans import analysis, awards, checks, orders, outlook, timelines, usage, workload
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
 from spanline.plans import current_state, publishing
@@ -95,6 +95,26 @@ def peak_duty_load(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RU
     return workload.peak_duty_load(daily(spark, base_dir, rules).duty_periods, rules)
 
 
+def assignable_windows(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All coming periods in which a reserve pilot is free for a short call."""
+    run = daily(spark, base_dir, rules)
+    return outlook.assignable_windows(spark, run.protected_periods, run.prospective_rest, rules)
+
+
+def reserve_availability_reasons(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Why each pilot on reserve tomorrow is or isn't in the availability list, and what blocks the time."""
+    run = daily(spark, base_dir, rules)
+    windows = outlook.assignable_windows(spark, run.protected_periods, run.prospective_rest, rules)
+    return outlook.availability_reasons(spark, run.full_schedule, run.protected_periods, windows, run.reserve_availability,
+                                        run.t.employee, rules)
+
+
+def short_call_usage_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short calls per pilot and bid period as the quota, the statuses and the awarded shifts count them."""
+    t = _tables(spark, base_dir)
+    return usage.short_call_usage_check(t.monthly_quota, status_current_upsert(spark, base_dir), t.status_code, t.open_shift, t.bid_period)
+
+
 def quota_seniority_on_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly quota and seniority per pilot for the bid period holding tomorrow."""
     return daily(spark, base_dir, rules).quota_seniority

@@ -94,9 +94,13 @@ class DailyRun:
         return self._keep(rest.rest_pieces(self.status_periods, self.blank_days, self.full_schedule, self.rules),
                           "rest_pieces")
 
+    @functools.cached_property
+    def rest_blocks(self) -> DataFrame:
+        return self._keep(rest.rest_blocks(self.rest_pieces, self.rules), "rest_blocks")
+
     @functools.cached_property
     def rest_chains(self) -> DataFrame:
-        return self._keep(rest.known_rest_chains(self.rest_pieces, self.rules), "rest_chains")
+        return self._keep(rest.known_rest_chains(self.rest_blocks, self.rules), "rest_chains")
 
     @functools.cached_property
     def prospective_rest(self) -> DataFrame:

@@ -35,12 +35,18 @@ def reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
     return coalesce_periods(kept, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
 
 
-def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
+def rest_blocks(pieces: DataFrame, rules: Rules) -> DataFrame:
+    """Each rest piece with the begin of its block, the merged island of the pilot's pieces that holds it."""
+    blocks = assign_islands(pieces, ["empl_id"], island_col="block", split_days=rules.split_days)
+    return blocks.select("empl_id", "block", "crtn_gdttm", "begin_ts", "end_ts")
+
+
+def known_rest_chains(blocks: DataFrame, rules: Rules) -> DataFrame:
     """Join adjoining rest pieces into one rest only where each piece was recorded
     before the other began (:func:`reduce_chains` finishes the job).
 
-    Pieces are grouped into blocks (merged islands per pilot). Where all pieces of a
-    block were recorded before the block began, each was known to every other, so the
+    ``blocks`` are the pieces from :func:`rest_blocks`. Where all pieces of a block were
+    recorded before the block began, each was known to every other, so the
     block is one rest with the latest creation time; no pieces are compared.
 
     In the other blocks, what is known at a begin changes only when a piece is recorded.
@@ -51,11 +57,10 @@ def known_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
     that it could join begins later, was known by then, and sees at least as much.
     """
     block = ["empl_id", "block"]
-    blocks = assign_islands(pieces, ["empl_id"], island_col="block", split_days=rules.split_days)
     spans = blocks.groupBy(block).agg(F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
     all_known = F.col("crtn_gdttm") < F.col("block")
     settled = spans.where(all_known).select("empl_id", "crtn_gdttm", F.col("block").alias("begin_ts"), "end_ts")
-    open_blocks = blocks.join(spans.where(~all_known).select(block), block).select(*block, "crtn_gdttm", "begin_ts", "end_ts")
+    open_blocks = blocks.join(spans.where(~all_known).select(block), block)
 
     begins = open_blocks.where("crtn_gdttm < begin_ts").select(*block, F.col("begin_ts").alias("at"), F.lit(None).cast("timestamp_ntz").alias("recorded"))
     recordings = open_blocks.select(*block, F.col("crtn_gdttm").alias("at"), F.col("crtn_gdttm").alias("recorded"))
@@ -93,4 +98,4 @@ def with_cover(chains: DataFrame, rules: Rules) -> DataFrame:
 
 def rest_from_pieces(pieces: DataFrame, rules: Rules) -> DataFrame:
     """Chain rest pieces, reduce the chains, and add hours and the cover window."""
-    return with_cover(reduce_chains(known_rest_chains(pieces, rules), rules), rules)
+    return with_cover(reduce_chains(known_rest_chains(rest_blocks(pieces, rules), rules), rules), rules)

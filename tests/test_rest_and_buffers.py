@@ -32,7 +32,7 @@ def pieces(spark, rows):
 
 
 def chain(pieces_df, rules):
-    return rest.reduce_chains(rest.known_rest_chains(pieces_df, rules), rules)
+    return rest.reduce_chains(rest.known_rest_chains(rest.rest_blocks(pieces_df, rules), rules), rules)
 
 
 def merge(periods):
