@@ -25,31 +25,37 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return judged.filter(F.col("_language") != language.UNKNOWN).select(docs.columns)
 
 
-def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that of the smallest id; rows without words all stay.
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row with a number of its own in ``row``, as ids may repeat or be null; its columns are in ``doc``."""
+    return kept(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "pipeline/rows")
+
 
-    Rows are told apart by a number of their own, as ids may repeat or be null.
-    """
-    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline/rows")
-    classes = similarity.similar_classes(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE, PERCENT)
-    members = rows.select("_row", "doc_id").join(classes.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    firsts = members.groupBy("component_id").agg(first).select("first._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of each group of near duplicates, that of the smallest id; rows without words all stay."""
+    rows = numbered(docs)
+    classes = similarity.similar_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"), SHINGLE, PERCENT)
+    members = rows.select("row", "doc.doc_id").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    firsts = members.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that occur earlier, and documents of which nothing is left."""
-    left = repeated_phrases.without_repeats(docs, "_words", "_removed").filter("_removed = 0 or _removed < _words")
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return left.select(docs.columns)
+    """Remove passages that occur in an earlier row, and documents of which nothing is left."""
+    others = F.struct(*[F.col("doc").getField(name).alias(name) for name in docs.columns if name != "text"]).alias("others")
+    rows = numbered(docs).select(F.col("row").alias("doc_id"), "doc.text", others)
+    left = repeated_phrases.without_repeats(rows).filter("n_removed = 0 or n_removed < n_words")
+    columns = {name: F.col("text") if name == "text" else F.col("others").getField(name) for name in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return left.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def no_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.contaminated(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ many different gaps open, so that later pieces fill them exactly. A new sequence
 only for a piece that no open one has room for.
 
 Short pieces are dealt at random to groups of bounded size, which are packed side by side.
-A null text counts as empty and holds the end id alone. Repeated ids and rows are packed
+A null text counts as empty and holds the end id alone. Null and repeated ids and repeated rows are packed
 like any others, other columns are ignored, and an empty table gives no piece.
 """
 
@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,12 +87,12 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     row = F.monotonically_increasing_id()
     dealt = short.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", row), F.lit(groups)))
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(rows: pa.Table) -> pa.Table:
         numbers, offsets = place(rows["length"].to_numpy(), sequence)
-        rows["sequence_id"], rows["offset"] = rows["group"] * 2**32 + numbers, offsets
-        return rows.drop(columns="group")
+        numbers += rows["group"].to_numpy() << 32
+        return rows.drop_columns("group").append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offsets))
 
-    packed = dealt.groupBy("group").applyInPandas(pack_group, PLACED)
+    packed = dealt.groupBy("group").applyInArrow(pack_group, PLACED)
     alone = full.withColumn("sequence_id", -1 - row).withColumn("offset", F.lit(0).cast("long"))
     return packed.unionByName(alone)
 

@@ -4,9 +4,12 @@ A window is a run of 20 words. A window whose words also start earlier (in a doc
 a smaller id, or earlier in the same one) is a repeat, and its words are removed.
 
 1. Each window is marked by one phrase of six words in it, the one with the smallest hash,
-   so that equal windows have equal phrases. Phrases that mark text twice or more recur.
-2. Recurring phrases are compiled into Aho-Corasick automata of bounded size (shards), and
-   all documents stream through each of them. That locates every place that may recur.
+   so that equal windows have equal phrases. Of the 14 other words of a window at least seven
+   stand on one side of its phrase. So a passage is confirmed if its phrase recurs together
+   with the seven words before it, or with the seven after it; no other can be a repeat.
+2. Confirmed phrases are compiled into Aho-Corasick automata of bounded size (shards), one
+   after the other, and all documents stream through each. That locates every place that may
+   be repeated. The driver holds the phrases of one shard at a time.
 3. The windows around a phrase form one passage. Of equal passages only the first is looked
    at further: its windows are compared one by one with those of other passages that
    have the same phrase. So a passage that very many documents share costs little.
@@ -17,6 +20,7 @@ Repeated rows, and other columns, are kept. An empty table gives no row.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,12 +30,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spanline.llm.tables import kept, read_table
+from spanline.llm.tables import dropped, kept, read_table
 from spanline.llm.wordhash import Words, mixed, run_hashes, slices, words_of
 
 WINDOW = 20
 PHRASE = 6
+#: Words next to a phrase that must recur with it.
+BESIDE = 7
+#: Bits of a word's hash that stand for the word in a phrase, and bits for the words beside the phrase.
+LETTER_BITS = 7
+BESIDE_BITS = 64 - PHRASE * LETTER_BITS
 #: Phrases in one automaton, some 200 bytes each.
 SHARD_PHRASES = 400_000
 #: Low bits that hold a place while phrases are compared by hash.
@@ -46,16 +56,16 @@ class Passages(NamedTuple):
     counts: np.ndarray
 
 
-def symbols_of(words: Words) -> np.ndarray:
-    """One letter of eight bits for each word."""
-    return (words.hashes >> np.uint64(56)).astype(np.uint8)
+def letters_of(words: Words) -> np.ndarray:
+    """One small letter for each word."""
+    return (words.hashes >> np.uint64(64 - LETTER_BITS)).astype(np.uint8)
 
 
-def phrase_keys(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+def phrase_keys(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The letters of the phrases at the places, as one number each."""
-    keys = np.zeros(len(places), np.int64)
+    keys = np.zeros(len(places), np.uint64)
     for k in range(PHRASE):
-        keys = keys << 8 | symbols[places + k]
+        keys = keys << np.uint64(LETTER_BITS) | letters[places + k]
     return keys
 
 
@@ -76,30 +86,39 @@ def passages_of(words: Words) -> Passages:
     return Passages(place[starts], windows[starts], np.diff(np.append(starts, len(place))))
 
 
-def recurring_phrases(documents: DataFrame) -> DataFrame:
-    """Keys of phrases that mark two or more passages."""
+def confirmed_phrases(documents: DataFrame) -> DataFrame:
+    """Keys of phrases that occur twice or more with the same words on one side."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             words = words_of(batch.column("text"))
-            keys, counts = np.unique(phrase_keys(symbols_of(words), passages_of(words).phrases), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts, pa.int32())], ["phrase", "n"])
+            places, runs = passages_of(words).phrases, run_hashes(words.hashes, BESIDE)
+            phrases = phrase_keys(letters_of(words), places) << np.uint64(BESIDE_BITS)
+            document, found = np.searchsorted(words.bounds, places, "right") - 1, []
+            after, before = places + PHRASE + BESIDE <= words.bounds[document + 1], places - BESIDE >= words.bounds[document]
+            for side, (at, inside) in enumerate(((places + PHRASE, after), (places - BESIDE, before))):
+                beside = runs[at[inside]] >> np.uint64(65 - BESIDE_BITS) << np.uint64(1) | np.uint64(side)
+                found.append(phrases[inside] | beside)
+            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int32())], ["key", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "phrase long, n int")
-    return counted.groupBy("phrase").agg(F.sum("n").alias("n")).filter("n > 1").select("phrase")
+    counted = documents.select("text").mapInArrow(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
+    return counted.filter("n > 1").select(F.shiftrightunsigned("key", BESIDE_BITS).alias("phrase")).distinct()
 
 
 #: The last automaton, by its phrases, for a process's next tasks.
 COMPILED: dict[bytes, ahocorasick.Automaton] = {}
 
 
-def automaton_of(phrases: bytes) -> ahocorasick.Automaton:
+def automaton_of(phrases: np.ndarray) -> ahocorasick.Automaton:
     """The automaton of some phrases; one at most is in memory."""
-    if phrases in COMPILED:
-        return COMPILED[phrases]
+    name = phrases.tobytes()
+    if name in COMPILED:
+        return COMPILED[name]
     COMPILED.clear()
-    automaton = COMPILED[phrases] = ahocorasick.Automaton()
-    letters = np.frombuffer(phrases, ">i8").view(np.uint8).reshape(-1, 8)[:, 8 - PHRASE :].tobytes().decode("latin-1")
+    automaton = COMPILED[name] = ahocorasick.Automaton()
+    shifts = np.arange(PHRASE - 1, -1, -1) * LETTER_BITS
+    letters = (phrases[:, None] >> shifts & (1 << LETTER_BITS) - 1).astype(np.uint8).tobytes().decode("latin-1")
     for at in range(0, len(letters), PHRASE):
         automaton.add_word(letters[at : at + PHRASE], 1)
     automaton.make_automaton()
@@ -108,17 +127,18 @@ def automaton_of(phrases: bytes) -> ahocorasick.Automaton:
 
 def locate(documents: DataFrame, phrases: np.ndarray) -> DataFrame:
     """Every passage marked by one of the phrases, with the hashes of its windows."""
-    packed = np.sort(phrases).astype(">i8").tobytes()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = automaton_of(packed)
+        automaton = automaton_of(phrases)
         for batch in (part for whole in batches for part in slices(whole)):
             words = words_of(batch.column("text"))
-            found, symbols = passages_of(words), symbols_of(words)
-            ends = np.fromiter((end for end, _ in automaton.iter(symbols.tobytes().decode("latin-1"))), np.int64)
-            here = np.zeros(len(symbols) + 1, bool)
+            found, letters = passages_of(words), letters_of(words)
+            ends = np.fromiter((end for end, _ in automaton.iter(letters.tobytes().decode("latin-1"))), np.int64)
+            here = np.zeros(len(letters) + 1, bool)
             here[ends - PHRASE + 1] = True
-            phrases, starts, counts = (x[here[found.phrases]] for x in found)
+            here = here[found.phrases]
+            names = run_hashes(words.hashes, PHRASE)
+            places, starts, counts = (x[here] for x in found)
             hashes = run_hashes(words.hashes, WINDOW)
             doc = np.searchsorted(words.bounds, starts, "right") - 1
             same = mixed(hashes[starts] + mixed(hashes[starts + counts - 1] + counts.astype(np.uint64))).view(np.int64) if len(starts) else starts
@@ -126,7 +146,7 @@ def locate(documents: DataFrame, phrases: np.ndarray) -> DataFrame:
             inside = np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
             windows = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[inside].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(phrase_keys(symbols, phrases)), pa.array(same), batch.column("doc_id").take(pa.array(doc)),
+                [pa.array(names[places].view(np.int64)), pa.array(same), batch.column("doc_id").take(pa.array(doc)),
                  pa.array((starts - words.bounds[doc]).astype(np.int32)), windows], ["phrase", "passage", "doc_id", "start", "windows"])
 
     return documents.mapInArrow(find, "phrase long, passage long, doc_id long, start int, windows array<long>")
@@ -134,14 +154,16 @@ def locate(documents: DataFrame, phrases: np.ndarray) -> DataFrame:
 
 def repeats(documents: DataFrame) -> DataFrame:
     """Runs of repeated windows: document, first window and number of windows."""
-    phrases = kept(recurring_phrases(documents), "phrases")
-    shards = max(1, -(-phrases.count() // SHARD_PHRASES))
-    located = None
+    phrases = kept(confirmed_phrases(documents), "phrases")
+    shards, parts = -(-phrases.count() // SHARD_PHRASES), []
     for shard in range(shards):
-        some = phrases.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow().to_pandas()["phrase"].to_numpy(np.int64)
-        part = locate(documents, some)
-        located = part if located is None else located.union(part)
-    located = kept(located, "located")
+        some = phrases.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow()["phrase"].to_numpy()
+        some = np.sort(some)
+        parts.append(kept(locate(documents, some), "located"))
+    if not parts:
+        dropped(phrases)
+        return documents.sparkSession.createDataFrame([], "doc_id long, start int, n int")
+    located = functools.reduce(DataFrame.union, parts)
 
     at = F.struct("doc_id", "start")
     first = located.groupBy("phrase", "passage").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
@@ -155,7 +177,9 @@ def repeats(documents: DataFrame) -> DataFrame:
     windows = windows.select("window", "doc_id", (F.col("start") + F.col("k")).alias("start"))
     earliest = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = windows.join(earliest.select("window", "first"), "window").filter(at != F.col("first"))
-    return again.union(later.select("doc_id", "start", F.lit(1)))
+    found = kept(again.union(later.select("doc_id", "start", F.lit(1).alias("n"))), "repeats")
+    dropped(phrases, first, *parts)
+    return found
 
 
 def without_repeats(documents: DataFrame, words: str = "n_words", removed: str = "n_removed") -> DataFrame:
@@ -167,7 +191,7 @@ def without_repeats(documents: DataFrame, words: str = "n_words", removed: str =
     by_document = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
     rows = documents.drop(words, removed).join(by_document, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     names = [name for name in rows.columns if name != "_runs"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_runs")
+    schema = StructType([field for field in rows.schema if field.name != "_runs"]).add(words, "long").add(removed, "long")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -191,7 +215,7 @@ def without_repeats(documents: DataFrame, words: str = "n_words", removed: str =
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(found.bounds)), pa.array(lost, pa.int64())],
                                              [*names, words, removed])
 
-    return rows.mapInArrow(remove, f"{schema}, `{words}` long, `{removed}` long")
+    return rows.mapInArrow(remove, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructType
 
 from spanline.llm.wordhash import Words, mixed, run_hashes, slices, words_of
 
@@ -37,7 +38,7 @@ COMPARED = 1 << 19
 PRIMES = np.uint64(2147483647), np.uint64(2147483629)
 FACTOR = np.uint64(1103515245)
 
-RUNS = "array<struct<start: long, length: long, period: long>>"
+RUNS = ArrayType(StructType().add("start", "long").add("length", "long").add("period", "long"))
 
 
 class Stretches:
@@ -204,7 +205,7 @@ def collapsed(documents: DataFrame, least: int = LEAST) -> DataFrame:
     left of a text stays as it was; a space stands where words were removed.
     """
     names = [name for name in documents.columns if name != "runs"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "runs")
+    schema = StructType([field for field in documents.schema if field.name != "runs"]).add("runs", RUNS)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -226,4 +227,4 @@ def collapsed(documents: DataFrame, least: int = LEAST) -> DataFrame:
             columns = [texts if name == "text" else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(offsets, runs)], [*names, "runs"])
 
-    return documents.select(names).mapInArrow(collapse, f"{schema}, runs {RUNS}")
+    return documents.select(names).mapInArrow(collapse, schema)

@@ -35,8 +35,8 @@ from spanline.llm.wordhash import mixed, run_hashes, slices, words_of
 
 SHINGLE = 4
 PERCENT = 85
-#: A shingle is frequent from this part of all shingles on, so that there are few enough to broadcast.
-FREQUENT = 2.0**-20
+#: A shingle is frequent from this part of all shingles on, so that those to broadcast take 64 MB at most.
+FREQUENT = 2.0**-22
 #: Shingles that a task counts at once to find frequent ones.
 COUNTED = 1 << 22
 #: Leaders that each set is compared with before classes are formed.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spanline.session import scratch_dir
+from spanline.session import discard_scratch, scratch_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,6 +17,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Folders of the tables that this process has written.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def kept(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to a new folder below the shared checkpoint folder and read it back.
 
@@ -27,4 +33,12 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    FOLDERS[table] = path
+    return table
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Delete tables from ``kept`` that nothing still to be computed reads."""
+    for table in tables:
+        discard_scratch(table.sparkSession, FOLDERS.pop(table))

@@ -8,6 +8,7 @@ intermediate arrays in memory at once.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -124,6 +125,10 @@ def words_of(texts: pa.Array, fold_case: bool = False, between: np.ndarray = SPA
     return Words(data, starts, ends, hash_words(data, starts, ends), np.searchsorted(starts, offsets), offsets)
 
 
+#: Hands freed memory back to the system, where the C library can.
+TRIM = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts have at most SLICE_BYTES together."""
     lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
@@ -133,3 +138,4 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         to = max(at + 1, int(np.searchsorted(total, used + SLICE_BYTES, "right")))
         yield batch.slice(at, to - at)
         at = to
+    TRIM(0)  # worker processes are reused, so what one stage leaves would weigh on the next
