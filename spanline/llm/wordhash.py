@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one slice of documents may hold; a longer document is a slice alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Bytes hashed at once; a longer word is hashed alone.
 HASH_BYTES = 1 << 18
 
