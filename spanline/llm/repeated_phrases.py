@@ -43,7 +43,7 @@ BESIDE = 7
 LETTER_BITS = 7
 BESIDE_BITS = 64 - PHRASE * LETTER_BITS
 #: Phrases in one automaton, some 200 bytes each.
-SHARD_PHRASES = 400_000
+SHARD_PHRASES = 700_000
 #: Low bits that hold a place while phrases are compared by hash.
 PLACE_BITS = np.uint64(28)
 
