@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanline.llm.components import components
-from spanline.llm.tables import kept, read_table
+from spanline.llm.tables import dropped, kept, read_table
 from spanline.llm.wordhash import mixed, run_hashes, slices, words_of
 
 SHINGLE = 4
@@ -85,6 +85,7 @@ def frequent_shingles(documents: DataFrame, shingle: int) -> tuple[np.ndarray, n
     total = counts.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
     # At most 1 / FREQUENT shingles can be so frequent.
     rows = counts.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") > max(8, FREQUENT * total)).toArrow().to_pandas()
+    dropped(counts)
     values, order = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
     by_hash = np.argsort(values)
     return values[by_hash], order[by_hash]
@@ -150,7 +151,9 @@ def shared_lists(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     rows = kept(documents.select("text").mapInArrow(postings, "shingle long, key long, size int, place int"), "postings")
     shared = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
-    return kept(rows.join(shared.select("shingle"), "shingle").distinct(), "lists")
+    lists = kept(rows.join(shared.select("shingle"), "shingle").distinct(), "lists")
+    dropped(rows)
+    return lists
 
 
 def marked_sets(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
@@ -215,7 +218,9 @@ def linked(pairs: DataFrame, bitmaps: DataFrame, documents: DataFrame, shingle:
     wanted = kept(bitmaps.select("key", "doc_id").join(keys, "key"), "wanted")
     sets = kept(marked_sets(documents, wanted, shingle).join(wanted, "doc_id").select("key", "members"), "sets")
     x, y = sets.select(F.col("key").alias("a"), F.col("members").alias("x")), sets.select(F.col("key").alias("b"), F.col("members").alias("y"))
-    return kept(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "linked")
+    links = kept(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "linked")
+    dropped(pairs, wanted, sets)
+    return links
 
 
 def leader_pairs(lists: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
