@@ -116,7 +116,10 @@ def first_shingles(own: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], per
 
 
 def shared_lists(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """For each shingle that is among the first of several sets, these sets, with its place there."""
+    """For each shingle that is among the first of several sets, these sets, with its place there and the shingle before it.
+
+    Before a set's first shingle stands its key, which no other set has.
+    """
     frequent = frequent_shingles(documents, shingle)
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, np.ndarray]]]:
@@ -146,10 +149,11 @@ def shared_lists(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
             keep = marked(values, marks)
             columns = [(values.view(np.int64), pa.int64()), (np.repeat(np.array([key for key, _, _ in new]), counts), pa.int64()),
                        (np.repeat(np.array([size for _, size, _ in new]), counts), pa.int32()),
-                       (np.concatenate([np.arange(n) for n in counts]), pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep], kind) for x, kind in columns], ["shingle", "key", "size", "place"])
+                       (np.concatenate([np.arange(n) for n in counts]), pa.int32()),
+                       (np.concatenate([np.append(np.int64(key), first[:-1].view(np.int64)) for key, _, first in new]), pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep], kind) for x, kind in columns], ["shingle", "key", "size", "place", "before"])
 
-    rows = kept(documents.select("text").mapInArrow(postings, "shingle long, key long, size int, place int"), "postings")
+    rows = kept(documents.select("text").mapInArrow(postings, "shingle long, key long, size int, place int, before long"), "postings")
     shared = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
     lists = kept(rows.join(shared.select("shingle"), "shingle").distinct(), "lists")
     dropped(rows)
@@ -238,17 +242,21 @@ def leader_pairs(lists: DataFrame, bitmaps: DataFrame, percent: int) -> DataFram
 
 
 def other_pairs(lists: DataFrame, bitmaps: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different classes that may be similar, by size and place in a common list."""
+    """Pairs of sets of different classes that may be similar, by size and place in a common list.
+
+    Near copies share whole runs of their first shingles. A pair is taken from the list of the run's first shingle only:
+    where both sets have the same shingle before, that one's list has the pair too, at better places.
+    """
     rows = lists.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed_lists = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     rows = rows.join(mixed_lists.select("shingle"), "shingle").join(bitmaps.select("key", "brief"), "key")
     rows = rows.withColumn("block", F.floor(F.log("size") / -np.log(percent / 100)).cast("int"))
-    x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "brief")])
+    x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "before", "brief")])
     y = rows.select("shingle", F.explode(F.array(F.col("block") - 1, "block")).alias("block"),
-                    *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place", "brief")])
+                    *[F.col(c).alias(f"y_{c}") for c in ("key", "root", "size", "place", "before", "brief")])
     within = F.least(F.col("x_size") - F.col("x_place"), F.col("y_size") - F.col("y_place"))
     near = x.join(y, ["shingle", "block"]).filter(
-        (F.struct("x_size", "x_key") < F.struct("y_size", "y_key")) & (F.col("x_root") != F.col("y_root"))
+        (F.struct("x_size", "x_key") < F.struct("y_size", "y_key")) & (F.col("x_root") != F.col("y_root")) & (F.col("x_before") != F.col("y_before"))
         & ((100 + percent) * within >= percent * (F.col("x_size") + F.col("y_size")))
         & may_be_similar(percent, "brief"))
     return plausible(near.select("x_key", "y_key").distinct(), bitmaps, percent)
