@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from spanline.functions.profile import parse_profile
 from spanline.functions.profile import profile_label as label_text
 from spanline.operators.temporal import snapshot
-from spanline.plans import analysis, awards, checks, orders, outlook, timelines, usage, workload
+from spanline.plans import analysis, awards, checks, orders, outlook, reserve_use, timelines, usage, workload
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
 from spanline.plans import current_state, publishing
 from spanline.plans.daily import DailyRun
 from spanline.plans.rules import Rules
 from spanline.session import scratch_dir
-from spanline.sources import publish
+from spanline.sources import external, publish
 from spanline.sources.tables import CrewTables
 from spanline.streaming import demand_counts, status_timeline
 
 DEFAULT_RULES = Rules(updated_at=Rules().as_of)
+#: Reports over whole bid periods look back from a later day.
+REPORT_RULES = DEFAULT_RULES.for_date(dt.date(2026, 6, 15))
 
 
 def daily(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DailyRun:
@@ -115,6 +117,26 @@ def short_call_usage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return usage.short_call_usage_check(t.monthly_quota, status_current_upsert(spark, base_dir), t.status_code, t.open_shift, t.bid_period)
 
 
+def reserve_use_report(spark: SparkSession, base_dir: str, rules: Rules = REPORT_RULES) -> DataFrame:
+    """How many reserve days pilots held and used for short calls, per bid period, base, fleet and seat."""
+    t = _tables(spark, base_dir)
+    return reserve_use.reserve_use_report(usable_statuses(spark, base_dir, rules), t.pilot_category, t.bid_period, rules.as_of, rules.role)
+
+
+def award_seniority_audit(spark: SparkSession, base_dir: str, rules: Rules = REPORT_RULES) -> DataFrame:
+    """Awarded short-call shifts for which a more senior reserve pilot of the category had asked."""
+    t = _tables(spark, base_dir)
+    return reserve_use.award_seniority_audit(t.open_shift, t.sc_request, t.seniority, t.pilot_category,
+                                             usable_statuses(spark, base_dir, rules), rules.as_of)
+
+
+def profile_documents_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees' profile documents, written to files and imported from them, broken ones with their text."""
+    files = scratch_dir(spark, "profile_documents")
+    external.write_documents(_tables(spark, base_dir).employee.withColumnRenamed("prfl_json", "document"), files)
+    return external.import_profiles(spark, files, scratch_dir(spark, "broken_profiles"))
+
+
 def quota_seniority_on_day(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly quota and seniority per pilot for the bid period holding tomorrow."""
     return daily(spark, base_dir, rules).quota_seniority

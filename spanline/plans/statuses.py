@@ -66,6 +66,18 @@ def categories_on_day(pilot_category: DataFrame, day: dt.date, as_of: dt.datetim
                         seat.alias("seat"))
 
 
+def categories_on_days(days: DataFrame, pilot_category: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The first-ranked category rows of each pilot on many days at once; tied rows are all kept.
+
+    ``days`` has ``empl_id`` and ``day``. A pilot and day without a category has no row.
+    """
+    versions = snapshot(pilot_category, as_of)
+    rows = days.distinct().join(versions, "empl_id").where(F.col("day").between(F.col("empl_plt_pstn_catg_eff_dt"), F.col("exp_dt")))
+    first = keep_first_ranked(rows, ["empl_id", "day"], [F.col("empl_plt_pstn_catg_eff_dt").desc(), F.col("dwh_valid_from_ts").desc()])
+    base, fleet, seat = category_parts("plt_catg_cd")
+    return first.select("empl_id", "day", "plt_catg_cd", base.alias("base"), fleet.alias("fleet"), seat.alias("seat"))
+
+
 def bid_periods_near(bid_period: DataFrame, day: dt.date, pad_days: int, role: str = "P") -> DataFrame:
     """Bid periods of the role whose range widened by ``pad_days`` holds ``day``.
     The bid-period table has a fixed size (a few codes per year), so callers broadcast it."""

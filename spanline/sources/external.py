@@ -1,10 +1,11 @@
-"""Readers for the operational sources: a database table or query over JDBC, and JSON
-documents."""
+"""The operational sources: a database table or query over JDBC, and files of JSON documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+
+from spanline.functions.profile import parse_profile
 
 
 def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict[str, str],
@@ -24,7 +25,33 @@ def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict[str, s
     return reader.load()
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parse JSON documents (one per file, line breaks allowed) into typed records with a
-    declared schema; malformed documents yield null fields rather than failing the job."""
-    return spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
+#: One line of a document file: whose document it is, and the document as text. A line that is no such record is kept whole.
+DOCUMENT_LINE = "empl_id string, document string, damaged string"
+
+
+def write_documents(documents: DataFrame, path: str) -> None:
+    """Write the columns ``empl_id`` and ``document`` to files of one record a line; null documents are left out.
+
+    Inside a record, line breaks and control characters are escaped. So documents may hold any text, a file
+    holds many of them, and large files can still be read in parts.
+    """
+    documents.select("empl_id", "document").where("document is not null").write.json(path)
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents exactly as they were written, and the text of damaged lines with a null ``empl_id``."""
+    lines = (spark.read.schema(DOCUMENT_LINE).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "damaged")
+             .option("encoding", "UTF-8").option("lineSep", "\n").json(path))
+    whole = F.col("damaged").isNull()
+    return lines.select(F.when(whole, F.col("empl_id")).alias("empl_id"), F.when(whole, F.col("document")).otherwise(F.col("damaged")).alias("document"))
+
+
+def import_profiles(spark: SparkSession, path: str, broken_path: str) -> DataFrame:
+    """Profile fields of all documents in files; broken documents also go to a side table with their text.
+
+    One broken document changes no other row. Documents are parsed one by one, after reading.
+    """
+    rows = read_documents(spark, path).withColumn("profile", parse_profile("document"))
+    rows = rows.select("empl_id", "profile.*", F.when(~F.col("profile.is_valid"), F.col("document")).alias("broken_text"))
+    rows.where(~F.col("is_valid")).select("empl_id", "broken_text").write.mode("overwrite").parquet(broken_path)
+    return rows
