@@ -92,6 +92,12 @@ def short_call_awards(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT
                                     checks.seniority_on_day(run.t.seniority, rules.target_day))
 
 
+def short_call_best_cover(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The open short-call shifts with pilots placed so that as many as possible are covered."""
+    run = daily(spark, base_dir, rules)
+    return awards.short_call_best_cover(run.open_demand, run.reserve_availability)
+
+
 def peak_duty_load(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The most duty hours each pilot has within any 168 consecutive hours, and when."""
     return workload.peak_duty_load(daily(spark, base_dir, rules).duty_periods, rules)
