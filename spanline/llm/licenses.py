@@ -3,8 +3,8 @@
 All runs of two words of every text are joined with the same runs of license templates.
 Each match votes for the diagonal on which the template would lie: the word's place in the
 text less its place in the template. Diagonals close to each other are merged, so a notice
-with some words added or left out still gathers its votes. Its share of the template's runs
-is the score.
+with some words added or left out still gathers its votes. Each merged span is then verified:
+the score is the share of the template's runs that stand in it, however often each does.
 
 Short phrases that name a license count where they stand word by word, that is where one
 diagonal has all their votes. Longer notices add their label from a score of LEAST_SCORE on.
@@ -30,7 +30,7 @@ LEAST_SCORE = 0.6
 #: Phrases that name a license.
 NAMES = [("gpl", "gnu general public license"), ("apache", "apache license"), ("cc-by", "cc by"), ("mit", "mit license")]
 
-#: First sentences of common license notices.
+#: First sentences of common license notices, of 65 words at most, so that a span's places fit in 64 bits.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction"),
@@ -79,13 +79,15 @@ def scan(documents: DataFrame) -> DataFrame:
 
     document = ["row", "doc_id", "n_words"]
     template = ["template", "label", "is_name", "pairs"]
-    lines = votes.groupBy(*document, *template, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.count("*").alias("votes"))
+    lines = votes.groupBy(*document, *template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(F.col("is_name"), 0).otherwise(DRIFT)
     lines = lines.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
     lines = lines.withColumn("notice", F.sum("apart").over(in_order))
-    notices = lines.groupBy(*document, *template, "notice").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("first"))
-    score = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
+    notices = lines.groupBy(*document, *template, "notice").agg(F.sum("votes").alias("votes"), F.bit_or("places").alias("places"),
+                                                                F.min("diagonal").alias("first"))
+    score = F.bit_count("places") / F.col("pairs")
     named = F.col("is_name") & (F.col("votes") == F.col("pairs"))
     labelled = named | (~F.col("is_name") & (score >= LEAST_SCORE))
 

@@ -234,6 +234,14 @@ def test_license_places(documents, nothing):
     assert licenses.scan(nothing).count() == 0
 
 
+def test_a_phrase_repeated_is_no_license_notice(spark):
+    terms = "The samples are free of charge. " + "Free of charge! " * 10
+    notice = licenses.NOTICES[0][1]
+    rows = by_id(licenses.scan(spark.createDataFrame([(1, terms), (2, terms + notice)], "doc_id int, text string")))
+    assert (rows[1].labels, rows[1].score) == ("", 0.0)
+    assert (rows[2].labels, rows[2].score) == ("mit", 1.0)
+
+
 def test_license_notice_with_edits(spark):
     notice = licenses.NOTICES[0][1].replace("hereby ", "").replace("any person", "any other person")
     row = licenses.scan(spark.createDataFrame([(1, f"Some words. {notice.upper()}!")], "doc_id int, text string")).first()
