@@ -7,6 +7,7 @@ their outputs and return what they wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from spanline.functions.profile import parse_profile
 from spanline.functions.profile import profile_label as label_text
 from spanline.operators.temporal import snapshot
-from spanline.plans import analysis, awards, checks, orders, outlook, reserve_use, timelines, usage, workload
+from spanline.plans import analysis, awards, checks, corrections, orders, outlook, reserve_use, timelines, usage, workload
 from spanline.plans import statuses as status_stages
 from spanline.plans import trips as trip_stages
 from spanline.plans import current_state, publishing
@@ -497,6 +498,14 @@ def backfill_restart(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
     return publishing.stacked_results(publishing.backfill(spark, base_dir, out_dir, run_dates, rules))
 
 
+def availability_correction_rerun(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES, run_dates=DEFAULT_BACKFILL_DATES,
+                                  known_at: dt.datetime = dt.datetime(2026, 4, 17, 15)) -> DataFrame:
+    """The availability history of the run dates after schedule corrections up to ``known_at`` are worked in."""
+    t, path = _tables(spark, base_dir), scratch_dir(spark, "corrected_history")
+    corrections.load_availability(spark, t, path, rules, run_dates)
+    return corrections.correct_availability(spark, t, path, dataclasses.replace(rules, updated_at=known_at), run_dates, known_at)
+
+
 # ---------------------------------------------------------------------------
 # Analyses over the daily stages
 # ---------------------------------------------------------------------------

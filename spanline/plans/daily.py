@@ -41,7 +41,7 @@ class DailyRun:
         t = self.t
         if self.quarantine_path is None:
             return t.crew_status
-        bad = checks.status_quarantine(t.crew_status, t.status_code, self.rules.as_of)
+        bad = checks.status_quarantine(t.crew_status, t.status_code, self.rules.read_at)
         bad.write.mode("overwrite").parquet(self.quarantine_path)
         return checks.clean_status_rows(t.crew_status, t.status_code)
 

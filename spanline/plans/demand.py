@@ -89,7 +89,7 @@ def open_demand(open_shift: DataFrame, crew_status: DataFrame, status_code: Data
     shifts = open_shift.where(
         F.to_date("sc_beg_dttm").between(F.lit(run), F.lit(run + dt.timedelta(days=rules.demand_days)))
         & (F.col("hst_typ").isNull() | ~F.col("hst_typ").isin(*CLOSED_HISTORY_TYPES)))
-    statuses = with_codes(active_pilot_rows(crew_status, rules.as_of, rules.role), status_code).where(
+    statuses = with_codes(active_pilot_rows(crew_status, rules.read_at, rules.role), status_code).where(
         F.col("atvy_stt_cd") == SHORT_CALL_CODE).select(
         F.col("empl_id").alias("s_empl_id"), F.col("atvy_stt_beg_ldttm").alias("s_begin"))
     band_lo = add_hours("sc_beg_dttm", -rules.demand_band_hours)

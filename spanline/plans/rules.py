@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from spanline.functions.periods import local_instant_utc
 
@@ -30,12 +31,18 @@ class Rules:
     split_days: int = 1                       # pre-merge bucket for hot keys
     join_days: int = 1                        # range-join bucket
     updated_at: dt.datetime | None = None     # stamp for last_updt_gdttm; None means now
+    known_at: dt.datetime | None = None       # read valid-time tables as of this UTC instant; None means T
 
     @property
     def as_of(self) -> dt.datetime:
         """T: the snapshot instant in UTC."""
         return local_instant_utc(self.run_date, self.as_of_hour, self.as_of_zone)
 
+    @property
+    def read_at(self) -> dt.datetime:
+        """The UTC instant as of which valid-time tables are read: T, or a later one in a rerun."""
+        return self.as_of if self.known_at is None else self.known_at
+
     @property
     def target_day(self) -> dt.date:
         """D: the day after the run date."""
@@ -47,7 +54,8 @@ class Rules:
 
     @property
     def as_of_label(self) -> str:
-        return f"validtime as of {self.run_date.isoformat()} {self.as_of_hour:02d}:00:00 {self.as_of_zone}"
+        local = self.read_at.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo(self.as_of_zone))
+        return f"validtime as of {local:%Y-%m-%d %H:%M:%S} {self.as_of_zone}"
 
     @property
     def stamp(self) -> dt.datetime:

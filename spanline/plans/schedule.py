@@ -41,7 +41,7 @@ def _layovers(duty_periods: DataFrame, trip: DataFrame, trip_duty: DataFrame, tr
     """Per pilot trip tuple, every duty with a positive layover of each live trip of that
     pairing and date on which the pilot has a live leg. Legs meet their trip first, so a
     tuple joins on pilot, pairing and date and never on a pilot or a pairing alone."""
-    t = rules.as_of
+    t = rules.read_at
     tuples = duty_periods.select(*TRIP_KEYS).distinct()
     legs = (snapshot(trip_leg, t)
             .where(action_live("rotn_actn_cd", DEAD_FOR_LAYOVER) & F.col("empl_id").isNotNull())

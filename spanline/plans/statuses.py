@@ -100,7 +100,7 @@ def status_rows(crew_status: DataFrame, status_code: DataFrame, pilot_category:
                 bid_period: DataFrame, rules: Rules) -> DataFrame:
     """Active pilot statuses near the target day with category and rest flag, one row
     per status and first-ranked category, before merging."""
-    t, d = rules.as_of, rules.target_day
+    t, d = rules.read_at, rules.target_day
     rows = active_pilot_rows(crew_status, t, rules.role).where(
         F.col("atvy_stt_beg_gdttm") < F.col("atvy_stt_end_gdttm"))
     rows = with_codes(rows, status_code)

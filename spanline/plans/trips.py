@@ -23,7 +23,7 @@ def duty_periods(trip: DataFrame, trip_duty: DataFrame, trip_leg: DataFrame, pil
                  bid_period: DataFrame, rules: Rules) -> DataFrame:
     """Live pilot legs near the target day, each with its duty's working period
     (earliest scheduled report to latest actual release plus a minute)."""
-    t, d = rules.as_of, rules.target_day
+    t, d = rules.read_at, rules.target_day
     trips = snapshot(trip, t).where(action_live("rotn_actn_cd", DEAD_TRIP)).select(
         "empl_rotn_id", "crew_bid_perd_cd", "rotn_prng_nb", "rotn_beg_dt")
     bids = bid_periods_near(bid_period, d, rules.trip_bid_pad_days, rules.role).select("crew_bid_perd_cd")
