@@ -24,9 +24,9 @@ def active_pilot_rows(crew_status: DataFrame, as_of: dt.datetime, role: str = "P
 
 
 def with_codes(statuses: DataFrame, status_code: DataFrame) -> DataFrame:
-    """Decode ``atvy_stt_id`` (unknown ids drop out). The code table has a fixed size,
-    so it is broadcast."""
-    codes = status_code.select("atvy_stt_id", norm_code("atvy_stt_cd").alias("atvy_stt_cd"))
+    """Decode ``atvy_stt_id`` (unknown ids drop out) and tell whether the code is rest. The
+    code table has a fixed size, so it is classified once and broadcast."""
+    codes = status_code.select("atvy_stt_id", norm_code("atvy_stt_cd").alias("atvy_stt_cd"), is_rest_code("atvy_stt_cd").alias("rst_stt_ind"))
     return statuses.join(F.broadcast(codes), "atvy_stt_id")
 
 
@@ -116,7 +116,7 @@ def status_rows(crew_status: DataFrame, status_code: DataFrame, pilot_category:
     return rows.select(
         "base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
         to_second("crtn_gdttm").alias("crtn_gdttm"),
-        is_rest_code("atvy_stt_cd").alias("rst_stt_ind"),
+        "rst_stt_ind",
         to_second("atvy_stt_beg_gdttm").alias("begin_ts"),
         end_exclusive(to_second("atvy_stt_end_gdttm")).alias("end_ts"))
 

@@ -3,9 +3,9 @@
 Every micro-batch is upserted into the current-state table (latest version per
 status id, closed versions as tombstones), partitioned by a hash bucket of the status
 id. Only pilots touched by the batch - the pilots of its versions and the previous
-owners of the replaced ids - have their timeline rebuilt, and the timeline is
-partitioned by a hash bucket of the pilot, so a batch rewrites only the state and
-timeline buckets it touches. The merge is idempotent and the stream checkpoint records
+owners of the replaced ids - have their timeline rebuilt. Their open statuses and the
+timeline are partitioned by a hash bucket of the pilot, so a batch reads and rewrites
+only the buckets it touches. The merge is idempotent and the stream checkpoint records
 consumed files, so a restart neither loses nor doubles rows.
 """
 
@@ -55,6 +55,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _read_pilots(spark: SparkSession, path: str, schema: StructType, buckets: list[int]) -> DataFrame:
+    """The rows of some pilot buckets."""
+    rows = _read_or_empty(spark, path, StructType(schema.fields + [StructField("tb", IntegerType())]))
+    return rows.where(F.col("tb").isin(buckets) & F.col("empl_id").isNotNull()).drop("tb")
+
+
+def _replace_pilots(rows: DataFrame, buckets: list[int], n: int, staging: str, table: str) -> None:
+    """Replace the contents of some of the ``n`` pilot buckets. A row without a pilot keeps each
+    of them from being empty, so that its last row can go."""
+    markers = rows.sparkSession.createDataFrame([(b,) for b in buckets], "tb int")
+    rows = rows.withColumn("tb", _bucket("empl_id", n)).unionByName(markers, allowMissingColumns=True)
+    _replace_buckets(rows.sparkSession, rows, staging, table, "tb")
+
+
 def _replace_buckets(spark: SparkSession, rows: DataFrame, staging: str, table: str, bucket: str) -> None:
     """Stage the new contents of the touched buckets, then swap only those bucket
     partitions into the table (dynamic partition overwrite)."""
@@ -65,7 +79,7 @@ def _replace_buckets(spark: SparkSession, rows: DataFrame, staging: str, table:
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, status_code: DataFrame,
                 state_buckets: int = STATE_BUCKETS, timeline_buckets: int = TIMELINE_BUCKETS) -> None:
-    """Upsert one micro-batch; only the state and timeline buckets it touches are rewritten.
+    """Upsert one micro-batch; only the buckets it touches are read and rewritten.
 
     The pilots whose timeline must be rebuilt (the batch's pilots and the previous
     owners of the ids it replaces) are staged first and reused if the batch is
@@ -76,17 +90,16 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     root = root.rstrip("/")
     stage = f"{root}/_staging/batch={batch_id}"
     state_schema = StructType(SCHEMAS["crew_status"].fields + [StructField("sb", IntegerType())])
-    timeline_schema = StructType(TIMELINE_STRUCT.fields + [StructField("tb", IntegerType())])
     batch = batch.select(*current_state.STATUS_COLUMNS).distinct().withColumn(
         "sb", _bucket("empl_atvy_stt_id", state_buckets))
     buckets = sorted(r[0] for r in batch.select("sb").distinct().collect())
     state = _read_or_empty(spark, f"{root}/state", state_schema)
     old = state.where(F.col("sb").isin(buckets))
 
+    ids = batch.select("empl_atvy_stt_id").distinct()
     touched_path = f"{stage}/touched"
     touched = _read_or_empty(spark, touched_path, "empl_id string")
     if not touched.take(1):
-        ids = batch.select("empl_atvy_stt_id").distinct()
         (batch.select("empl_id")
          .unionByName(old.join(ids, "empl_atvy_stt_id", "left_semi").select("empl_id"))
          .distinct().write.mode("overwrite").parquet(touched_path))
@@ -96,18 +109,16 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     _replace_buckets(spark, merged.withColumn("sb", _bucket("empl_atvy_stt_id", state_buckets)),
                      f"{stage}/state", f"{root}/state", "sb")
 
-    state = spark.read.schema(state_schema).parquet(f"{root}/state")
-    current = current_state.current_rows(state.drop("sb")).join(touched, "empl_id", "left_semi")
     pilot_buckets = sorted(r[0] for r in touched.select(_bucket("empl_id", timeline_buckets)).distinct().collect())
-    old_timeline = _read_or_empty(spark, f"{root}/timeline", timeline_schema).where(
-        F.col("tb").isin(pilot_buckets) & F.col("empl_id").isNotNull())
-    kept = old_timeline.drop("tb").join(touched, "empl_id", "left_anti")
-    rebuilt = timeline_of(current, status_code)
-    new_timeline = kept.unionByName(rebuilt).withColumn("tb", _bucket("empl_id", timeline_buckets))
-    # A row without a pilot keeps each touched bucket from being empty, so that its last period can go.
-    markers = spark.createDataFrame([(None, None, None, None, b) for b in pilot_buckets], timeline_schema)
-    new_timeline = new_timeline.unionByName(markers)
-    _replace_buckets(spark, new_timeline, f"{stage}/timeline", f"{root}/timeline", "tb")
+    state = spark.read.schema(state_schema).parquet(f"{root}/state").where(F.col("sb").isin(buckets)).drop("sb")
+    changed = current_state.current_rows(state).join(ids, "empl_atvy_stt_id", "left_semi")
+    unchanged = _read_pilots(spark, f"{root}/open", SCHEMAS["crew_status"], pilot_buckets).join(ids, "empl_atvy_stt_id", "left_anti")
+    _replace_pilots(unchanged.unionByName(changed), pilot_buckets, timeline_buckets, f"{stage}/open", f"{root}/open")
+
+    current = _read_pilots(spark, f"{root}/open", SCHEMAS["crew_status"], pilot_buckets).join(touched, "empl_id", "left_semi")
+    others = _read_pilots(spark, f"{root}/timeline", TIMELINE_STRUCT, pilot_buckets).join(touched, "empl_id", "left_anti")
+    _replace_pilots(others.unionByName(timeline_of(current, status_code)), pilot_buckets, timeline_buckets,
+                    f"{stage}/timeline", f"{root}/timeline")
 
 
 def run_status_timeline(spark: SparkSession, source: str, status_code: DataFrame, root: str,

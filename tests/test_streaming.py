@@ -1,12 +1,13 @@
 """Streaming jobs equal their batch definitions, whatever the delivery batches."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from spanline import jobs
 from spanline.plans import current_state
-from spanline.sources.tables import CrewTables
+from spanline.sources.tables import SCHEMAS, CrewTables
 from spanline.streaming import demand_counts, status_timeline
 
 
@@ -48,3 +49,20 @@ def test_closing_the_only_period_empties_the_timeline(spark, data_dir, tmp_path)
     for batch_id, batch, count in ((0, row, 1), (1, closed, 0), (1, closed, 0)):
         status_timeline.apply_batch(spark, str(tmp_path), batch, batch_id, tables.status_code)
         assert status_timeline.read_timeline(spark, str(tmp_path)).count() == count
+
+
+def test_a_status_that_moves_to_another_pilot(spark, data_dir, tmp_path):
+    """Versions made up for the test: one status changes hands, is delivered twice, and an older version comes late."""
+    tables = CrewTables(spark, os.path.join(data_dir, "sf0.001"))
+    code = tables.status_code.first().atvy_stt_id
+    begin = dt.datetime(2026, 4, 1, 8)
+
+    def version(status_id, pilot, hour):
+        end = begin + dt.timedelta(hours=4)
+        return (status_id, pilot, "P", "BP2604", code, "Y", begin, begin, end, begin, end, dt.datetime(2026, 3, 1, hour), None)
+
+    batches = [[version(1, "a", 1), version(2, "b", 1)], [version(1, "c", 3)], [version(1, "c", 3)], [version(1, "b", 2)]]
+    owners = [{"a", "b"}, {"b", "c"}, {"b", "c"}, {"b", "c"}]
+    for batch_id, (rows, expected) in enumerate(zip(batches, owners)):
+        status_timeline.apply_batch(spark, str(tmp_path), spark.createDataFrame(rows, SCHEMAS["crew_status"]), batch_id, tables.status_code)
+        assert {r.empl_id for r in status_timeline.read_timeline(spark, str(tmp_path)).collect()} == expected
