@@ -22,8 +22,10 @@ def validity(entries: DataFrame) -> DataFrame:
     """Intervals in which each pattern was on each list: [valid_from, valid_to), open if null."""
     known = entries.filter("pattern is not null and dated_at is not null").withColumn("pattern", F.lower("pattern"))
     by_date = known.groupBy("list", "pattern", "dated_at").agg(F.max("action").alias("action"))
-    following = F.lead("dated_at").over(Window.partitionBy("list", "pattern").orderBy("dated_at"))
-    dated = by_date.withColumn("valid_to", following).filter(F.col("action") == ADDED)
+    in_order = Window.partitionBy("list", "pattern").orderBy("dated_at")
+    # An entry that repeats the one before, such as adding what is listed already, changes nothing.
+    changes = by_date.withColumn("before", F.lag("action").over(in_order)).filter("before is null or before != action")
+    dated = changes.withColumn("valid_to", F.lead("dated_at").over(in_order)).filter(F.col("action") == ADDED)
     return dated.select("list", "pattern", F.col("dated_at").alias("valid_from"), "valid_to")
 
 
