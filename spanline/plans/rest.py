@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from spanline.operators.intervals import assign_islands, coalesce_periods, drop_
 from spanline.plans.rules import Rules
 
 PIECE_COLUMNS = ["empl_id", "crtn_gdttm", "begin_ts", "end_ts"]
+CROWDED_BLOCK = 500  # pieces of a block from which its rests are found day by day, not by pairing pieces
 
 
 def rest_pieces(status_periods: DataFrame, blank_days: DataFrame, full_schedule: DataFrame,
@@ -41,7 +44,51 @@ def rest_blocks(pieces: DataFrame, rules: Rules) -> DataFrame:
     return blocks.select("empl_id", "block", "crtn_gdttm", "begin_ts", "end_ts")
 
 
-def known_rest_chains(blocks: DataFrame, rules: Rules) -> DataFrame:
+def rests_known_on_day(key: tuple, pieces: pa.Table) -> pa.Table:
+    """The rests that are known at some begin of the day, each with its latest creation time.
+
+    ``pieces`` are those of one pilot and block that some begin of the day may see. Of the
+    begins between two recordings only the first is looked at; it sees the most.
+    """
+    pieces = pieces.sort_by("begin_ts")
+    created, begins, ends = (pieces[c].cast(pa.int64()).to_numpy() for c in ("crtn_gdttm", "begin_ts", "end_ts"))
+    on_day = np.unique(begins[pieces["begins_on_day"].to_numpy()])
+    _, first = np.unique(np.searchsorted(np.sort(created), on_day), return_index=True)
+    latest: dict[tuple[int, int], int] = {}
+    for at in on_day[first]:
+        seen = np.flatnonzero(created[np.searchsorted(begins, at):] < at) + np.searchsorted(begins, at)
+        reach = np.maximum.accumulate(ends[seen])
+        starts = np.flatnonzero(np.r_[True, begins[seen][1:] > reach[:-1]])
+        known = int(created[seen].max())
+        for rest in zip(begins[seen][starts].tolist(), reach[np.r_[starts[1:] - 1, len(seen) - 1]].tolist()):
+            latest[rest] = max(latest.get(rest, known), known)
+    times = [pa.array(c, pa.int64()).cast(pa.timestamp("us")) for c in (list(latest.values()), [b for b, _ in latest], [e for _, e in latest])]
+    return pa.table([pa.array([key[0].as_py()] * len(latest), pa.string()), *times], names=PIECE_COLUMNS)
+
+
+def crowded_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`known_rest_chains` for blocks with very many pieces, without pairing them.
+
+    A begin sees the pieces recorded before it that begin no earlier. Those recorded and
+    beginning on other days are seen by every begin of the days between, so they are merged
+    per day of recording and day of begin before they are handed to these days. What is
+    left for a day are the pieces recorded or beginning on it.
+    """
+    block = ["empl_id", "block"]
+    pieces = pieces.where("crtn_gdttm < begin_ts").select(
+        *block, "crtn_gdttm", "begin_ts", "end_ts", day_number("begin_ts").alias("begin_day"),
+        F.greatest(day_number("crtn_gdttm"), day_number("block") - 1).alias("seen_day"))
+    days = [*block, "seen_day", "begin_day"]
+    far = assign_islands(pieces.where("begin_day - seen_day > 1"), days, island_col="island", split_days=rules.split_days)
+    far = far.groupBy(*days, "island").agg(F.max("crtn_gdttm").alias("crtn_gdttm"), F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"))
+    between = far.withColumn("day", F.explode(F.expr("sequence(seen_day + 1, begin_day - 1)")))
+    own_days = pieces.withColumn("day", F.explode(F.array_distinct(F.array("seen_day", "begin_day"))))
+    columns = [*block, "day", "crtn_gdttm", "begin_ts", "end_ts", F.expr("day = begin_day").alias("begins_on_day")]
+    by_day = own_days.select(*columns).unionByName(between.select(*columns)).groupBy(*block, "day")
+    return by_day.applyInArrow(rests_known_on_day, "empl_id string, crtn_gdttm timestamp_ntz, begin_ts timestamp_ntz, end_ts timestamp_ntz")
+
+
+def known_rest_chains(blocks: DataFrame, rules: Rules, crowded: int = CROWDED_BLOCK) -> DataFrame:
     """Join adjoining rest pieces into one rest only where each piece was recorded
     before the other began (:func:`reduce_chains` finishes the job).
 
@@ -55,12 +102,17 @@ def known_rest_chains(blocks: DataFrame, rules: Rules) -> DataFrame:
     begin no earlier; they take the latest creation time among them and are merged per
     creation time. A piece recorded after its own begin needs no anchor: the first piece
     that it could join begins later, was known by then, and sees at least as much.
+
+    Anchors meet pieces in pairs, whose number grows with the square of a block. Blocks of
+    ``crowded`` pieces or more go through :func:`crowded_rest_chains`, with the same rests.
     """
     block = ["empl_id", "block"]
-    spans = blocks.groupBy(block).agg(F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"))
+    spans = blocks.groupBy(block).agg(F.max("end_ts").alias("end_ts"), F.max("crtn_gdttm").alias("crtn_gdttm"), F.count("*").alias("pieces"))
     all_known = F.col("crtn_gdttm") < F.col("block")
     settled = spans.where(all_known).select("empl_id", "crtn_gdttm", F.col("block").alias("begin_ts"), "end_ts")
-    open_blocks = blocks.join(spans.where(~all_known).select(block), block)
+    unsettled = spans.where(~all_known)
+    open_blocks = blocks.join(unsettled.where(F.col("pieces") < crowded).select(block), block)
+    full_blocks = blocks.join(F.broadcast(unsettled.where(F.col("pieces") >= crowded).select(block)), block)
 
     begins = open_blocks.where("crtn_gdttm < begin_ts").select(*block, F.col("begin_ts").alias("at"), F.lit(None).cast("timestamp_ntz").alias("recorded"))
     recordings = open_blocks.select(*block, F.col("crtn_gdttm").alias("at"), F.col("crtn_gdttm").alias("recorded"))
@@ -75,7 +127,7 @@ def known_rest_chains(blocks: DataFrame, rules: Rules) -> DataFrame:
     latest = F.max("crtn_gdttm").over(Window.partitionBy("empl_id", "anchor"))
     tagged = members.select("empl_id", latest.alias("crtn_gdttm"), "begin_ts", "end_ts").distinct()
     joined = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
-    return joined.unionByName(settled.select(*joined.columns))
+    return joined.unionByName(settled.select(*joined.columns)).unionByName(crowded_rest_chains(full_blocks, rules))
 
 
 def prospective_rest(status_periods: DataFrame, blank_days: DataFrame, full_schedule: DataFrame,

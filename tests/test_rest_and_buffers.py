@@ -31,8 +31,8 @@ def pieces(spark, rows):
                                  "empl_id string, crtn_gdttm timestamp_ntz, begin_ts timestamp_ntz, end_ts timestamp_ntz")
 
 
-def chain(pieces_df, rules):
-    return rest.reduce_chains(rest.known_rest_chains(rest.rest_blocks(pieces_df, rules), rules), rules)
+def chain(pieces_df, rules, crowded=rest.CROWDED_BLOCK):
+    return rest.reduce_chains(rest.known_rest_chains(rest.rest_blocks(pieces_df, rules), rules, crowded), rules)
 
 
 def merge(periods):
@@ -85,6 +85,28 @@ def test_rest_chains_match_plain_comparison(spark):
         assert sorted(got.get(pilot, [])) == [tuple(map(h, x)) for x in expected], pilot
 
 
+def test_rests_of_crowded_blocks_match_paired_ones(spark):
+    draw = random.Random(11)
+    rows = set()
+    for pilot in range(40):
+        for _ in range(draw.randint(2, 40)):
+            begin = draw.randint(100, 400)
+            rows.add((str(pilot), h(draw.choice([-900000, begin - draw.randint(-9, 150)])), h(begin), h(begin + draw.randint(2, 40))))
+    df = spark.createDataFrame(sorted(rows), "empl_id string, crtn_gdttm timestamp_ntz, begin_ts timestamp_ntz, end_ts timestamp_ntz")
+    paired, by_day = (sorted(map(tuple, chain(df, RULES, crowded).collect())) for crowded in (10 ** 9, 1))
+    assert by_day == paired and len(paired) > 100
+
+
+def test_rests_of_a_crowded_block_are_not_paired(spark):
+    """Twice the pieces of one pilot over the same days give about twice the rows, not four times."""
+    made = []
+    for n in (2000, 4000):
+        rows = [("p", h(i % 300) + dt.timedelta(seconds=i), h(i % 300 + 60 + i % 50), h(i % 300 + 90 + i % 50)) for i in range(n)]
+        df = spark.createDataFrame(rows, "empl_id string, crtn_gdttm timestamp_ntz, begin_ts timestamp_ntz, end_ts timestamp_ntz")
+        made.append(rest.known_rest_chains(rest.rest_blocks(df, RULES), RULES).count())
+    assert 0 < made[1] < 3 * made[0]
+
+
 def test_rest_known_only_to_its_neighbour_stays_apart(spark):
     rests = chain(pieces(spark, [(50, 100, 112), (90, 112, 124), (110, 124, 136)]), RULES)
     covered = rest.with_cover(rests, RULES).collect()
