@@ -79,20 +79,20 @@ def hourly_reserve_headcount(usable: DataFrame, categories: DataFrame, month_sta
                              split_days: int = 1) -> DataFrame:
     """Distinct reserve pilots per base for every hour of a month.
 
-    A pilot's reserve periods are merged first (which leaves the hours covered
-    unchanged), so overlapping statuses of a busy pilot are expanded into hours once.
+    A pilot's reserve periods are widened to whole hours and then merged. So each hour of
+    a pilot comes from one period only, and hours are counted without listing pilots.
     """
     nxt = (month_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     m0 = F.lit(dt.datetime(month_start.year, month_start.month, 1)).cast("timestamp_ntz")
     m1 = F.lit(dt.datetime(nxt.year, nxt.month, 1)).cast("timestamp_ntz")
-    lc = coalesce_periods(usable.where(F.col("atvy_stt_cd") == RESERVE_CODE), ["empl_id"], split_days=split_days)
-    lc = lc.where((F.col("begin_ts") < m1) & (F.col("end_ts") > m0))
+    lc = usable.where((F.col("atvy_stt_cd") == RESERVE_CODE) & (F.col("begin_ts") < F.col("end_ts")) & (F.col("begin_ts") < m1) & (F.col("end_ts") > m0))
     first = F.date_trunc("hour", F.greatest("begin_ts", m0)).cast("timestamp_ntz")
     last = F.date_trunc("hour", F.least("end_ts", m1) - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
-    hours = lc.select("empl_id", F.explode(F.sequence(first, last, _one_hour())).alias("hour_ts"))
-    bases = categories.select("empl_id", "base").distinct()
-    per_pilot = hours.join(bases, "empl_id", "left").select("hour_ts", "base", "empl_id").distinct()
-    return per_pilot.groupBy("hour_ts", "base").agg(F.count(F.lit(1)).alias("pilots"))
+    whole = lc.select("empl_id", first.alias("begin_ts"), (last + _one_hour()).alias("end_ts"))
+    held = coalesce_periods(whole, ["empl_id"], split_days=split_days)
+    held = held.join(categories.select("empl_id", "base").distinct(), "empl_id", "left")
+    hours = held.select("base", F.explode(F.sequence(F.col("begin_ts"), F.col("end_ts") - _one_hour(), _one_hour())).alias("hour_ts"))
+    return hours.groupBy("hour_ts", "base").agg(F.count(F.lit(1)).alias("pilots"))
 
 
 def approx_distinct_pilots_per_day(usable: DataFrame, split_days: int = 1) -> DataFrame:
