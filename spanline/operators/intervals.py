@@ -5,10 +5,13 @@ aggregates. Two ideas keep them safe on skewed keys (one pilot may hold a large
 share of all rows):
 
 * **Segmented scans.** The running values these operators need (the latest end of
-  all earlier periods, the start of the current island) are computed per (key, day
-  bucket), and each bucket receives what it needs from the key's earlier days
-  through a small per-(key, bucket) summary. Only that summary is windowed per key,
-  so a hot key is sorted day by day in many tasks, whatever its periods look like.
+  all earlier periods, the start of the current island) are computed per key. Keys
+  with very many rows are split: their values are computed per (key, day bucket), and
+  each bucket receives what it needs from the key's earlier days through a small
+  per-(key, bucket) summary. Only that summary is windowed per key, so a hot key is
+  sorted day by day in many tasks, whatever its periods look like.
+  Callers whose input is a stored table name the number of rows that makes a key
+  crowded (``crowded_rows``); only such keys are split then.
 * **Bucketed range joins.** Overlap and containment joins add a time bucket to the
   equi-join key. Each period is replicated into the buckets it touches, and a pair
   is emitted only in the bucket holding the later begin, so it appears exactly once.
@@ -16,7 +19,7 @@ share of all rows):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from spanline.functions.periods import contains, day_number, overlaps
 
 DEFAULT_SPLIT_DAYS = 1   # width of the pre-merge bucket
 DEFAULT_JOIN_DAYS = 1    # width of the range-join bucket
+KEY_SLOTS = 65_536       # keys are counted by slots of their hash, so the counts stay small for any input
 
 _BKT = "_bkt"
 
@@ -33,10 +37,6 @@ def _bucket(c: str | Column, days: int) -> Column:
     return F.floor(day_number(c) / F.lit(days))
 
 
-def _with_bucket(df: DataFrame, begin: str, split_days: int | None) -> DataFrame:
-    return df.withColumn(_BKT, _bucket(begin, split_days) if split_days else F.lit(0).cast("long"))
-
-
 _KEY = "_key"
 
 
@@ -47,6 +47,22 @@ def _packed(df: DataFrame, keys: Sequence[str], begin: str, end: str) -> DataFra
     return df.select(F.struct(*keys).alias(_KEY), begin, end)
 
 
+def _scan_keys(rows: DataFrame, scan: Callable[[DataFrame, int | None], DataFrame], split_days: int | None,
+               crowded_rows: int | None) -> DataFrame:
+    """``scan(rows, days)`` of all keys: day by day for crowded keys, in one piece for the others.
+
+    A scan in one piece shuffles its rows once and needs no summary. Splitting ordinary keys
+    gives a summary of nearly as many rows as the input. Telling the keys apart reads ``rows``
+    several times, so without ``crowded_rows`` all keys are split.
+    """
+    if not split_days or crowded_rows is None:
+        return scan(rows, split_days)
+    slot = F.pmod(F.xxhash64(_KEY), F.lit(KEY_SLOTS))
+    crowded = F.broadcast(rows.groupBy(slot.alias("_slot")).count().where(F.col("count") >= crowded_rows).select("_slot"))
+    whole = scan(rows.join(crowded, slot == F.col("_slot"), "left_anti"), None)
+    return whole.unionByName(scan(rows.join(crowded, slot == F.col("_slot"), "left_semi"), split_days))
+
+
 def _join_carry(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Attach per-(key, bucket) carried values; the summary has one row per key and
     day bucket, so it is small next to the rows."""
@@ -58,33 +74,41 @@ def _prev_end(rows: DataFrame, begin: str, end: str, order: Sequence[Column],
     """Add ``_prev``: the latest end among all rows of the key ordered before the row
     (not only the previous row, which is wrong for nested periods).
 
-    Segmented scan: a running maximum per (key, day bucket) plus the maximum carried
-    from the key's earlier buckets, taken from a per-(key, bucket) summary. Rows are
-    sorted per bucket only, so a key with a huge share of the rows is spread over
-    its days; the order must begin with ``begin``, which the bucket follows.
+    With ``split_days`` a segmented scan: a running maximum per (key, day bucket) plus
+    the maximum carried from the key's earlier buckets, taken from a per-(key, bucket)
+    summary. Rows are sorted per bucket only, so a key with a huge share of the rows is
+    spread over its days; the order must begin with ``begin``, which the bucket follows.
     """
-    rows = _with_bucket(rows, begin, split_days)
+    if not split_days:
+        before = Window.partitionBy(_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("_prev", F.max(end).over(before))
+    rows = rows.withColumn(_BKT, _bucket(begin, split_days))
     local = Window.partitionBy(_KEY, _BKT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_loc_prev", F.max(end).over(local))
     earlier = Window.partitionBy(_KEY).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
     summary = (rows.groupBy(_KEY, _BKT).agg(F.max(end).alias("_day_end"))
                .select(_KEY, _BKT, F.max("_day_end").over(earlier).alias("_carry_end")))
     rows = _join_carry(rows, summary)
-    return rows.withColumn("_prev", F.greatest("_loc_prev", "_carry_end")).drop("_loc_prev", "_carry_end")
+    return rows.withColumn("_prev", F.greatest("_loc_prev", "_carry_end")).drop(_BKT, "_loc_prev", "_carry_end")
 
 
 def _island_heads(rows: DataFrame, begin: str, end: str, split_days: int | None) -> DataFrame:
     """Add ``_head``: the begin of the merged island (overlapping or touching periods)
     each row belongs to, as the latest island start at or before the row.
 
-    One segmented scan: per (key, bucket) the running latest end and the local island
+    With ``split_days`` one segmented scan: per (key, bucket) the running latest end and the local island
     starts; one summary per (key, bucket) carries the latest end of earlier buckets
     and the latest true island start of earlier buckets. A bucket's last local start
     is a true start exactly when it lies beyond the carried end (starts rise with
     begin), so both carries come from the same summary and a single join.
     """
     order = [F.col(begin), F.col(end)]
-    rows = _with_bucket(rows, begin, split_days)
+    if not split_days:
+        upto = Window.partitionBy(_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        prev = F.col("_prev")
+        rows = _prev_end(rows, begin, end, order, None)
+        return rows.withColumn("_head", F.max(F.when(prev.isNull() | (F.col(begin) > prev), F.col(begin))).over(upto)).drop("_prev")
+    rows = rows.withColumn(_BKT, _bucket(begin, split_days))
     local = Window.partitionBy(_KEY, _BKT).orderBy(*order)
     rows = rows.withColumn("_loc_prev", F.max(end).over(local.rowsBetween(Window.unboundedPreceding, -1)))
     local_start = F.when(F.col("_loc_prev").isNull() | (F.col(begin) > F.col("_loc_prev")), F.col(begin))
@@ -102,11 +126,12 @@ def _island_heads(rows: DataFrame, begin: str, end: str, split_days: int | None)
     rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col(begin) > prev), F.col(begin)))
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("_head", F.coalesce(F.max("_start").over(upto), F.col("_carry_head")))
-            .drop("_loc_prev", "_start", "_carry_end", "_carry_head"))
+            .drop(_BKT, "_loc_prev", "_start", "_carry_end", "_carry_head"))
 
 
 def coalesce_periods(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts",
-                     end: str = "end_ts", split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
+                     end: str = "end_ts", split_days: int | None = DEFAULT_SPLIT_DAYS,
+                     crowded_rows: int | None = None) -> DataFrame:
     """Merge periods that overlap or touch and agree on ``keys`` (nulls equal).
 
     Returns ``keys + [begin, end]``. Empty and null periods are dropped on entry.
@@ -115,32 +140,48 @@ def coalesce_periods(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts"
     """
     keys = list(keys)
     base = _packed(df.where(F.col(begin) < F.col(end)), keys, begin, end)
-    tagged = _island_heads(base, begin, end, split_days)
-    return (tagged.groupBy(_KEY, "_head")
-            .agg(F.min(begin).alias(begin), F.max(end).alias(end))
+
+    def merge(rows: DataFrame, days: int | None) -> DataFrame:
+        return _island_heads(rows, begin, end, days).groupBy(_KEY, "_head").agg(F.min(begin).alias(begin), F.max(end).alias(end))
+
+    return (_scan_keys(base, merge, split_days, crowded_rows)
             .select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], begin, end))
 
 
 def period_gaps(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts", end: str = "end_ts",
-                split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
+                split_days: int | None = DEFAULT_SPLIT_DAYS, crowded_rows: int | None = None) -> DataFrame:
     """Time between consecutive merged periods per key; nothing before the first
     period or after the last. A gap ends at a row that begins after every earlier
     end, and starts at that earlier end. Returns ``keys + [begin, end]`` of the gaps."""
     keys = list(keys)
     base = _packed(df.where(F.col(begin) < F.col(end)), keys, begin, end)
-    rows = _prev_end(base, begin, end, [F.col(begin), F.col(end)], split_days)
+    rows = _scan_keys(base, lambda part, days: _prev_end(part, begin, end, [F.col(begin), F.col(end)], days), split_days, crowded_rows)
     return (rows.where(F.col("_prev").isNotNull() & (F.col(begin) > F.col("_prev")))
             .select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys],
                     F.col("_prev").alias(begin), F.col(begin).alias(end)))
 
 
+def condense_outside(df: DataFrame, keys: Sequence[str], first: Column, last: Column,
+                     begin: str = "begin_ts", end: str = "end_ts") -> DataFrame:
+    """Distinct periods per key that overlap ``[first, last)``, and all earlier ones as one period, all later ones too.
+
+    The gaps that overlap ``[first, last)`` stay as they are. Returns ``keys + [begin, end]``.
+    """
+    near = overlaps(F.col(begin), F.col(end), first, last)
+    own = [F.when(near, F.col(begin)).alias("_own_begin"), F.when(near, F.col(end)).alias("_own_end")]
+    return (df.where(F.col(begin) < F.col(end))
+            .groupBy(*keys, *own, (F.col(begin) >= last).alias("_later"))
+            .agg(F.min(begin).alias(begin), F.max(end).alias(end))
+            .select(*keys, begin, end))
+
+
 def assign_islands(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts",
                    end: str = "end_ts", island_col: str = "island_begin",
-                   split_days: int | None = DEFAULT_SPLIT_DAYS) -> DataFrame:
+                   split_days: int | None = DEFAULT_SPLIT_DAYS, crowded_rows: int | None = None) -> DataFrame:
     """Tag every row with the begin of the merged island (over ``keys``) it falls in."""
     others = [c for c in df.columns if c not in (begin, end)]
     rows = df.select(F.struct(*keys).alias(_KEY), F.struct(*others).alias("_row"), begin, end)
-    tagged = _island_heads(rows, begin, end, split_days)
+    tagged = _scan_keys(rows, lambda part, days: _island_heads(part, begin, end, days), split_days, crowded_rows)
     return tagged.select("_row.*", begin, end, F.col("_head").alias(island_col))
 
 
@@ -158,7 +199,8 @@ def latest_before(df: DataFrame, keys: Sequence[str], at: str, value: str, name:
 
 
 def drop_contained(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts", end: str = "end_ts",
-                   split_days: int | None = DEFAULT_SPLIT_DAYS, carry: Sequence[str] = ()) -> DataFrame:
+                   split_days: int | None = DEFAULT_SPLIT_DAYS, carry: Sequence[str] = (),
+                   crowded_rows: int | None = None) -> DataFrame:
     """Distinct periods per key that no other, different period of the key contains.
 
     Sorted by begin ascending and end descending, a period survives when its end
@@ -170,7 +212,8 @@ def drop_contained(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts",
     base = df.select(F.struct(*keys).alias(_KEY), begin, end, *carry)
     if not carry:
         base = base.distinct()
-    rows = _prev_end(base, begin, end, [F.col(begin), F.col(end).desc()], split_days)
+    order = [F.col(begin), F.col(end).desc()]
+    rows = _scan_keys(base, lambda part, days: _prev_end(part, begin, end, order, days), split_days, crowded_rows)
     return (rows.where(F.col("_prev").isNull() | (F.col(end) > F.col("_prev")))
             .select(*[F.col(f"{_KEY}.{k}").alias(k) for k in keys], begin, end, *carry))
 

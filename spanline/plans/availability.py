@@ -11,7 +11,7 @@ from spanline.functions.codes import RESERVE_CODE, SHORT_CALL_CODE, base_zones
 from spanline.functions.periods import (
     add_minutes, end_inclusive, intersect_begin, intersect_end, overlaps, seconds_between, to_local,
 )
-from spanline.operators.intervals import coalesce_periods, period_gaps
+from spanline.operators.intervals import coalesce_periods, condense_outside, period_gaps
 from spanline.plans.rules import Rules
 from spanline.plans.statuses import bid_periods_holding
 
@@ -65,20 +65,20 @@ def reserve_availability(spark: SparkSession, protected: DataFrame, prospective_
     day = dt.datetime.combine(rules.target_day, dt.time())
     earliest = F.lit(day - dt.timedelta(days=1)).cast("timestamp_ntz")
     latest = F.lit(day + dt.timedelta(days=2)).cast("timestamp_ntz")
-    free = period_gaps(protected.where(F.col("atvy_stt_cd") != RESERVE_CODE), CATEGORY_KEYS,
-                       split_days=rules.split_days).select(
+    busy = condense_outside(protected.where(F.col("atvy_stt_cd") != RESERVE_CODE), CATEGORY_KEYS, earliest, latest)
+    free = period_gaps(busy, CATEGORY_KEYS, **rules.scan).select(
         F.col("empl_id").alias("n_empl_id"), F.col("begin_ts").alias("n_begin"),
         F.col("end_ts").alias("n_end")).where(overlaps("n_begin", "n_end", earliest, latest))
     reserve = coalesce_periods(protected.where(F.col("atvy_stt_cd") == RESERVE_CODE), CATEGORY_KEYS,
-                               split_days=rules.split_days).select(
+                               **rules.scan).select(
         "base", "fleet", "seat", "empl_id", F.col("begin_ts").alias("l_begin"),
         F.col("end_ts").alias("l_end")).where(overlaps("l_begin", "l_end", earliest, latest))
     cover = coalesce_periods(
-        prospective_rest.where(F.col("cover_begin_ts").isNotNull()).select(
+        prospective_rest.where(F.col("cover_end_ts") > earliest).select(
             "empl_id", F.col("cover_begin_ts").alias("begin_ts"), F.col("cover_end_ts").alias("end_ts")),
-        ["empl_id"], split_days=rules.split_days).select(
+        ["empl_id"], **rules.scan).select(
         F.col("empl_id").alias("r_empl_id"), F.col("begin_ts").alias("r_begin"),
-        F.col("end_ts").alias("r_end")).where(F.col("r_end") > earliest)
+        F.col("end_ts").alias("r_end"))
     sc = short_call_summary(protected, bid_period, rules).withColumnRenamed("empl_id", "s_empl_id")
     bids = bid_periods_holding(bid_period, rules.target_day, rules.role).select("crew_bid_perd_cd")
 

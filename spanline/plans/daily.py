@@ -12,6 +12,7 @@ without these cuts the plans of later stages would grow with every stage before.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,15 @@ from spanline.session import discard_scratch, scratch_dir
 from spanline.sources.tables import CrewTables
 
 
+CROWDED_ROWS = 100_000  # stages read stored tables, so only keys with this many rows are split by day
+
+
 class DailyRun:
     def __init__(self, spark: SparkSession, tables: CrewTables, rules: Rules, materialize: bool = True,
                  quarantine_path: str | None = None):
         self.spark = spark
         self.t = tables
-        self.rules = rules
+        self.rules = dataclasses.replace(rules, crowded_rows=CROWDED_ROWS) if materialize else rules
         self.materialize = materialize
         self.quarantine_path = quarantine_path
         self._folder: str | None = None
@@ -63,7 +67,8 @@ class DailyRun:
     @functools.cached_property
     def status_rows(self) -> DataFrame:
         t = self.t
-        return statuses.status_rows(self.clean_statuses, t.status_code, t.pilot_category, t.bid_period, self.rules)
+        return self._keep(statuses.status_rows(self.clean_statuses, t.status_code, t.pilot_category, t.bid_period,
+                                               self.rules), "status_rows")
 
     @functools.cached_property
     def status_periods(self) -> DataFrame:
@@ -102,9 +107,13 @@ class DailyRun:
     def rest_chains(self) -> DataFrame:
         return self._keep(rest.known_rest_chains(self.rest_blocks, self.rules), "rest_chains")
 
+    @functools.cached_property
+    def outermost_chains(self) -> DataFrame:
+        return self._keep(rest.outermost_chains(self.rest_chains, self.rules), "outermost_chains")
+
     @functools.cached_property
     def prospective_rest(self) -> DataFrame:
-        return self._keep(rest.with_cover(rest.reduce_chains(self.rest_chains, self.rules), self.rules),
+        return self._keep(rest.with_cover(rest.merge_chains(self.outermost_chains, self.rules), self.rules),
                           "prospective_rest")
 
     @functools.cached_property

@@ -24,16 +24,16 @@ def assignable_windows(spark: SparkSession, protected: DataFrame, prospective_re
     Covers are looked up once per free period: of those that overlap it, the latest end decides.
     """
     reserve_row = F.col("atvy_stt_cd") == RESERVE_CODE
-    free = period_gaps(protected.where(~reserve_row), CATEGORY_KEYS, split_days=rules.split_days)
+    free = period_gaps(protected.where(~reserve_row), CATEGORY_KEYS, **rules.scan)
     free = free.select("empl_id", F.col("begin_ts").alias("free_begin"), F.col("end_ts").alias("free_end")).distinct()
     free = free.withColumn("free_id", F.struct("empl_id", "free_begin", "free_end"))
     cover = coalesce_periods(prospective_rest.where("cover_begin_ts is not null").select(
-        "empl_id", F.col("cover_begin_ts").alias("begin_ts"), F.col("cover_end_ts").alias("end_ts")), ["empl_id"], split_days=rules.split_days)
+        "empl_id", F.col("cover_begin_ts").alias("begin_ts"), F.col("cover_end_ts").alias("end_ts")), ["empl_id"], **rules.scan)
     cover = cover.select("empl_id", F.col("begin_ts").alias("cover_begin"), F.col("end_ts").alias("cover_end"))
     covered = overlap_join(free, cover, ["empl_id"], ("free_begin", "free_end"), ("cover_begin", "cover_end"), "left", "free_id", rules.join_days)
     free = covered.groupBy("empl_id", "free_begin", "free_end").agg(F.max("cover_end").alias("cover_end"))
 
-    reserve = coalesce_periods(protected.where(reserve_row), CATEGORY_KEYS, split_days=rules.split_days)
+    reserve = coalesce_periods(protected.where(reserve_row), CATEGORY_KEYS, **rules.scan)
     reserve = reserve.withColumnsRenamed({"begin_ts": "reserve_begin", "end_ts": "reserve_end"})
     rows = overlap_join(reserve, free, ["empl_id"], ("reserve_begin", "reserve_end"), ("free_begin", "free_end"), bucket_days=rules.join_days)
     rows = rows.select("base", "fleet", "seat", "empl_id", intersect_begin("reserve_begin", "free_begin").alias("begin_ts"),

@@ -21,26 +21,34 @@ def rest_pieces(status_periods: DataFrame, blank_days: DataFrame, full_schedule:
     layover rests (merged per pilot); the last two are known from the start."""
     known = F.lit(ALWAYS_KNOWN).cast("timestamp_ntz")
     rests = coalesce_periods(status_periods.where(F.col("rst_stt_ind") == 1),
-                             ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+                             ["empl_id", "crtn_gdttm"], **rules.scan)
     blanks = blank_days.select(*PIECE_COLUMNS)
     layovers = coalesce_periods(
         full_schedule.where((F.col("rst_stt_ind") == 1) & F.col("atvy_stt_cd").startswith("xROTN")),
-        ["empl_id"], split_days=rules.split_days).withColumn("crtn_gdttm", known)
+        ["empl_id"], **rules.scan).withColumn("crtn_gdttm", known)
     return (rests.select(*PIECE_COLUMNS).unionByName(blanks)
             .unionByName(layovers.select(*PIECE_COLUMNS)).distinct())
 
 
-def reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
-    """Latest creation time per chained period, periods inside another dropped, then
-    merged per pilot and creation time."""
+def outermost_chains(chained: DataFrame, rules: Rules) -> DataFrame:
+    """Latest creation time per chained period, periods inside another dropped."""
     per_period = chained.groupBy("empl_id", "begin_ts", "end_ts").agg(F.max("crtn_gdttm").alias("crtn_gdttm"))
-    kept = drop_contained(per_period, ["empl_id"], split_days=rules.split_days, carry=["crtn_gdttm"])
-    return coalesce_periods(kept, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+    return drop_contained(per_period, ["empl_id"], **rules.scan, carry=["crtn_gdttm"])
+
+
+def merge_chains(outermost: DataFrame, rules: Rules) -> DataFrame:
+    """Chains merged per pilot and creation time."""
+    return coalesce_periods(outermost, ["empl_id", "crtn_gdttm"], **rules.scan)
+
+
+def reduce_chains(chained: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`outermost_chains`, then :func:`merge_chains`."""
+    return merge_chains(outermost_chains(chained, rules), rules)
 
 
 def rest_blocks(pieces: DataFrame, rules: Rules) -> DataFrame:
     """Each rest piece with the begin of its block, the merged island of the pilot's pieces that holds it."""
-    blocks = assign_islands(pieces, ["empl_id"], island_col="block", split_days=rules.split_days)
+    blocks = assign_islands(pieces, ["empl_id"], island_col="block", **rules.scan)
     return blocks.select("empl_id", "block", "crtn_gdttm", "begin_ts", "end_ts")
 
 
@@ -79,7 +87,7 @@ def crowded_rest_chains(pieces: DataFrame, rules: Rules) -> DataFrame:
         *block, "crtn_gdttm", "begin_ts", "end_ts", day_number("begin_ts").alias("begin_day"),
         F.greatest(day_number("crtn_gdttm"), day_number("block") - 1).alias("seen_day"))
     days = [*block, "seen_day", "begin_day"]
-    far = assign_islands(pieces.where("begin_day - seen_day > 1"), days, island_col="island", split_days=rules.split_days)
+    far = assign_islands(pieces.where("begin_day - seen_day > 1"), days, island_col="island", split_days=None)
     far = far.groupBy(*days, "island").agg(F.max("crtn_gdttm").alias("crtn_gdttm"), F.min("begin_ts").alias("begin_ts"), F.max("end_ts").alias("end_ts"))
     between = far.withColumn("day", F.explode(F.expr("sequence(seen_day + 1, begin_day - 1)")))
     own_days = pieces.withColumn("day", F.explode(F.array_distinct(F.array("seen_day", "begin_day"))))
@@ -114,9 +122,10 @@ def known_rest_chains(blocks: DataFrame, rules: Rules, crowded: int = CROWDED_BL
     open_blocks = blocks.join(unsettled.where(F.col("pieces") < crowded).select(block), block)
     full_blocks = blocks.join(F.broadcast(unsettled.where(F.col("pieces") >= crowded).select(block)), block)
 
+    # These blocks have few pieces, so no scan below is split by day.
     begins = open_blocks.where("crtn_gdttm < begin_ts").select(*block, F.col("begin_ts").alias("at"), F.lit(None).cast("timestamp_ntz").alias("recorded"))
     recordings = open_blocks.select(*block, F.col("crtn_gdttm").alias("at"), F.col("crtn_gdttm").alias("recorded"))
-    swept = latest_before(begins.union(recordings).distinct(), block, "at", "recorded", "known", rules.split_days)
+    swept = latest_before(begins.union(recordings).distinct(), block, "at", "recorded", "known", split_days=None)
     anchors = swept.where("recorded is null").groupBy(*block, "known").agg(F.min("at").alias("anchor")).drop("known")
 
     # A piece waits from its recording to its begin and meets the anchors of those days.
@@ -126,7 +135,7 @@ def known_rest_chains(blocks: DataFrame, rules: Rules, crowded: int = CROWDED_BL
         (F.col("crtn_gdttm") < F.col("anchor")) & (F.col("anchor") <= F.col("begin_ts")))
     latest = F.max("crtn_gdttm").over(Window.partitionBy("empl_id", "anchor"))
     tagged = members.select("empl_id", latest.alias("crtn_gdttm"), "begin_ts", "end_ts").distinct()
-    joined = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=rules.split_days)
+    joined = coalesce_periods(tagged, ["empl_id", "crtn_gdttm"], split_days=None)
     return joined.unionByName(settled.select(*joined.columns)).unionByName(crowded_rest_chains(full_blocks, rules))
 
 

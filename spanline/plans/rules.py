@@ -29,6 +29,7 @@ class Rules:
     demand_days: int = 3                      # open demand: run date to run date + 3
     demand_band_hours: int = 2                # a status starting within 2 h of a shift matches it
     split_days: int = 1                       # pre-merge bucket for hot keys
+    crowded_rows: int | None = None           # rows that make a key hot; None splits all keys
     join_days: int = 1                        # range-join bucket
     updated_at: dt.datetime | None = None     # stamp for last_updt_gdttm; None means now
     known_at: dt.datetime | None = None       # read valid-time tables as of this UTC instant; None means T
@@ -63,6 +64,11 @@ class Rules:
             return self.updated_at
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
+    @property
+    def scan(self) -> dict[str, int | None]:
+        """How the interval operators scan their keys."""
+        return {"split_days": self.split_days, "crowded_rows": self.crowded_rows}
+
     def for_date(self, run_date: dt.date) -> "Rules":
         return dataclasses.replace(self, run_date=run_date)
 

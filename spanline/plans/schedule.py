@@ -24,7 +24,7 @@ def full_schedule(status_periods: DataFrame, duty_periods: DataFrame, trip: Data
                   trip_duty: DataFrame, trip_leg: DataFrame, rules: Rules) -> DataFrame:
     """Bag union of merged statuses, whole-trip envelopes and layover rests."""
     status_keys = ["base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd", "rst_stt_ind"]
-    statuses = (coalesce_periods(status_periods, status_keys, split_days=rules.split_days)
+    statuses = (coalesce_periods(status_periods, status_keys, **rules.scan)
                 .withColumn("rotn_prng_nb", F.lit(None).cast("string"))
                 .withColumn("rotn_beg_dt", F.lit(None).cast("date")))
     envelopes = (duty_periods.groupBy(*TRIP_KEYS, "atvy_stt_cd")
@@ -85,7 +85,7 @@ def protected_periods(full_schedule: DataFrame, rules: Rules) -> DataFrame:
 def blank_days(full_schedule: DataFrame, rules: Rules) -> DataFrame:
     """Unscheduled time between a pilot's consecutive merged schedule items."""
     items = full_schedule.where(~F.col("atvy_stt_cd").startswith("z"))
-    gaps = period_gaps(items, ["empl_id"], split_days=rules.split_days)
+    gaps = period_gaps(items, ["empl_id"], **rules.scan)
     return gaps.select("empl_id", F.lit(BLANK_CODE).alias("atvy_stt_cd"),
                        F.lit(ALWAYS_KNOWN).cast("timestamp_ntz").alias("crtn_gdttm"),
                        "begin_ts", "end_ts")

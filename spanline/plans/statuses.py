@@ -124,7 +124,7 @@ def status_rows(crew_status: DataFrame, status_code: DataFrame, pilot_category:
 def merge_status_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """Merge status rows into maximal periods per (category, bid code, pilot, code,
     creation time, rest flag)."""
-    merged = coalesce_periods(rows, STATUS_PERIOD_KEYS, split_days=rules.split_days)
+    merged = coalesce_periods(rows, STATUS_PERIOD_KEYS, **rules.scan)
     return merged.select("base", "fleet", "seat", "crew_bid_perd_cd", "empl_id", "atvy_stt_cd",
                          "crtn_gdttm", "begin_ts", "end_ts", "rst_stt_ind")
 

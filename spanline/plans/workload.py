@@ -23,7 +23,7 @@ def peak_duty_load(duty_periods: DataFrame, rules: Rules) -> DataFrame:
     Duties are merged before, so a pilot has no more of them than fit into the calendar, and one
     pilot's pass stays small however many rows the pilot has.
     """
-    duties = coalesce_periods(duty_periods, ["empl_id"], split_days=rules.split_days)
+    duties = coalesce_periods(duty_periods, ["empl_id"], **rules.scan)
     no_time = F.lit(None).cast("timestamp_ntz")
     begun = duties.select("empl_id", F.col("begin_ts").alias("at"), seconds_between("begin_ts", "end_ts").alias("seconds"),
                           "end_ts", no_time.alias("peak_end_ts"), F.lit(0).alias("sign"))

@@ -4,11 +4,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanline.functions.codes import is_rest_code
 from spanline.functions.periods import end_exclusive, end_inclusive, repair_overnight, to_local
 from spanline.operators.intervals import (
-    coalesce_periods, contain_join, drop_contained, overlap_join, overlapping_pair_counts, period_gaps,
+    coalesce_periods, condense_outside, contain_join, drop_contained, overlap_join, overlapping_pair_counts, period_gaps,
 )
 
 BASE = dt.datetime(2026, 1, 1)
@@ -158,3 +159,43 @@ def test_left_overlap_join_keeps_unmatched_once(spark):
     right = frame(spark, [("a", 1, 2), ("a", 3, 4)])
     rows = overlap_join(left, right, ["k"], ("lb", "le"), ("begin_ts", "end_ts"), how="left", left_id="id").collect()
     assert sorted((r.id, r.begin_ts is None) for r in rows) == [(1, False), (1, False), (2, True), (3, True)]
+
+
+@pytest.mark.parametrize("crowded_rows", [1, 40, 10**9])
+def test_keys_scanned_whole_or_by_day_give_the_same(spark, crowded_rows):
+    """Key "a" has most rows, so the limits split all keys, this key only, or none."""
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "a", "a", "a", "b", None]), b, b + rng.randint(1, 30)) for b in (rng.randrange(900) for _ in range(90))]
+    merged, gaps, kept = [], [], []
+    for key in ("a", "b", None):
+        periods = sorted({(b, e) for k, b, e in rows if k == key})
+        kept += [(key or "", b, e) for b, e in periods if not any(o != (b, e) and o[0] <= b and e <= o[1] for o in periods)]
+        islands = []
+        for b, e in periods:
+            if islands and b <= islands[-1][1]:
+                islands[-1][1] = max(islands[-1][1], e)
+            else:
+                islands.append([b, e])
+        merged += [(key or "", b, e) for b, e in islands]
+        gaps += [(key or "", one[1], two[0]) for one, two in zip(islands, islands[1:])]
+    df = frame(spark, rows)
+    for operator, expected in ((coalesce_periods, merged), (period_gaps, gaps), (drop_contained, kept)):
+        assert hours(operator(df, ["k"], crowded_rows=crowded_rows).collect(), "k", "begin_ts", "end_ts") == sorted(expected)
+
+
+def test_ordinary_keys_are_shuffled_once(spark, tmp_path):
+    """Without crowded keys, merging shuffles the rows once and joins no summary to them."""
+    frame(spark, [(str(i % 50), i, i + 2) for i in range(500)]).write.parquet(str(tmp_path / "rows"))
+    merged = coalesce_periods(spark.read.parquet(str(tmp_path / "rows")), ["k"], crowded_rows=1000)
+    merged.collect()
+    final = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in final
+
+
+def test_condensing_outside_a_window_keeps_its_gaps(spark):
+    df = frame(spark, [("a", 1, 3), ("a", 5, 8), ("a", 12, 14), ("a", 13, 15), ("a", 18, 20), ("a", 25, 26), ("a", 30, 31), ("b", 1, 2), ("b", 40, 41)])
+    first, last = F.lit(at(10)).cast("timestamp_ntz"), F.lit(at(22)).cast("timestamp_ntz")
+    near = condense_outside(df, ["k"], first, last)
+    assert hours(near.collect(), "k", "begin_ts", "end_ts") == [
+        ("a", 1, 8), ("a", 12, 14), ("a", 13, 15), ("a", 18, 20), ("a", 25, 31), ("b", 1, 2), ("b", 40, 41)]
+    assert hours(period_gaps(near, ["k"]).collect(), "k", "begin_ts", "end_ts") == [("a", 8, 12), ("a", 15, 18), ("a", 20, 25), ("b", 2, 40)]
