@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanline.llm.components import components
@@ -115,6 +115,13 @@ def first_shingles(own: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], per
     return own[: len(own) + percent * len(own) // -100 + 1]
 
 
+def in_mixed_lists(rows: DataFrame, column: str) -> DataFrame:
+    """The rows of shingles that have several values in the column. Rows are shuffled once, by shingle."""
+    own_list = Window.partitionBy("shingle")
+    rows = rows.withColumn("low", F.min(column).over(own_list)).withColumn("high", F.max(column).over(own_list))
+    return rows.filter("low != high").drop("low", "high")
+
+
 def shared_lists(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     """For each shingle that is among the first of several sets, these sets, with its place there and the shingle before it.
 
@@ -154,8 +161,7 @@ def shared_lists(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x[keep], kind) for x, kind in columns], ["shingle", "key", "size", "place", "before"])
 
     rows = kept(documents.select("text").mapInArrow(postings, "shingle long, key long, size int, place int, before long"), "postings")
-    shared = rows.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
-    lists = kept(rows.join(shared.select("shingle"), "shingle").distinct(), "lists")
+    lists = kept(in_mixed_lists(rows, "key").distinct(), "lists")
     dropped(rows)
     return lists
 
@@ -233,10 +239,12 @@ def leader_pairs(lists: DataFrame, bitmaps: DataFrame, percent: int) -> DataFram
     Each kind orders all sets anew, at random, and a list's first set is its leader.
     """
     order = [F.struct(F.xxhash64("key", F.lit(kind)).alias("order"), F.col("key").alias("leader")) for kind in range(LEADERS)]
-    leaders = lists.groupBy("shingle").agg(F.array(*[F.min(x) for x in order]).alias("leaders"))
-    led = lists.join(leaders, "shingle").select("key", F.posexplode("leaders").alias("kind", "first")).filter("key != first.leader")
-    shared = led.groupBy("key", "kind", "first").agg(F.count("*").alias("n"))
-    best = shared.groupBy("key", "kind").agg(F.max(F.struct("n", F.negative("first.order"), "first.leader")).alias("best"))
+    # Each row travels once to its list and once, with the list's leaders, to its set; all counts are taken there.
+    lists = lists.select("shingle", "key").repartition("shingle")
+    leaders = lists.groupBy("shingle").agg(F.array(*[F.min(x)["leader"] for x in order]).alias("leaders"))
+    led = lists.join(leaders.hint("merge"), "shingle").filter(F.exists("leaders", lambda x: x != F.col("key"))).select("key", "leaders").repartition("key")
+    shared = led.select("key", F.posexplode("leaders").alias("kind", "leader")).filter("key != leader").groupBy("key", "kind", "leader").agg(F.count("*").alias("n"))
+    best = shared.groupBy("key", "kind").agg(F.max(F.struct("n", F.negative(F.xxhash64("leader", "kind")).alias("order"), "leader")).alias("best"))
     pairs = best.select(F.col("key").alias("x_key"), F.col("best.leader").alias("y_key")).distinct()
     return plausible(pairs, bitmaps, percent)
 
@@ -248,8 +256,7 @@ def other_pairs(lists: DataFrame, bitmaps: DataFrame, classes: DataFrame, percen
     where both sets have the same shingle before, that one's list has the pair too, at better places.
     """
     rows = lists.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed_lists = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    rows = rows.join(mixed_lists.select("shingle"), "shingle").join(bitmaps.select("key", "brief"), "key")
+    rows = in_mixed_lists(rows, "root").join(bitmaps.select("key", "brief"), "key")
     rows = rows.withColumn("block", F.floor(F.log("size") / -np.log(percent / 100)).cast("int"))
     x = rows.select("shingle", "block", *[F.col(c).alias(f"x_{c}") for c in ("key", "root", "size", "place", "before", "brief")])
     y = rows.select("shingle", F.explode(F.array(F.col("block") - 1, "block")).alias("block"),
