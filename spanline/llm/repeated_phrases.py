@@ -7,9 +7,9 @@ a smaller id, or earlier in the same one) is a repeat, and its words are removed
    so that equal windows have equal phrases. Of the 14 other words of a window at least seven
    stand on one side of its phrase. So a passage is confirmed if its phrase recurs together
    with the seven words before it, or with the seven after it; no other can be a repeat.
-2. Confirmed phrases are compiled into Aho-Corasick automata of bounded size (shards), one
-   after the other, and all documents stream through each. That locates every place that may
-   be repeated. The driver holds the phrases of one shard at a time.
+2. Each document gets the confirmed phrases that it holds. Those of some documents at a time are
+   compiled into an Aho-Corasick automaton, and these documents stream through it. That locates
+   every place that may be repeated. Each document is streamed once, however many phrases recur.
 3. The windows around a phrase form one passage. Of equal passages only the first is looked
    at further: its windows are compared one by one with those of other passages that
    have the same phrase. So a passage that very many documents share costs little.
@@ -20,7 +20,6 @@ Repeated rows, and other columns, are kept. An empty table gives no row.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,7 +27,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +41,6 @@ BESIDE = 7
 #: Bits of a word's hash that stand for the word in a phrase, and bits for the words beside the phrase.
 LETTER_BITS = 7
 BESIDE_BITS = 64 - PHRASE * LETTER_BITS
-#: Phrases in one automaton, some 200 bytes each.
-SHARD_PHRASES = 700_000
 #: Low bits that hold a place while phrases are compared by hash.
 PLACE_BITS = np.uint64(28)
 
@@ -87,36 +84,43 @@ def passages_of(words: Words) -> Passages:
 
 
 def confirmed_phrases(documents: DataFrame) -> DataFrame:
-    """Keys of phrases that occur twice or more with the same words on one side."""
+    """Per document, its phrases that occur twice or more with the same words on one side; a phrase may be listed twice.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Documents that are read together send one row for a phrase that several of them share, so a
+    phrase of very many documents has few rows.
+    """
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             words = words_of(batch.column("text"))
             places, runs = passages_of(words).phrases, run_hashes(words.hashes, BESIDE)
             phrases = phrase_keys(letters_of(words), places) << np.uint64(BESIDE_BITS)
-            document, found = np.searchsorted(words.bounds, places, "right") - 1, []
+            document, keys, holders = np.searchsorted(words.bounds, places, "right") - 1, [], []
             after, before = places + PHRASE + BESIDE <= words.bounds[document + 1], places - BESIDE >= words.bounds[document]
             for side, (at, inside) in enumerate(((places + PHRASE, after), (places - BESIDE, before))):
                 beside = runs[at[inside]] >> np.uint64(65 - BESIDE_BITS) << np.uint64(1) | np.uint64(side)
-                found.append(phrases[inside] | beside)
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int32())], ["key", "n"])
-
-    counted = documents.select("text").mapInArrow(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
-    return counted.filter("n > 1").select(F.shiftrightunsigned("key", BESIDE_BITS).alias("phrase")).distinct()
-
-
-#: The last automaton, by its phrases, for a process's next tasks.
-COMPILED: dict[bytes, ahocorasick.Automaton] = {}
+                keys.append(phrases[inside] | beside)
+                holders.append(document[inside])
+            keys, holders = np.concatenate(keys), np.concatenate(holders)
+            order = np.argsort(keys, kind="stable")
+            keys, ids = keys[order], batch.column("doc_id").take(pa.array(holders[order]))
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+            counts = np.diff(np.append(first, len(keys)))
+            several = np.repeat(counts > 1, counts)
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(counts > 1, counts, 0))]), pa.int32()),
+                                             ids.filter(pa.array(several)), mask=pa.array(counts == 1))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), ids.take(pa.array(first)), lists], ["key", "doc_id", "holders"])
+
+    found = documents.mapInArrow(sides, "key long, doc_id long, holders array<long>")
+    again = found.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1 or holders is not null")
+    phrase = F.shiftrightunsigned("key", BESIDE_BITS).alias("phrase")
+    held = again.select(phrase, F.explode(F.coalesce("holders", F.array("doc_id"))).alias("doc_id"))
+    return held.groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
 
 
 def automaton_of(phrases: np.ndarray) -> ahocorasick.Automaton:
-    """The automaton of some phrases; one at most is in memory."""
-    name = phrases.tobytes()
-    if name in COMPILED:
-        return COMPILED[name]
-    COMPILED.clear()
-    automaton = COMPILED[name] = ahocorasick.Automaton()
+    """The automaton of some phrases, one at least."""
+    automaton = ahocorasick.Automaton()
     shifts = np.arange(PHRASE - 1, -1, -1) * LETTER_BITS
     letters = (phrases[:, None] >> shifts & (1 << LETTER_BITS) - 1).astype(np.uint8).tobytes().decode("latin-1")
     for at in range(0, len(letters), PHRASE):
@@ -125,12 +129,12 @@ def automaton_of(phrases: np.ndarray) -> ahocorasick.Automaton:
     return automaton
 
 
-def locate(documents: DataFrame, phrases: np.ndarray) -> DataFrame:
-    """Every passage marked by one of the phrases, with the hashes of its windows."""
+def locate(documents: DataFrame) -> DataFrame:
+    """Every passage marked by one of the ``phrases`` of the documents, with the hashes of its windows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = automaton_of(phrases)
         for batch in (part for whole in batches for part in slices(whole)):
+            automaton = automaton_of(np.unique(batch.column("phrases").flatten().to_numpy()))
             words = words_of(batch.column("text"))
             found, letters = passages_of(words), letters_of(words)
             ends = np.fromiter((end for end, _ in automaton.iter(letters.tobytes().decode("latin-1"))), np.int64)
@@ -154,16 +158,9 @@ def locate(documents: DataFrame, phrases: np.ndarray) -> DataFrame:
 
 def repeats(documents: DataFrame) -> DataFrame:
     """Runs of repeated windows: document, first window and number of windows."""
-    phrases = kept(confirmed_phrases(documents), "phrases")
-    shards, parts = -(-phrases.count() // SHARD_PHRASES), []
-    for shard in range(shards):
-        some = phrases.filter(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toArrow()["phrase"].to_numpy()
-        some = np.sort(some)
-        parts.append(kept(locate(documents, some), "located"))
-    if not parts:
-        dropped(phrases)
-        return documents.sparkSession.createDataFrame([], "doc_id long, start int, n int")
-    located = functools.reduce(DataFrame.union, parts)
+    phrases = confirmed_phrases(documents).withColumnRenamed("doc_id", "_id")
+    holding = documents.join(phrases, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    located = kept(locate(holding), "located")
 
     at = F.struct("doc_id", "start")
     first = located.groupBy("phrase", "passage").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
@@ -178,7 +175,7 @@ def repeats(documents: DataFrame) -> DataFrame:
     earliest = windows.groupBy("window").agg(F.min(at).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = windows.join(earliest.select("window", "first"), "window").filter(at != F.col("first"))
     found = kept(again.union(later.select("doc_id", "start", F.lit(1).alias("n"))), "repeats")
-    dropped(phrases, first, *parts)
+    dropped(first, located)
     return found
 
 

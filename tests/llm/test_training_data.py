@@ -135,6 +135,18 @@ def test_repeated_windows_are_removed(documents, nothing):
     assert removed > 1000 and repeated_phrases.without_repeats(nothing).count() == 0
 
 
+def test_documents_meet_only_the_recurring_phrases_that_they_hold(spark):
+    draw = random.Random(5)
+    # Words of random letters, made up for the test.
+    words = lambda: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(40)]
+    first, second = words(), words()
+    texts = [" ".join(words() + passage + words()) for passage in (first, first, second, second, [])]
+    got = repeated_phrases.confirmed_phrases(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    phrases = {row.doc_id: set(row.phrases) for row in got.collect()}
+    assert phrases.keys() == {0, 1, 2, 3} and phrases[0] == phrases[1] and phrases[2] == phrases[3]
+    assert not phrases[0] & phrases[2]
+
+
 def test_similar_classes_match_all_pairs(documents, nothing):
     sets = {}
     for doc_id, text in TEXTS.items():
