@@ -163,11 +163,12 @@ def period_gaps(df: DataFrame, keys: Sequence[str], begin: str = "begin_ts", end
 
 def condense_outside(df: DataFrame, keys: Sequence[str], first: Column, last: Column,
                      begin: str = "begin_ts", end: str = "end_ts") -> DataFrame:
-    """Distinct periods per key that overlap ``[first, last)``, and all earlier ones as one period, all later ones too.
+    """Distinct periods per key that begin in ``[first, last)``, all that begin earlier as one period, and all later ones as one.
 
-    The gaps that overlap ``[first, last)`` stay as they are. Returns ``keys + [begin, end]``.
+    The gaps that overlap ``[first, last)`` stay as they are: a gap between periods that begin
+    earlier ends before ``first``. Returns ``keys + [begin, end]``.
     """
-    near = overlaps(F.col(begin), F.col(end), first, last)
+    near = (F.col(begin) >= first) & (F.col(begin) < last)
     own = [F.when(near, F.col(begin)).alias("_own_begin"), F.when(near, F.col(end)).alias("_own_end")]
     return (df.where(F.col(begin) < F.col(end))
             .groupBy(*keys, *own, (F.col(begin) >= last).alias("_later"))

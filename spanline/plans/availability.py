@@ -66,7 +66,8 @@ def reserve_availability(spark: SparkSession, protected: DataFrame, prospective_
     earliest = F.lit(day - dt.timedelta(days=1)).cast("timestamp_ntz")
     latest = F.lit(day + dt.timedelta(days=2)).cast("timestamp_ntz")
     busy = condense_outside(protected.where(F.col("atvy_stt_cd") != RESERVE_CODE), CATEGORY_KEYS, earliest, latest)
-    free = period_gaps(busy, CATEGORY_KEYS, **rules.scan).select(
+    # Few periods are left of each pilot, so they are read once and not split by day.
+    free = period_gaps(busy, CATEGORY_KEYS, split_days=None).select(
         F.col("empl_id").alias("n_empl_id"), F.col("begin_ts").alias("n_begin"),
         F.col("end_ts").alias("n_end")).where(overlaps("n_begin", "n_end", earliest, latest))
     reserve = coalesce_periods(protected.where(F.col("atvy_stt_cd") == RESERVE_CODE), CATEGORY_KEYS,

@@ -199,3 +199,9 @@ def test_condensing_outside_a_window_keeps_its_gaps(spark):
     assert hours(near.collect(), "k", "begin_ts", "end_ts") == [
         ("a", 1, 8), ("a", 12, 14), ("a", 13, 15), ("a", 18, 20), ("a", 25, 31), ("b", 1, 2), ("b", 40, 41)]
     assert hours(period_gaps(near, ["k"]).collect(), "k", "begin_ts", "end_ts") == [("a", 8, 12), ("a", 15, 18), ("a", 20, 25), ("b", 2, 40)]
+
+
+def test_periods_that_reach_into_a_window_are_condensed(spark):
+    df = frame(spark, [("a", hour, 11) for hour in range(1, 9)] + [("a", 3, 12), ("a", 14, 15)])
+    near = condense_outside(df, ["k"], F.lit(at(10)).cast("timestamp_ntz"), F.lit(at(22)).cast("timestamp_ntz"))
+    assert hours(near.collect(), "k", "begin_ts", "end_ts") == [("a", 1, 12), ("a", 14, 15)]
