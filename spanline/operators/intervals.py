@@ -38,6 +38,7 @@ def _bucket(c: str | Column, days: int) -> Column:
 
 
 _KEY = "_key"
+_HASH = "_hash"
 
 
 def _packed(df: DataFrame, keys: Sequence[str], begin: str, end: str) -> DataFrame:
@@ -63,6 +64,12 @@ def _scan_keys(rows: DataFrame, scan: Callable[[DataFrame, int | None], DataFram
     return whole.unionByName(scan(rows.join(crowded, slot == F.col("_slot"), "left_semi"), split_days))
 
 
+def _keys_apart(rows: DataFrame) -> DataFrame:
+    """The rows of each key in one task, with the key's hash. Windows that sort by it first
+    compare numbers, and whole keys only where these are equal."""
+    return rows.repartition(_KEY).withColumn(_HASH, F.xxhash64(_KEY))
+
+
 def _join_carry(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Attach per-(key, bucket) carried values; the summary has one row per key and
     day bucket, so it is small next to the rows."""
@@ -80,8 +87,8 @@ def _prev_end(rows: DataFrame, begin: str, end: str, order: Sequence[Column],
     spread over its days; the order must begin with ``begin``, which the bucket follows.
     """
     if not split_days:
-        before = Window.partitionBy(_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn("_prev", F.max(end).over(before))
+        before = Window.partitionBy(_HASH, _KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return _keys_apart(rows).withColumn("_prev", F.max(end).over(before)).drop(_HASH)
     rows = rows.withColumn(_BKT, _bucket(begin, split_days))
     local = Window.partitionBy(_KEY, _BKT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_loc_prev", F.max(end).over(local))
@@ -104,10 +111,11 @@ def _island_heads(rows: DataFrame, begin: str, end: str, split_days: int | None)
     """
     order = [F.col(begin), F.col(end)]
     if not split_days:
-        upto = Window.partitionBy(_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        timeline = Window.partitionBy(_HASH, _KEY).orderBy(*order)
         prev = F.col("_prev")
-        rows = _prev_end(rows, begin, end, order, None)
-        return rows.withColumn("_head", F.max(F.when(prev.isNull() | (F.col(begin) > prev), F.col(begin))).over(upto)).drop("_prev")
+        rows = _keys_apart(rows).withColumn("_prev", F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
+        start = F.when(prev.isNull() | (F.col(begin) > prev), F.col(begin))
+        return rows.withColumn("_head", F.max(start).over(timeline.rowsBetween(Window.unboundedPreceding, 0))).drop("_prev", _HASH)
     rows = rows.withColumn(_BKT, _bucket(begin, split_days))
     local = Window.partitionBy(_KEY, _BKT).orderBy(*order)
     rows = rows.withColumn("_loc_prev", F.max(end).over(local.rowsBetween(Window.unboundedPreceding, -1)))
