@@ -4,8 +4,11 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from spanline import jobs
 from spanline.plans import outlook
+from spanline.plans.daily import CROWDED_ROWS
 from spanline.plans.rules import Rules
 
 RULES = Rules(updated_at=Rules().as_of)
@@ -92,3 +95,17 @@ def test_reasons(spark):
         spark.createDataFrame([("a",)], "empl_id string"), spark.createDataFrame([(p,) for p in "acdef"], "empl_id string"), RULES).collect()
     assert {row.empl_id: row.reason for row in got} == pilots
     assert {row.empl_id: row.blocked_by for row in got}["e"] == ["VAC"]
+
+
+@pytest.mark.parametrize("job", [jobs.assignable_windows])
+def test_only_crowded_pilots_are_split_by_day(spark, data_dir, monkeypatch, job):
+    """The windows are found in stored stages, so ordinary pilots' timelines are scanned in one piece."""
+    scans, find = [], outlook.assignable_windows
+
+    def watched(spark, protected, rests, rules):
+        scans.append(rules.scan)
+        return find(spark, protected, rests, rules)
+
+    monkeypatch.setattr(outlook, "assignable_windows", watched)
+    job(spark, os.path.join(data_dir, "sf0.001"))
+    assert scans == [{"split_days": 1, "crowded_rows": CROWDED_ROWS}]
