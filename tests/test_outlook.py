@@ -97,7 +97,7 @@ def test_reasons(spark):
     assert {row.empl_id: row.blocked_by for row in got}["e"] == ["VAC"]
 
 
-@pytest.mark.parametrize("job", [jobs.assignable_windows])
+@pytest.mark.parametrize("job", [jobs.assignable_windows, jobs.reserve_availability_reasons])
 def test_only_crowded_pilots_are_split_by_day(spark, data_dir, monkeypatch, job):
     """The windows are found in stored stages, so ordinary pilots' timelines are scanned in one piece."""
     scans, find = [], outlook.assignable_windows
